@@ -40,4 +40,7 @@ def split_spaces(col: Column | str) -> Column:
     and the empty text gives one empty token.  Tabs and newlines never split.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c == "", F.array(F.lit(""))).otherwise(F.split(F.rtrim(c), " "))
+    trimmed = F.rtrim(c)
+    return (F.when(c == "", F.array(F.lit("")))
+            .when(trimmed == "", F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, " ")))
