@@ -159,3 +159,17 @@ def transaction_count_by_name(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Unkeyed transactions counted per JSON ``Name``; unreadable records count under ''."""
     records = read_records(spark, sf_dir, "unkeyed_txns", ("seq", "value"))
     return names_of(records).groupBy("name").agg(F.count(F.lit(1)).alias("count"))
+
+
+def transaction_records(txns: DataFrame) -> DataFrame:
+    """Keyed JSON transaction records in the producer format.
+
+    ``txns`` holds ``seq, key, name, amount, time_us`` (epoch microseconds).
+    The value is ``{"name":..,"amount":..,"time":..}`` with no white space and
+    the time printed with 0, 3 or 6 fraction digits.
+    """
+    from keyflow.functions.instants import micros_to_iso
+
+    value = F.to_json(F.struct(F.col("name"), F.col("amount").cast("long").alias("amount"),
+                               micros_to_iso("time_us").alias("time")))
+    return txns.select("seq", "key", value.alias("value"))
