@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions here run inside Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     """One row: a HyperLogLog++ estimate of distinct ``col`` values and the exact row count.

@@ -1,0 +1,138 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of a micro-batch (in several pandas
+chunks, in no particular order), sorts them by arrival, applies them to the
+saved state and emits one output row per input row.  Batch sizes are bounded
+at the source, so one key's rows of a batch always fit in a task.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Functions here run inside Python workers; ship them by value so executors
+# need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    frames = list(chunks)
+    df = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return df.sort_values(order, kind="stable").reset_index(drop=True)
+
+
+def running_count(order: list[str], group: str):
+    """Emit each row with its group's count right after it (state: the count so far)."""
+
+    def fn(key, chunks, state):
+        df = _gather(chunks, order)
+        start = int(state.get[0]) if state.exists else 0
+        df["count"] = start + np.arange(1, len(df) + 1, dtype="int64")
+        state.update((start + len(df),))
+        yield df
+
+    return fn
+
+
+def running_sum(order: list[str], delta: str, out: str = "count"):
+    """Emit each row with its group's running sum of ``delta`` (state: the sum so far)."""
+
+    def fn(key, chunks, state):
+        df = _gather(chunks, order)
+        start = int(state.get[0]) if state.exists else 0
+        df[out] = start + df[delta].astype("int64").cumsum()
+        state.update((int(df[out].iloc[-1]),))
+        yield df.drop(columns=[delta])
+
+    return fn
+
+
+def running_balance(key_col: str = "key"):
+    """Emit each transaction with the account's count, balance and greatest time after it.
+
+    State: ``(count, balance, max_ms)``.  Rows are ``seq, key, amount, time_ms``.
+    """
+
+    def fn(key, chunks, state):
+        df = _gather(chunks, ["seq"])
+        if state.exists:
+            c0, b0, m0 = (int(x) for x in state.get)
+        else:
+            c0, b0, m0 = 0, 0, np.iinfo("int64").min
+        count = c0 + np.arange(1, len(df) + 1, dtype="int64")
+        balance = b0 + df["amount"].astype("int64").cumsum().to_numpy()
+        max_ms = np.maximum.accumulate(np.maximum(df["time_ms"].astype("int64").to_numpy(), m0))
+        state.update((int(count[-1]), int(balance[-1]), int(max_ms[-1])))
+        yield pd.DataFrame({key_col: df[key_col], "seq": df["seq"], "count": count, "balance": balance,
+                            "max_ms": max_ms})
+
+    return fn
+
+
+def choice_changes(user: str = "user", group: str = "colour"):
+    """Turn a user's choices into count changes: old group -1 (step 0), new group +1 (step 1).
+
+    State: ``(seq, group)`` of the user's current choice; a choice not newer
+    than the state (a late duplicate) is ignored.
+    """
+
+    def fn(key, chunks, state):
+        df = _gather(chunks, ["seq"])
+        last_seq, current = (int(state.get[0]), state.get[1]) if state.exists else (None, None)
+        rows = []
+        for seq, g in zip(df["seq"].tolist(), df[group].tolist()):
+            if last_seq is not None and seq <= last_seq:
+                continue
+            if current is not None:
+                rows.append((seq, 0, current, -1))
+            rows.append((seq, 1, g, 1))
+            last_seq, current = seq, g
+        if last_seq is not None:
+            state.update((last_seq, current))
+        if not rows:
+            return
+        yield pd.DataFrame(rows, columns=["seq", "step", group, "delta"]).astype(
+            {"seq": "int64", "step": "int32", "delta": "int64"})
+
+    return fn
+
+
+def live_version(profile_kind: int = 0):
+    """Match lookups with the key's live table version.
+
+    Rows are ``seq, kind, value`` of one key: ``kind == profile_kind`` rows
+    are table updates (a null value deletes), the others lookups.  State:
+    ``(seq, value, deleted)`` of the last update, kept after a delete so that a
+    stale update cannot win.  Emits ``seq, purchase, profile, profile_seq``
+    per lookup; profile fields are null when there is no live version.
+    """
+
+    def fn(key, chunks, state):
+        df = _gather(chunks, ["seq", "kind"])
+        if state.exists:
+            v_seq, v_val, v_del = int(state.get[0]), state.get[1], bool(state.get[2])
+        else:
+            v_seq, v_val, v_del = None, None, True
+        out = []
+        for seq, kind, value in zip(df["seq"].tolist(), df["kind"].tolist(), df["value"].tolist()):
+            if kind == profile_kind:
+                if v_seq is None or seq >= v_seq:
+                    v_seq, v_val, v_del = seq, value, value is None
+            else:
+                hit = v_seq is not None and not v_del
+                out.append((seq, value, v_val if hit else None, v_seq if hit else None))
+        if v_seq is not None:
+            state.update((v_seq, v_val, v_del))
+        if not out:
+            return
+        res = pd.DataFrame(out, columns=["seq", "purchase", "profile", "profile_seq"])
+        res.insert(1, "key", key[0])
+        yield res.astype({"seq": "int64", "profile_seq": "Int64"})
+
+    return fn
