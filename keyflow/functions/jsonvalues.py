@@ -36,22 +36,24 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def string_member(v: Column) -> Column:
-    """The text of a JSON string, null for any other JSON type."""
-    return F.when(json_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+def string_member(v: Column, t: Column | None = None) -> Column:
+    """The text of a JSON string, null for any other JSON type (``t``: its precomputed type)."""
+    t = json_type(v) if t is None else t
+    return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def _toward_zero(d: Column) -> Column:
     return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
 
 
-def lenient_int(v: Column) -> Column:
+def lenient_int(v: Column, t: Column | None = None) -> Column:
     """An integer read the lenient way: never null, never an error.
 
     Numbers are truncated toward zero; a string holding a number likewise;
     ``true`` is 1; ``false``, null, other strings, arrays and objects are 0.
+    ``t`` is the member's precomputed JSON type, when the caller has it.
     """
-    t = json_type(v)
+    t = json_type(v) if t is None else t
     text = F.trim(F.try_variant_get(v, "$", "string"))
     from_text = F.coalesce(
         _toward_zero(text.try_cast("decimal(38,9)")).try_cast("long"),

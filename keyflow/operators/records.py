@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def distinct_records(df: DataFrame, order: str = "seq") -> DataFrame:
-    """One row per record: rows that share ``order`` are copies of one record.
+    """One row per record: rows that share ``order`` are whole copies of one record.
 
-    Deduplicates on ``order`` alone (a hash shuffle on an almost-unique column,
-    so evenly spread whatever the key skew).  Select the needed columns first so
-    that only those cross the shuffle.
+    In batch, copies are equal in every column, so a plain ``distinct`` over
+    the selected columns removes them with a hash aggregate (no sort), shuffled
+    on an almost-unique key and so evenly spread whatever the key skew.  In a
+    stream the deduplication state is keyed on ``order`` alone, which keeps it
+    small.  Select the needed columns first so only those cross the shuffle.
     """
-    return df.dropDuplicates([order])
+    return df.dropDuplicates([order]) if df.isStreaming else df.distinct()
 
 
 def drop_redelivered(df: DataFrame, send_cols: Sequence[str] = ("producer_id", "producer_seq"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.instants import epoch_floor, iso_to_millis, millis_to_iso
 from keyflow.functions.ints import wrap_int32
-from keyflow.functions.jsonvalues import json_object, lenient_int, member, string_member
+from keyflow.functions.jsonvalues import json_object, json_type, lenient_int, member, string_member
 from keyflow.operators.records import drop_redelivered, redelivery_summary
 from keyflow.operators.scans import running_aggregates
 from keyflow.operators.segments import Segments
@@ -32,16 +32,23 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     time are null exactly when it is set.  Amounts are read leniently; times
     must be ISO-8601 UTC text naming a real instant and are cut to milliseconds.
     """
+    # Each stage computes a member or its type once; later stages refer to it by name.
     parsed = records.select("seq", "key", "value", json_object(F.col("value")).alias("_obj"))
-    amount_v = member(F.col("_obj"), "amount")
-    time_v = member(F.col("_obj"), "time")
-    fields = parsed.select("seq", "key", "value", "_obj",
-                           string_member(member(F.col("_obj"), "name")).alias("name"),
-                           amount_v.isNull().alias("_no_amount"), lenient_int(amount_v).alias("_amount"),
-                           time_v.isNull().alias("_no_time"), iso_to_millis(string_member(time_v)).alias("_ms"))
+    members = parsed.select("seq", "key", "value", F.col("_obj").isNull().alias("_bad"),
+                            member(F.col("_obj"), "amount").alias("_a"), member(F.col("_obj"), "time").alias("_t"),
+                            member(F.col("_obj"), "name").alias("_n"))
+    typed = members.select("seq", "key", "value", "_bad", "_a", "_t", "_n",
+                           json_type(F.col("_a")).alias("_at"), json_type(F.col("_t")).alias("_tt"),
+                           json_type(F.col("_n")).alias("_nt"))
+    fields = typed.select("seq", "key", "value", F.col("_bad"),
+                          string_member(F.col("_n"), F.col("_nt")).alias("name"),
+                          F.col("_a").isNull().alias("_no_amount"),
+                          lenient_int(F.col("_a"), F.col("_at")).alias("_amount"),
+                          F.col("_t").isNull().alias("_no_time"),
+                          iso_to_millis(string_member(F.col("_t"), F.col("_tt"))).alias("_ms"))
     reason = (F.when(F.col("key").isNull(), "null_key")
               .when(F.col("value").isNull(), "null_value")
-              .when(F.col("_obj").isNull(), "bad_json")
+              .when(F.col("_bad"), "bad_json")
               .when(F.col("_no_amount"), "missing_amount")
               .when(F.col("_no_time"), "missing_time")
               .when(F.col("_ms").isNull(), "bad_time"))
@@ -55,19 +62,38 @@ def valid_transactions(records: DataFrame) -> DataFrame:
     return parse_transactions(records).where(F.col("reason").isNull())
 
 
-def balances(valid: DataFrame) -> DataFrame:
-    """``(key, count, balance, time)`` with the time floored at the epoch and printed as ISO text."""
-    agg = aggregate_by_key(valid, "key", "amount", "time_ms", floor_ms=0)
-    return agg.select("key", "count", "balance", millis_to_iso("time_ms").alias("time"))
+def balances(parsed: DataFrame) -> DataFrame:
+    """``(key, count, balance, time)`` over the valid rows of parsed transactions.
 
+    Invalid rows stay in the input and simply contribute nothing: the counts
+    are conditional aggregates and keys without a valid row are dropped after
+    aggregating.  (Filtering first would let the optimizer copy the whole JSON
+    parse into a filter below the deduplication.)  The time is floored at the
+    epoch and printed as ISO text.
+    """
+    valid = F.col("reason").isNull()
+    agg = (parsed.groupBy("key")
+           .agg(F.count(F.when(valid, F.lit(1))).alias("count"),
+                F.sum(F.when(valid, F.col("amount"))).cast("long").alias("balance"),
+                F.max(F.when(valid, F.col("time_ms"))).alias("time_ms"))
+           .where(F.col("count") > 0))
+    return agg.select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time"))
+
+
+def _keyed_scan(parsed: DataFrame, aggs: dict, segments: Segments | None) -> DataFrame:
+    """A running scan per key over all keyed rows; the caller keeps the valid ones afterwards."""
+    return running_aggregates(parsed.where(F.col("key").isNotNull()), ["key"], ["seq"], aggs, segments=segments)
 
-def balance_changelog(valid: DataFrame, segments: Segments | None = None) -> DataFrame:
+
+def balance_changelog(parsed: DataFrame, segments: Segments | None = None) -> DataFrame:
     """``(key, seq, count, balance, time)`` right after each valid transaction, in seq order."""
-    run = running_aggregates(valid, ["key"], ["seq"],
-                             {"count": ("count", None), "balance": ("sum", F.col("amount")),
-                              "max_ms": ("max", F.col("time_ms"))}, segments=segments)
-    return run.select("key", "seq", "count", F.col("balance").cast("long"),
-                      millis_to_iso(epoch_floor("max_ms")).alias("time"))
+    valid = F.col("reason").isNull()
+    run = _keyed_scan(parsed, {"count": ("sum", F.when(valid, F.lit(1)).otherwise(F.lit(0))),
+                               "balance": ("sum", F.when(valid, F.col("amount"))),
+                               "max_ms": ("max", F.when(valid, F.col("time_ms")))}, segments)
+    return run.where(valid).select("key", "seq", F.col("count").cast("long"),
+                                   F.coalesce(F.col("balance"), F.lit(0)).cast("long").alias("balance"),
+                                   millis_to_iso(epoch_floor("max_ms")).alias("time"))
 
 
 def bank_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,33 +106,33 @@ def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None) ->
     folder = output_dir(spark, "account_balance", out)
     write_table(parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"),
                 f"{folder}/rejects")
-    return write_table(balances(parsed.where(F.col("reason").isNull())), f"{folder}/balances")
+    return write_table(balances(parsed), f"{folder}/balances")
 
 
 def account_balance_json(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Balances published as keyed JSON records ``{"count":..,"balance":..,"time":..}``."""
-    table = balances(valid_transactions(bank_records(spark, sf_dir)))
+    table = balances(parse_transactions(bank_records(spark, sf_dir)))
     records = table.select("key", F.to_json(F.struct("count", "balance", "time")).alias("value"))
     return write_table(records, f"{output_dir(spark, 'account_balance_json', out)}/records")
 
 
 def account_balance_int32(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Balances with 32-bit count and balance that wrap on overflow."""
-    table = balances(valid_transactions(bank_records(spark, sf_dir)))
+    table = balances(parse_transactions(bank_records(spark, sf_dir)))
     return table.select("key", wrap_int32("count").alias("count"), wrap_int32("balance").alias("balance"), "time")
 
 
 def account_balance_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """The balance row after every valid transaction."""
-    valid = valid_transactions(bank_records(spark, sf_dir))
-    return balance_changelog(valid, segments_for(valid, segments))
+    records = bank_records(spark, sf_dir)
+    return balance_changelog(parse_transactions(records), segments_for(records, segments))
 
 
 def account_balance_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Balances after dropping producer retries (the first arrival of each send is kept)."""
     firsts = drop_redelivered(read_table(spark, sf_dir, "bank_txns", ("seq", "producer_id", "producer_seq",
                                                                       "key", "value")))
-    return balances(valid_transactions(firsts.select("seq", "key", "value")))
+    return balances(parse_transactions(firsts.select("seq", "key", "value")))
 
 
 def drop_redelivered_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,10 +147,11 @@ def redelivery_summary_of_transactions(spark: SparkSession, sf_dir: str) -> Data
 
 def late_transactions(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Valid transactions older than their account's latest earlier time, and by how much."""
-    valid = valid_transactions(bank_records(spark, sf_dir))
-    run = running_aggregates(valid, ["key"], ["seq"], {"max_ms": ("max", F.col("time_ms"))},
-                             segments=segments_for(valid, segments))
-    late = run.where(F.col("time_ms") < F.col("max_ms"))
+    records = bank_records(spark, sf_dir)
+    valid = F.col("reason").isNull()
+    run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
+                      segments_for(records, segments))
+    late = run.where(valid & (F.col("time_ms") < F.col("max_ms")))
     return late.select("key", "seq", "time_ms", (F.col("max_ms") - F.col("time_ms")).alias("behind_ms"))
 
 
@@ -133,7 +160,7 @@ def balance_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -
     records = bank_records(spark, sf_dir)
     if cutoff is None:
         cutoff = midpoint_cutoff(records)
-    return balances(valid_transactions(up_to(records, cutoff)))
+    return balances(parse_transactions(up_to(records, cutoff)))
 
 
 def transaction_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -37,8 +37,11 @@ def merge_word_counts(store: VersionedStore, run_id: str, lines: DataFrame) -> b
 def merge_balances(store: VersionedStore, run_id: str, records: DataFrame) -> bool:
     """Add a slice's transactions to the stored ``balances``; keep the slice's rejects with it."""
     parsed = balances.parse_transactions(records)
-    new = (parsed.where(F.col("reason").isNull()).groupBy("key")
-           .agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"), F.max("time_ms").alias("time_ms")))
+    valid = F.col("reason").isNull()
+    new = (parsed.groupBy("key")
+           .agg(F.count(F.when(valid, F.lit(1))).alias("count"), F.sum(F.when(valid, F.col("amount"))).alias("balance"),
+                F.max(F.when(valid, F.col("time_ms"))).alias("time_ms"))
+           .where(F.col("count") > 0))
     old = store.read("balances")
     merged = new if old is None else (old.unionByName(new).groupBy("key")
                                       .agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"),

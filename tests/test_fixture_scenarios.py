@@ -48,13 +48,13 @@ def test_account_balance_scenario(spark):
             (9, "x", '{"amount":1}'), (10, "x", '{bad'), (11, "x", None), (12, "x", '{"time":"2020-01-01T00:00:00Z"}'),
             (13, "x", '{"amount":1,"time":"2020-01-01 00:00:00"}')]
     recs = spark.createDataFrame(rows, "seq long, key string, value string")
-    table = {r.key: (r["count"], r.balance, r.time) for r in balances.balances(balances.valid_transactions(recs)).collect()}
+    table = {r.key: (r["count"], r.balance, r.time) for r in balances.balances(balances.parse_transactions(recs)).collect()}
     assert table == {"a": (3, -5, "2020-01-01T00:00:03.120Z"), "A": (1, 99, "2020-01-01T00:00:00.123Z"),
                      "old": (1, 1, "1970-01-01T00:00:00Z"), "big": (2, 2147483648, "2020-01-01T00:00:00Z")}
     reasons = {r.seq: r.reason for r in balances.parse_transactions(recs).where("reason is not null").collect()}
     assert reasons == {8: "null_key", 9: "missing_time", 10: "bad_json", 11: "null_value", 12: "missing_amount",
                        13: "bad_time"}
-    log = balances.balance_changelog(balances.valid_transactions(recs), Segments(1, 2, 4)).orderBy("seq").collect()
+    log = balances.balance_changelog(balances.parse_transactions(recs), Segments(1, 2, 4)).orderBy("seq").collect()
     assert [(r.seq, r["count"], r.balance, r.time) for r in log if r.key == "a"] == [
         (1, 1, 10, "2020-01-01T00:00:02Z"), (2, 2, 15, "2020-01-01T00:00:02Z"), (4, 3, -5, "2020-01-01T00:00:03.120Z")]
 
