@@ -200,3 +200,77 @@ def transaction_records(txns: DataFrame) -> DataFrame:
     value = F.to_json(F.struct(F.col("name"), F.col("amount").cast("long").alias("amount"),
                                micros_to_iso("time_us").alias("time")))
     return txns.select("seq", "key", value.alias("value"))
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+
+PARSED_TRANSACTIONS_SQL_BODY = r"""
+WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns),
+j AS (SELECT seq, key, value,
+             coalesce(regexp_matches(value, '^[ \t\r\n]*\{') AND json_valid(value), false) AS obj FROM r),
+f AS (SELECT seq, key, value, obj,
+             CASE WHEN obj THEN json_type(value, '$.amount') END AS atype,
+             CASE WHEN obj THEN json_type(value, '$.time') END AS ttype,
+             CASE WHEN obj AND json_type(value, '$.name') = 'VARCHAR' THEN json_extract_string(value, '$.name') END AS name,
+             CASE WHEN obj THEN json_extract_string(value, '$.amount') END AS astr,
+             CASE WHEN obj THEN json_extract_string(value, '$.time') END AS tstr
+      FROM j),
+g AS (SELECT *,
+             CASE WHEN atype IN ('BIGINT', 'UBIGINT', 'INTEGER') THEN TRY_CAST(astr AS BIGINT)
+                  WHEN atype = 'DOUBLE' THEN TRY_CAST(trunc(TRY_CAST(astr AS DOUBLE)) AS BIGINT)
+                  WHEN atype = 'VARCHAR' AND regexp_full_match(trim(astr, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                       THEN TRY_CAST(trunc(TRY_CAST(trim(astr, ' ') AS DOUBLE)) AS BIGINT)
+                  WHEN atype = 'BOOLEAN' THEN CASE WHEN astr = 'true' THEN 1 ELSE 0 END
+             END AS amt,
+             CASE WHEN ttype = 'VARCHAR' AND regexp_full_match(tstr, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
+                  THEN epoch_ms(try_strptime(substr(tstr, 1, 19), '%Y-%m-%dT%H:%M:%S'))
+                       + CASE WHEN length(tstr) > 20 THEN CAST(rpad(substr(tstr, 21, 3), 3, '0') AS BIGINT) ELSE 0 END
+             END AS ms
+      FROM f),
+h AS (SELECT seq, key, value, name,
+             CASE WHEN key IS NULL THEN 'null_key' WHEN value IS NULL THEN 'null_value' WHEN NOT obj THEN 'bad_json'
+                  WHEN atype IS NULL THEN 'missing_amount' WHEN ttype IS NULL THEN 'missing_time'
+                  WHEN ms IS NULL THEN 'bad_time' END AS reason,
+             coalesce(amt, 0) AS amt, ms
+      FROM g)
+"""
+
+PARSED_TRANSACTIONS_SQL = PARSED_TRANSACTIONS_SQL_BODY + """
+SELECT seq, key, name, CASE WHEN reason IS NULL THEN amt END AS amount,
+       CASE WHEN reason IS NULL THEN ms END AS time_ms, reason FROM h
+"""
+
+TRANSACTION_REJECTS_SQL = PARSED_TRANSACTIONS_SQL_BODY + """
+SELECT seq, key, value, reason FROM h WHERE reason IS NOT NULL
+"""
+
+ACCOUNT_BALANCE_SQL = PARSED_TRANSACTIONS_SQL_BODY + """,
+b AS (SELECT key, count(*) AS count, CAST(sum(amt) AS BIGINT) AS balance, greatest(max(ms), 0) AS ms
+      FROM h WHERE reason IS NULL GROUP BY key)
+SELECT key, count, balance,
+       strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S')
+       || CASE WHEN ms % 1000 = 0 THEN '' ELSE '.' || lpad(CAST(ms % 1000 AS VARCHAR), 3, '0') END || 'Z' AS time
+FROM b
+"""
+
+TRANSACTION_COUNT_BY_NAME_SQL = r"""
+WITH r AS (SELECT DISTINCT seq, value FROM unkeyed_txns WHERE value IS NOT NULL)
+SELECT CASE WHEN regexp_matches(value, '^[ \t\r\n]*\{') AND json_valid(value)
+                 AND json_type(value, '$.Name') = 'VARCHAR' THEN json_extract_string(value, '$.Name')
+            ELSE '' END AS name,
+       count(*) AS count
+FROM r GROUP BY 1
+"""
+
+DROP_REDELIVERED_TRANSACTIONS_SQL = """
+SELECT seq, log_partition, log_offset, ts, producer_id, producer_seq, key, value
+FROM (SELECT DISTINCT * FROM bank_txns)
+QUALIFY row_number() OVER (PARTITION BY producer_id, producer_seq ORDER BY seq) = 1
+"""
+
+REDELIVERY_SUMMARY_SQL = """
+WITH s AS (SELECT producer_id, producer_seq, count(DISTINCT seq) AS n FROM bank_txns GROUP BY 1, 2)
+SELECT producer_id, count(*) AS sends, CAST(sum(n) AS BIGINT) AS records,
+       count(*) FILTER (WHERE n >= 2) AS retried_sends, CAST(sum(n) - count(*) AS BIGINT) AS extra_copies
+FROM s GROUP BY producer_id
+"""

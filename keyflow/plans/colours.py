@@ -116,3 +116,53 @@ def colour_counts_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = N
     if cutoff is None:
         cutoff = midpoint_cutoff(records)
     return counts_from_choices(valid_choices(up_to(records, cutoff)))
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+
+_VALID_CHOICES = """
+WITH r AS (SELECT DISTINCT seq, value FROM colour_inputs),
+c AS (SELECT seq, lower(split_part(value, ':', 1)) AS usr, lower(split_part(value, ':', 2)) AS colour
+      FROM r WHERE value LIKE '%:%' AND regexp_matches(value, ':[^:]')),
+v AS (SELECT * FROM c WHERE colour IN ('green', 'blue', 'red'))
+"""
+
+FAVOURITE_COLOUR_COUNTS_SQL = _VALID_CHOICES + """,
+l AS (SELECT usr, colour FROM v QUALIFY row_number() OVER (PARTITION BY usr ORDER BY seq DESC) = 1)
+SELECT e.colour, count(l.usr) AS count FROM (SELECT DISTINCT colour FROM v) e LEFT JOIN l ON e.colour = l.colour
+GROUP BY e.colour
+"""
+
+COLOUR_COUNTS_AS_OF_SQL = FAVOURITE_COLOUR_COUNTS_SQL.replace(
+    "WITH r AS (SELECT DISTINCT seq, value FROM colour_inputs)",
+    "WITH r AS (SELECT DISTINCT seq, value FROM colour_inputs WHERE seq <= "
+    "(SELECT min(seq) + (max(seq) - min(seq)) // 2 FROM colour_inputs))")
+
+FAVOURITE_COLOUR_CHANGELOG_SQL = _VALID_CHOICES + """,
+x AS (SELECT seq, usr, colour, lag(colour) OVER (PARTITION BY usr ORDER BY seq) AS old FROM v),
+d AS (SELECT seq, 0 AS step, old AS colour, -1 AS delta FROM x WHERE old IS NOT NULL
+      UNION ALL SELECT seq, 1 AS step, colour, 1 AS delta FROM x)
+SELECT seq, CAST(step AS INTEGER) AS step, colour,
+       CAST(sum(delta) OVER (PARTITION BY colour ORDER BY seq, step ROWS UNBOUNDED PRECEDING) AS BIGINT) AS count
+FROM d
+"""
+
+_UPPER_CHOICES = """
+WITH r AS (SELECT DISTINCT seq, upper(value) AS v FROM colour_inputs WHERE value LIKE '%:%'),
+c AS (SELECT seq, split_part(v, ':', 1) AS usr, split_part(v, ':', 2) AS colour FROM r
+      WHERE regexp_matches(v, ':[^:]'))
+"""
+
+LATEST_COLOUR_BY_USER_SQL = _UPPER_CHOICES + """
+SELECT usr AS "user", colour FROM c QUALIFY row_number() OVER (PARTITION BY usr ORDER BY seq DESC) = 1
+"""
+
+LATEST_COLOUR_CHANGELOG_SQL = _UPPER_CHOICES + """
+SELECT seq, usr AS "user", colour, lag(colour) OVER (PARTITION BY usr ORDER BY seq) AS old_colour FROM c
+"""
+
+COLOUR_INPUT_REJECTS_SQL = """
+SELECT seq, value, CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_colour' END AS reason
+FROM (SELECT DISTINCT seq, value FROM colour_inputs)
+WHERE value IS NULL OR (value LIKE '%:%' AND NOT regexp_matches(value, ':[^:]'))
+"""

@@ -130,3 +130,76 @@ def purchase_match_report(spark: SparkSession, sf_dir: str, segments: int | None
 def purchase_count_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases per user key over the whole log."""
     return count_by_key(usable_purchases(spark, sf_dir), "key")
+
+
+# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+
+_PURCHASE_INPUTS = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
+u AS (SELECT DISTINCT seq, key, value AS purchase FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL),
+m AS (SELECT u.seq, u.key, u.purchase, p.value AS v, p.seq AS vseq
+      FROM u ASOF LEFT JOIN p ON u.key = p.key AND u.seq >= p.seq)
+"""
+
+ASOF_JOIN_LEFT_SQL = _PURCHASE_INPUTS + """
+SELECT seq, key, purchase, v AS profile, CASE WHEN v IS NOT NULL THEN vseq END AS profile_seq FROM m
+"""
+
+ASOF_JOIN_INNER_SQL = _PURCHASE_INPUTS + """
+SELECT seq, key, purchase, v AS profile, vseq AS profile_seq FROM m WHERE v IS NOT NULL
+"""
+
+ENRICH_PURCHASES_LEFT_SQL = _PURCHASE_INPUTS + """
+SELECT seq, key, CASE WHEN v IS NOT NULL THEN 'Purchase = ' || purchase || ', UserInfo=[ ' || v || ']'
+                      ELSE 'Purchase = ' || purchase || ', UserInfo=[NULL]' END AS value FROM m
+"""
+
+ENRICH_PURCHASES_INNER_SQL = _PURCHASE_INPUTS + """
+SELECT seq, key, 'Purchase = ' || purchase || ', UserInfo=[' || v || ']' AS value FROM m WHERE v IS NOT NULL
+"""
+
+PURCHASE_MATCH_REPORT_SQL = _PURCHASE_INPUTS + """
+SELECT seq, key, CASE WHEN vseq IS NOT NULL THEN 'deleted'
+                      WHEN key IN (SELECT key FROM p) THEN 'not_yet' ELSE 'unknown' END AS reason
+FROM m WHERE v IS NULL
+"""
+
+_FINAL_PROFILES = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
+f AS (SELECT key, value FROM p QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1),
+live AS (SELECT key, value FROM f WHERE value IS NOT NULL),
+u AS (SELECT DISTINCT seq, key, value AS purchase FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL)
+"""
+
+LOOKUP_JOIN_LEFT_SQL = _FINAL_PROFILES + """
+SELECT u.seq, u.key, u.purchase, live.value AS profile FROM u LEFT JOIN live ON u.key = live.key
+"""
+
+LOOKUP_JOIN_INNER_SQL = _FINAL_PROFILES + """
+SELECT u.seq, u.key, u.purchase, live.value AS profile FROM u JOIN live ON u.key = live.key
+"""
+
+LATEST_PROFILES_SQL = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
+f AS (SELECT key, value, seq FROM p QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+SELECT key, value, seq FROM f WHERE value IS NOT NULL
+"""
+
+PROFILES_AS_OF_SQL = """
+WITH c AS (SELECT min(seq) + (max(seq) - min(seq)) // 2 AS cutoff FROM user_profiles),
+p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL AND seq <= (SELECT cutoff FROM c)),
+f AS (SELECT key, value, seq FROM p QUALIFY row_number() OVER (PARTITION BY key ORDER BY seq DESC) = 1)
+SELECT key, value, seq FROM f WHERE value IS NOT NULL
+"""
+
+PROFILE_CHANGELOG_SQL = """
+WITH p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL)
+SELECT seq, key, value, lag(value) OVER (PARTITION BY key ORDER BY seq) AS old_value, value IS NULL AS is_delete
+FROM p
+"""
+
+PURCHASE_COUNT_BY_USER_SQL = """
+SELECT key, count(*) AS count
+FROM (SELECT DISTINCT seq, key, value FROM user_purchases) WHERE key IS NOT NULL AND value IS NOT NULL
+GROUP BY key
+"""
