@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import pandas as pd
@@ -12,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.session import shared_root
+
 # Functions here run inside Python workers; ship them by value so executors
 # need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,6 +72,7 @@ def heavy_hitters(df: DataFrame, col: str, support: float, error: float) -> Data
     bound at most ``error * total`` below the exact count.
     """
     k = int(-(-1 // error))
+    shared_root(df.sparkSession)
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_partition_summary(col, k), _SUMMARY)
     # The merged summaries (at most k rows per task) are reused three times, so
     # they are written once to the checkpoint folder instead of recomputed.

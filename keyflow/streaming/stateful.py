@@ -9,7 +9,6 @@ at the source, so one key's rows of a batch always fit in a task.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np
