@@ -155,6 +155,23 @@ def late_transactions(spark: SparkSession, sf_dir: str, segments: int | None = N
     return late.select("key", "seq", "time_ms", (F.col("max_ms") - F.col("time_ms")).alias("behind_ms"))
 
 
+def late_transactions_summary(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Per account: valid transactions, how many arrived late, and the largest lag in milliseconds.
+
+    A late transaction has a time older than the account's latest earlier
+    time (as in ``late_transactions``); ``max_behind_ms`` is null when none was.
+    """
+    records = bank_records(spark, sf_dir)
+    valid = F.col("reason").isNull()
+    run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
+                      segments_for(records, segments))
+    late = valid & (F.col("time_ms") < F.col("max_ms"))
+    return (run.groupBy("key")
+            .agg(F.count(F.when(valid, F.lit(1))).alias("transactions"), F.count(F.when(late, F.lit(1))).alias("late"),
+                 F.max(F.when(late, F.col("max_ms") - F.col("time_ms"))).alias("max_behind_ms"))
+            .where(F.col("transactions") > 0))
+
+
 def balance_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Balances over the records up to an arrival point (default: the log's midpoint)."""
     records = bank_records(spark, sf_dir)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.fields import field, has_two_fields
 from keyflow.functions.text import fold_lower, fold_upper
 from keyflow.operators.changelogs import regroup_count_changelog, table_changelog
+from keyflow.operators.scans import carry_last
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import latest_by_key, regroup_count
 from keyflow.plans.common import output_dir, segments_for
@@ -110,6 +111,20 @@ def colour_choices_through_log(spark: SparkSession, sf_dir: str, out: str | None
     return latest_by_key(log, "user", ["colour"]).select("user", "colour", "seq")
 
 
+def colour_moves(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Per (from_colour, to_colour): how many valid choices moved a user from one colour to the next.
+
+    Every valid choice of a user who already had a colour is a move from the
+    previous colour (choosing the same colour again moves a user to itself).
+    The previous colour per user is a segmented scan, so a busy user spreads.
+    """
+    records = colour_records(spark, sf_dir)
+    prev = carry_last(valid_choices(records), ["user"], ["seq"], F.col("colour"), "from_colour", inclusive=False,
+                      segments=segments_for(records, segments))
+    return (prev.where(F.col("from_colour").isNotNull())
+            .groupBy("from_colour", F.col("colour").alias("to_colour")).agg(F.count(F.lit(1)).alias("moves")))
+
+
 def colour_counts_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Users per colour as the counts stood at an arrival point (default: the log's midpoint)."""
     records = colour_records(spark, sf_dir)

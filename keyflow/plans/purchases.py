@@ -60,6 +60,24 @@ def profile_changelog(spark: SparkSession, sf_dir: str, segments: int | None = N
     return profile_history(updates, segments_for(updates, segments))
 
 
+def profile_churn_by_day(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Per UTC day of record time: users created (or re-created), updated and deleted.
+
+    A record with a value creates the user when the key had no live value
+    before it (never seen, or deleted), and updates it otherwise; a null value
+    deletes a live user (tombstones of absent users are not counted).
+    """
+    updates = read_records(spark, sf_dir, "user_profiles", ("seq", "key", "value", "ts")).where(F.col("key").isNotNull())
+    log = table_changelog(updates, "key", "value", "seq", segments_for(updates, segments))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")
+    live_before = F.col("old_value").isNotNull()
+    is_delete = F.col("value").isNull()
+    return (log.groupBy(day)
+            .agg(F.count(F.when(~is_delete & ~live_before, F.lit(1))).alias("created"),
+                 F.count(F.when(~is_delete & live_before, F.lit(1))).alias("updated"),
+                 F.count(F.when(is_delete & live_before, F.lit(1))).alias("deleted")))
+
+
 def profiles_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """The user table at an arrival point (default: the log's midpoint)."""
     updates = profile_updates(spark, sf_dir)

@@ -2,7 +2,8 @@
 
 ``write_table`` persists a result and hands back the written copy, which cuts
 the lineage of later work.  ``write_keyed_log`` lays records out the way a
-keyed topic does: hash-partitioned by key, so each file holds whole keys.
+keyed topic does: one folder per hash bucket of the key, so a reader of a
+bucket sees every record of its keys.
 """
 
 from __future__ import annotations
@@ -17,10 +18,22 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_keyed_log(df: DataFrame, path: str, key: str, partitions: int | None = None) -> DataFrame:
-    """Append records to a log folder laid out by key (all of a key's records in one file per write)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(n, F.col(key)).write.mode("append").parquet(path)
+def write_keyed_log(df: DataFrame, path: str, key: str, buckets: int | None = None,
+                    writers_per_bucket: int = 8) -> DataFrame:
+    """Append records to a log folder laid out by key.
+
+    Records go to ``bucket=<pmod(xxhash64(key), buckets)>`` sub-folders, like a
+    topic's partitions.  Within a bucket the rows are spread over up to
+    ``writers_per_bucket`` tasks by a hash of the whole record, so a key holding
+    a large share of the log is not written by a single task.  Returns the
+    whole log read back (with its ``bucket`` column).
+    """
+    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_bucket))
+    laid_out = df.withColumn("bucket", bucket)
+    (laid_out.repartition(n * writers_per_bucket, F.col("bucket"), spread)
+     .write.partitionBy("bucket").mode("append").parquet(path))
     return df.sparkSession.read.parquet(path)
 
 

@@ -323,3 +323,46 @@ def asof(profiles, purchases):
             out[seq] = (r["key"], r["value"], v[1] if hit else None, v[0] if hit else None,
                         v[0] if v else None, r["key"] in known)
     return out
+
+
+def late_summary(recs):
+    best = {}
+    out = {}
+    for seq, key, amount, ms in valid_txns(recs):
+        n, late, worst = out.get(key, (0, 0, None))
+        if key in best and ms < best[key]:
+            late += 1
+            worst = max(worst or 0, best[key] - ms)
+        out[key] = (n + 1, late, worst)
+        best[key] = max(best.get(key, ms), ms)
+    return out
+
+
+def colour_moves(recs):
+    current = {}
+    moves = Counter()
+    for seq, user, colour in valid_choices(recs):
+        if user in current:
+            moves[(current[user], colour)] += 1
+        current[user] = colour
+    return dict(moves)
+
+
+def churn(profiles):
+    prev = {}
+    out = defaultdict(lambda: [0, 0, 0])
+    for r in profiles:
+        k = r["key"]
+        if k is None:
+            continue
+        day = r["ts"].astimezone(dt.timezone.utc).date()
+        live = prev.get(k) is not None
+        if r["value"] is None:
+            if live:
+                out[day][2] += 1
+        elif live:
+            out[day][1] += 1
+        else:
+            out[day][0] += 1
+        prev[k] = r["value"]
+    return {d: tuple(v) for d, v in out.items()}
