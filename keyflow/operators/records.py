@@ -41,10 +41,13 @@ def redelivery_summary(df: DataFrame, producer: str = "producer_id", send: str =
                        order: str = "seq") -> DataFrame:
     """Per producer: sends, records, sends delivered twice or more, and extra copies.
 
-    Copies of one record (equal ``order``) count once.  The per-send distinct
-    count shuffles on the send only; the per-producer roll-up is pre-aggregated.
+    Copies of one record (equal ``order``) count once.  Records are first made
+    distinct on ``(producer, send, order)`` (shuffled on all three, so a send
+    retried very often still spreads), then counted per send and per producer
+    with partial aggregation before each shuffle.
     """
-    per_send = df.groupBy(producer, send).agg(F.count_distinct(order).alias("n"))
+    per_send = (df.select(producer, send, order).distinct()
+                .groupBy(producer, send).agg(F.count(F.lit(1)).alias("n")))
     return (per_send.groupBy(producer)
             .agg(F.count(F.lit(1)).alias("sends"), F.sum("n").alias("records"),
                  F.count(F.when(F.col("n") >= 2, True)).alias("retried_sends"))

@@ -19,7 +19,7 @@ from keyflow.operators.records import drop_redelivered, redelivery_summary
 from keyflow.operators.scans import running_aggregates
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import aggregate_by_key
-from keyflow.plans.common import output_dir, segments_for
+from keyflow.plans.common import log_segments, output_dir
 from keyflow.sources.logs import LOG_COLUMNS, midpoint_cutoff, read_records, read_table, up_to
 from keyflow.sources.sinks import write_table
 
@@ -101,12 +101,18 @@ def bank_records(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Balances of ``bank_txns``; writes the rejects and the balance table keyed by account."""
+    """Balances of ``bank_txns``; writes the rejects and the balance table keyed by account.
+
+    The records are parsed once into a staged table (the raw value kept only
+    for rejects); the rejects and the balances are both read from it.
+    """
     parsed = parse_transactions(bank_records(spark, sf_dir))
     folder = output_dir(spark, "account_balance", out)
-    write_table(parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"),
-                f"{folder}/rejects")
-    return write_table(balances(parsed), f"{folder}/balances")
+    rejected = F.col("reason").isNotNull()
+    staged = write_table(parsed.select("seq", "key", F.when(rejected, F.col("value")).alias("value"),
+                                       "amount", "time_ms", "reason"), f"{folder}/parsed")
+    write_table(staged.where(rejected).select("seq", "key", "value", "reason"), f"{folder}/rejects")
+    return write_table(balances(staged), f"{folder}/balances")
 
 
 def account_balance_json(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -125,7 +131,7 @@ def account_balance_int32(spark: SparkSession, sf_dir: str) -> DataFrame:
 def account_balance_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """The balance row after every valid transaction."""
     records = bank_records(spark, sf_dir)
-    return balance_changelog(parse_transactions(records), segments_for(records, segments))
+    return balance_changelog(parse_transactions(records), log_segments(spark, sf_dir, ["bank_txns"], segments))
 
 
 def account_balance_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -150,7 +156,7 @@ def late_transactions(spark: SparkSession, sf_dir: str, segments: int | None = N
     records = bank_records(spark, sf_dir)
     valid = F.col("reason").isNull()
     run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
-                      segments_for(records, segments))
+                      log_segments(spark, sf_dir, ["bank_txns"], segments))
     late = run.where(valid & (F.col("time_ms") < F.col("max_ms")))
     return late.select("key", "seq", "time_ms", (F.col("max_ms") - F.col("time_ms")).alias("behind_ms"))
 
@@ -164,7 +170,7 @@ def late_transactions_summary(spark: SparkSession, sf_dir: str, segments: int |
     records = bank_records(spark, sf_dir)
     valid = F.col("reason").isNull()
     run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
-                      segments_for(records, segments))
+                      log_segments(spark, sf_dir, ["bank_txns"], segments))
     late = valid & (F.col("time_ms") < F.col("max_ms"))
     return (run.groupBy("key")
             .agg(F.count(F.when(valid, F.lit(1))).alias("transactions"), F.count(F.when(late, F.lit(1))).alias("late"),

@@ -18,7 +18,7 @@ from keyflow.operators.changelogs import regroup_count_changelog, table_changelo
 from keyflow.operators.scans import carry_last
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import latest_by_key, regroup_count
-from keyflow.plans.common import output_dir, segments_for
+from keyflow.plans.common import log_segments, output_dir
 from keyflow.sources.logs import midpoint_cutoff, read_records, up_to
 from keyflow.sources.sinks import write_keyed_log, write_table
 
@@ -83,7 +83,7 @@ def favourite_colour_counts(spark: SparkSession, sf_dir: str, out: str | None =
 def favourite_colour_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Every colour count change caused by a valid choice, in arrival order."""
     records = colour_records(spark, sf_dir)
-    return colour_changelog(valid_choices(records), segments_for(records, segments))
+    return colour_changelog(valid_choices(records), log_segments(spark, sf_dir, ["colour_inputs"], segments))
 
 
 def latest_colour_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def latest_colour_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_colour_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Every upsert of the user-to-colour table with the colour it replaced."""
     records = colour_records(spark, sf_dir)
-    log = table_changelog(upper_choices(records), "user", "colour", "seq", segments_for(records, segments),
+    log = table_changelog(upper_choices(records), "user", "colour", "seq",
+                          log_segments(spark, sf_dir, ["colour_inputs"], segments),
                           old="old_colour")
     return log.select("seq", "user", "colour", "old_colour")
 
@@ -120,7 +121,7 @@ def colour_moves(spark: SparkSession, sf_dir: str, segments: int | None = None)
     """
     records = colour_records(spark, sf_dir)
     prev = carry_last(valid_choices(records), ["user"], ["seq"], F.col("colour"), "from_colour", inclusive=False,
-                      segments=segments_for(records, segments))
+                      segments=log_segments(spark, sf_dir, ["colour_inputs"], segments))
     return (prev.where(F.col("from_colour").isNotNull())
             .groupBy("from_colour", F.col("colour").alias("to_colour")).agg(F.count(F.lit(1)).alias("moves")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyflow.operators.segments import Segments, plan_segments
 from keyflow.session import new_work_dir
+from keyflow.sources.logs import read_table
 
 
 def output_dir(spark: SparkSession, name: str, given: str | None) -> str:
@@ -18,3 +19,10 @@ def segments_for(dfs: DataFrame | list[DataFrame], segments: int | Segments | No
     if isinstance(segments, Segments):
         return segments
     return plan_segments(dfs, "seq", count=segments)
+
+
+def log_segments(spark: SparkSession, folder: str, names: list[str], segments: int | Segments | None) -> Segments:
+    """Segments sized from the raw ``seq`` columns of logs (a cheap one-column scan, copies included)."""
+    if isinstance(segments, Segments):
+        return segments
+    return plan_segments([read_table(spark, folder, n, ["seq"]) for n in names], "seq", count=segments)

@@ -16,7 +16,7 @@ from keyflow.operators.changelogs import table_changelog
 from keyflow.operators.joins import asof_join, final_table, lookup_join
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import count_by_key
-from keyflow.plans.common import output_dir, segments_for
+from keyflow.plans.common import log_segments, output_dir
 from keyflow.sources.logs import midpoint_cutoff, read_records, up_to
 from keyflow.sources.sinks import write_table
 
@@ -57,7 +57,7 @@ def latest_profiles(spark: SparkSession, sf_dir: str, out: str | None = None) ->
 def profile_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Every upsert and delete of the user table with the value it replaced."""
     updates = profile_updates(spark, sf_dir)
-    return profile_history(updates, segments_for(updates, segments))
+    return profile_history(updates, log_segments(spark, sf_dir, ["user_profiles"], segments))
 
 
 def profile_churn_by_day(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
@@ -68,7 +68,7 @@ def profile_churn_by_day(spark: SparkSession, sf_dir: str, segments: int | None
     deletes a live user (tombstones of absent users are not counted).
     """
     updates = read_records(spark, sf_dir, "user_profiles", ("seq", "key", "value", "ts")).where(F.col("key").isNotNull())
-    log = table_changelog(updates, "key", "value", "seq", segments_for(updates, segments))
+    log = table_changelog(updates, "key", "value", "seq", log_segments(spark, sf_dir, ["user_profiles"], segments))
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")
     live_before = F.col("old_value").isNotNull()
     is_delete = F.col("value").isNull()
@@ -101,7 +101,7 @@ def lookup_join_left(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _asof(spark: SparkSession, sf_dir: str, how: str, segments: int | None) -> DataFrame:
     purchases = usable_purchases(spark, sf_dir)
     updates = profile_updates(spark, sf_dir)
-    return match_as_of(purchases, updates, how, segments_for([purchases, updates], segments))
+    return match_as_of(purchases, updates, how, log_segments(spark, sf_dir, ["user_purchases", "user_profiles"], segments))
 
 
 def asof_join_inner(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
