@@ -13,7 +13,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _MARKER = "version long, run_id string, folder string"
 
@@ -22,12 +21,16 @@ class VersionedStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._cache: list | None = None
 
     def _markers(self) -> list:
-        try:
-            return self.spark.read.schema(_MARKER).json(f"{self.path}/_commits/*").collect()
-        except AnalysisException:
-            return []
+        """Commit markers (one small row per committed run); re-read after each commit."""
+        if self._cache is None:
+            try:
+                self._cache = self.spark.read.schema(_MARKER).json(f"{self.path}/_commits/*").collect()
+            except AnalysisException:
+                self._cache = []
+        return self._cache
 
     def committed_runs(self) -> set[str]:
         return {m["run_id"] for m in self._markers()}
@@ -61,4 +64,5 @@ class VersionedStore:
             df.write.parquet(f"{folder}/{name}")
         marker = self.spark.createDataFrame([(version + 1, run_id, folder)], _MARKER)
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version + 1:08d}")
+        self._cache = None
         return True

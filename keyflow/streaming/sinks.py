@@ -31,15 +31,23 @@ class ChangelogSink:
         except AnalysisException:
             return False
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.committed(spark, batch_id):
-            return
+    def write_attempt(self, batch: DataFrame, batch_id: int) -> str:
+        """Write the batch's rows to a fresh attempt folder (not yet visible to readers)."""
         attempt = "a" + uuid.uuid4().hex[:16]
         batch.write.parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
+        return attempt
+
+    def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
+        """Make one attempt the batch's published rows."""
         marker = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
         marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{batch_id}")
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if self.committed(spark, batch_id):
+            return
+        self.commit(spark, batch_id, self.write_attempt(batch, batch_id))
+
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All committed update rows, with their ``batch_id``."""

@@ -79,3 +79,42 @@ def test_changelog_sink_writes_each_batch_once(spark, work):
     batch.write.parquet(work + "/out/data/batch_id=1/attempt=aorphan")
     got = read_changelog(spark, work + "/out")
     assert sorted((r.k, r.n, r.batch_id) for r in got.collect()) == [("a", 1, 0), ("b", 2, 0)]
+
+
+class _DiesBeforeFirstCommit(ChangelogSink):
+    """A sink whose process dies after writing batch 1's rows but before committing them."""
+
+    def commit(self, spark, batch_id, attempt):
+        if batch_id == 1:
+            raise RuntimeError("simulated crash between the data write and the commit")
+        super().commit(spark, batch_id, attempt)
+
+
+def test_stream_recovers_from_a_crash_between_write_and_commit(spark, work):
+    from keyflow.sources.replay import LogReplay
+    from keyflow.streaming.jobs import run_to_end
+    from keyflow.streaming.sinks import current_rows
+
+    # Made-up text lines, with a copied record (same seq) and a null value.
+    lines = spark.createDataFrame(
+        [(1, None, "a b"), (2, None, "b c"), (2, None, "b c"), (3, None, None), (4, None, "a a"), (5, None, "c")],
+        "seq long, key string, value string")
+    replay = LogReplay(lines, work + "/source", 3)
+    replay.append(0, 3)
+
+    def query(sink):
+        from keyflow.operators.records import distinct_records
+        from keyflow.plans.words import count_words
+
+        counts = count_words(distinct_records(replay.stream(spark)))
+        return (counts.writeStream.outputMode("update").option("checkpointLocation", work + "/cp")
+                .foreachBatch(sink))
+
+    with pytest.raises(Exception):
+        run_to_end(query(_DiesBeforeFirstCommit(work + "/out")))
+    run_to_end(query(ChangelogSink(work + "/out")))
+    got = {r.word: r["count"] for r in current_rows(read_changelog(spark, work + "/out"), "word", ["count"]).collect()}
+    assert got == {"a": 3, "b": 2, "c": 2}
+    batches = read_changelog(spark, work + "/out").groupBy("batch_id").count().collect()
+    assert sorted(r.batch_id for r in batches) == [0, 1, 2]
+    assert spark.read.parquet(work + "/out/data").select("attempt").distinct().count() == 4
