@@ -2,7 +2,10 @@
 
 Each scan is a window over ``(keys, segment)`` ordered by ``order`` plus a
 carry-in from earlier segments, computed from a per-(key, segment) summary.
-With a single segment the carry is skipped and the scan is one plain window.
+The input then feeds two branches (rows and summary), so it is materialised
+once with a reliable checkpoint (into ``spark.checkpoint.dir``) instead of
+being recomputed, deduplication and parsing included, for each branch.  With
+a single segment the carry is skipped and the scan is one plain window.
 Keys must be non-null.
 """
 
@@ -14,10 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyflow.operators.segments import Segments
+from keyflow.session import shared_root
 
 _SEG = "_segment"
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _window(keys: Sequence[str], order: Sequence[str | Column], frame_end: int):
     return (Window.partitionBy(*keys).orderBy(*order)
             .rowsBetween(Window.unboundedPreceding, frame_end))
@@ -47,7 +56,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         return df.select("*", *[within(n, k, c, w).alias(n) for n, (k, c) in aggs.items()])
 
     first = order[0]
-    d = df.withColumn(_SEG, segments.of(first))
+    d = _materialise(df.withColumn(_SEG, segments.of(first)))
     summary_aggs = []
     for n, (kind, col) in aggs.items():
         if kind == "count":
@@ -91,7 +100,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
         return df.select("*", F.last(value, ignorenulls=True).over(w).alias(out))
 
     first = order[0]
-    d = df.withColumn(_SEG, segments.of(first)).withColumn("_v", value)
+    d = _materialise(df.withColumn(_SEG, segments.of(first)).withColumn("_v", value))
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     summary = d.groupBy(*keys, _SEG).agg(
         F.max(F.when(F.col("_v").isNotNull(), F.struct(order_struct.alias("o"), F.col("_v").alias("v")))).alias("_last"))

@@ -28,9 +28,14 @@ class Segments:
     count: int
 
     def of(self, col: Column | str) -> Column:
-        """The segment number of an order value; monotone in the value."""
+        """The segment number of an order value; monotone in the value.
+
+        Never null (a null order value falls in segment 0), so joins on it need
+        no inferred null filter.
+        """
         c = F.col(col) if isinstance(col, str) else col
-        return F.floor((c - F.lit(self.low)).cast("double") / F.lit(float(self.width))).cast("long")
+        seg = F.floor((c - F.lit(self.low)).cast("double") / F.lit(float(self.width))).cast("long")
+        return F.coalesce(seg, F.lit(0).cast("long"))
 
 
 def plan_segments(dfs: DataFrame | list[DataFrame], order: str = "seq",
