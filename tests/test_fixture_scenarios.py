@@ -7,6 +7,7 @@ from keyflow.plans import balances, colours, purchases, words
 
 
 def test_word_count_running_counts(spark):
+    # Made-up text lines.
     lines = spark.createDataFrame([(1, None, "Testing kafka streams"), (2, None, "Go go GO"), (3, None, None)],
                                   "seq long, key string, value string")
     counts = {r.word: r["count"] for r in words.count_words(lines).collect()}
@@ -17,6 +18,7 @@ def test_word_count_running_counts(spark):
     assert [r.reason for r in words.line_rejects(lines).collect()] == ["null_value"]
 
 
+# Made-up colour choices covering each parsing case.
 COLOUR_ROWS = [(1, "Ann:Blue"), (2, "ben:green"), (3, "ANN:red"), (4, "cy:red"), (5, "ben:yellow"), (6, "nocolon"),
                (7, "cy:red:extra"), (8, "dee:"), (9, ":green"), (10, "eve::red")]
 
@@ -59,6 +61,7 @@ def test_account_balance_scenario(spark):
         (1, 1, 10, "2020-01-01T00:00:02Z"), (2, 2, 15, "2020-01-01T00:00:02Z"), (4, 3, -5, "2020-01-01T00:00:03.120Z")]
 
 
+# Made-up profile and purchase records: a new, unknown, updated, late and deleted user.
 PROFILES = [(1, "u1", "First=A"), (4, "u1", "First=A2"), (7, "u3", "First=C"), (9, "u3", None), (10, "u4", "First=D"),
             (11, "u4", None)]
 PURCHASES = [(2, "u1", "p1"), (3, "u2", "p2"), (5, "u1", "p3"), (6, "u3", "p4"), (8, "u3", "p5"), (12, "u4", "p6")]
