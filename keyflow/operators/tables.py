@@ -47,17 +47,23 @@ def regroup_count(table: DataFrame, group: str, ever: DataFrame | None = None,
 
 
 def aggregate_by_key(df: DataFrame, key: str, amount: Column | str, time_ms: Column | str,
-                     floor_ms: int | None = 0) -> DataFrame:
+                     floor_ms: int | None = 0, valid: Column | None = None) -> DataFrame:
     """Per key: record count, sum of amounts (64-bit) and greatest time in milliseconds.
 
     Starts from ``(0, 0, floor_ms)`` as the balance fold does, so the time never
-    falls below ``floor_ms``.  Pure built-in aggregates: partial per task, final
-    after one shuffle of the partial rows.
+    falls below ``floor_ms``.  With ``valid``, only rows where it holds are
+    folded and keys without such a row are dropped; the other rows stay in the
+    input, which keeps the optimizer from copying an expensive validity test
+    into a filter below earlier shuffles.  Pure built-in aggregates: partial
+    per task, final after one shuffle of the partial rows.
     """
     a = F.col(amount) if isinstance(amount, str) else amount
     t = F.col(time_ms) if isinstance(time_ms, str) else time_ms
-    mx = F.max(t)
+    ok = F.lit(True) if valid is None else valid
+    mx = F.max(F.when(ok, t))
     if floor_ms is not None:
         mx = F.greatest(mx, F.lit(floor_ms).cast("long"))
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("count"), F.sum(a.cast("long")).alias("balance"),
-                               mx.alias("time_ms"))
+    agg = df.groupBy(key).agg(F.count(F.when(ok, F.lit(1))).alias("count"),
+                              F.sum(F.when(ok, a.cast("long"))).cast("long").alias("balance"),
+                              mx.alias("time_ms"))
+    return agg if valid is None else agg.where(F.col("count") > 0)

@@ -71,13 +71,8 @@ def balances(parsed: DataFrame) -> DataFrame:
     parse into a filter below the deduplication.)  The time is floored at the
     epoch and printed as ISO text.
     """
-    valid = F.col("reason").isNull()
-    agg = (parsed.groupBy("key")
-           .agg(F.count(F.when(valid, F.lit(1))).alias("count"),
-                F.sum(F.when(valid, F.col("amount"))).cast("long").alias("balance"),
-                F.max(F.when(valid, F.col("time_ms"))).alias("time_ms"))
-           .where(F.col("count") > 0))
-    return agg.select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time"))
+    agg = aggregate_by_key(parsed, "key", "amount", "time_ms", floor_ms=0, valid=F.col("reason").isNull())
+    return agg.select("key", "count", "balance", millis_to_iso("time_ms").alias("time"))
 
 
 def _keyed_scan(parsed: DataFrame, aggs: dict, segments: Segments | None) -> DataFrame:

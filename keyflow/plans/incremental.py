@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.records import distinct_records
 from keyflow.operators.segments import Segments, plan_segments
-from keyflow.operators.tables import latest_by_key
+from keyflow.operators.tables import aggregate_by_key, latest_by_key
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
@@ -37,11 +37,7 @@ def merge_word_counts(store: VersionedStore, run_id: str, lines: DataFrame) -> b
 def merge_balances(store: VersionedStore, run_id: str, records: DataFrame) -> bool:
     """Add a slice's transactions to the stored ``balances``; keep the slice's rejects with it."""
     parsed = balances.parse_transactions(records)
-    valid = F.col("reason").isNull()
-    new = (parsed.groupBy("key")
-           .agg(F.count(F.when(valid, F.lit(1))).alias("count"), F.sum(F.when(valid, F.col("amount"))).alias("balance"),
-                F.max(F.when(valid, F.col("time_ms"))).alias("time_ms"))
-           .where(F.col("count") > 0))
+    new = aggregate_by_key(parsed, "key", "amount", "time_ms", floor_ms=None, valid=F.col("reason").isNull())
     old = store.read("balances")
     merged = new if old is None else (old.unionByName(new).groupBy("key")
                                       .agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"),
@@ -84,8 +80,7 @@ def merge_colour_choices(store: VersionedStore, run_id: str, records: DataFrame)
     return store.commit(run_id, {"users": new_users.select("user", "colour", "seq"), "counts": new_counts})
 
 
-def _run_slices(spark: SparkSession, log: DataFrame, merge, store: VersionedStore, slices: int,
-                prefix: str) -> None:
+def _run_slices(log: DataFrame, merge, store: VersionedStore, slices: int, prefix: str) -> None:
     segments = plan_segments(log, "seq", count=slices)
     for i in range(segments.count):
         merge(store, f"{prefix}-slice-{i}", _slice(log, segments, i))
@@ -96,7 +91,7 @@ def word_count_incremental(spark: SparkSession, sf_dir: str, slices: int = 4, ou
     """Word counts of ``text_lines`` maintained slice by slice in a stored table."""
     store = VersionedStore(spark, output_dir(spark, "word_count_store", out))
     log = read_table(spark, sf_dir, "text_lines", ["seq", "value"])
-    _run_slices(spark, log, merge_word_counts, store, slices, "text_lines")
+    _run_slices(log, merge_word_counts, store, slices, "text_lines")
     return store.read("counts")
 
 
@@ -105,7 +100,7 @@ def account_balance_incremental(spark: SparkSession, sf_dir: str, slices: int =
     """Balances of ``bank_txns`` maintained slice by slice; each slice's rejects are kept."""
     store = VersionedStore(spark, output_dir(spark, "balance_store", out))
     log = read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"])
-    _run_slices(spark, log, merge_balances, store, slices, "bank_txns")
+    _run_slices(log, merge_balances, store, slices, "bank_txns")
     return stored_balances(store)
 
 
@@ -114,7 +109,7 @@ def latest_profiles_incremental(spark: SparkSession, sf_dir: str, slices: int =
     """The user table maintained slice by slice from ``user_profiles``."""
     store = VersionedStore(spark, output_dir(spark, "profile_store", out))
     log = read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"])
-    _run_slices(spark, log, merge_profiles, store, slices, "user_profiles")
+    _run_slices(log, merge_profiles, store, slices, "user_profiles")
     return store.read("users")
 
 
@@ -123,5 +118,5 @@ def favourite_colour_counts_incremental(spark: SparkSession, sf_dir: str, slices
     """Per-user choices and per-colour counts maintained slice by slice from ``colour_inputs``."""
     store = VersionedStore(spark, output_dir(spark, "colour_store", out))
     log = read_table(spark, sf_dir, "colour_inputs", ["seq", "value"])
-    _run_slices(spark, log, merge_colour_choices, store, slices, "colour_inputs")
+    _run_slices(log, merge_colour_choices, store, slices, "colour_inputs")
     return store.read("counts")

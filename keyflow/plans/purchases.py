@@ -44,8 +44,9 @@ def profile_history(updates: DataFrame, segments: Segments | None = None) -> Dat
     return log.select("seq", "key", "value", "old_value", F.col("value").isNull().alias("is_delete"))
 
 
-def match_as_of(purchases: DataFrame, updates: DataFrame, how: str, segments: Segments | None) -> DataFrame:
-    return asof_join(purchases, updates, how=how, segments=segments)
+def match_as_of(purchases: DataFrame, updates: DataFrame, how: str, segments: Segments | None,
+                live_order: str | None = None) -> DataFrame:
+    return asof_join(purchases, updates, how=how, segments=segments, live_order=live_order)
 
 
 def latest_profiles(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -98,10 +99,12 @@ def lookup_join_left(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("seq", "key", "purchase", "profile")
 
 
-def _asof(spark: SparkSession, sf_dir: str, how: str, segments: int | None) -> DataFrame:
+def _asof(spark: SparkSession, sf_dir: str, how: str, segments: int | None,
+          live_order: str | None = None) -> DataFrame:
     purchases = usable_purchases(spark, sf_dir)
     updates = profile_updates(spark, sf_dir)
-    return match_as_of(purchases, updates, how, log_segments(spark, sf_dir, ["user_purchases", "user_profiles"], segments))
+    cut = log_segments(spark, sf_dir, ["user_purchases", "user_profiles"], segments)
+    return match_as_of(purchases, updates, how, cut, live_order)
 
 
 def asof_join_inner(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
@@ -136,10 +139,10 @@ def enrich_purchases_left(spark: SparkSession, sf_dir: str, segments: int | None
 
 def purchase_match_report(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Why purchases found no live profile: ``unknown``, ``not_yet`` or ``deleted``."""
-    matched = _asof(spark, sf_dir, "left", segments)
+    matched = _asof(spark, sf_dir, "left", segments, live_order="live_seq")
     misses = matched.where(F.col("profile_seq").isNull())
     known = profile_updates(spark, sf_dir).select("key").distinct().withColumn("_known", F.lit(True))
-    reason = (F.when(F.col("_live_order").isNotNull(), "deleted")
+    reason = (F.when(F.col("live_seq").isNotNull(), "deleted")
               .when(F.col("_known").isNull(), "unknown")
               .otherwise("not_yet"))
     return misses.join(known, "key", "left").select("seq", "key", reason.alias("reason"))
