@@ -173,6 +173,23 @@ def late_transactions_summary(spark: SparkSession, sf_dir: str, segments: int |
             .where(F.col("transactions") > 0))
 
 
+def balance_by_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per account and channel: valid transactions and their balance.
+
+    ``channel`` is the optional JSON string field of the transaction (null when
+    absent or not a string), so accounts can be split by where money moved.
+    """
+    records = bank_records(spark, sf_dir)
+    parsed = parse_transactions(records)
+    channel = string_member(member(json_object(F.col("value")), "channel")).alias("channel")
+    with_channel = parsed.select("key", channel, "amount", "time_ms", "reason")
+    valid = F.col("reason").isNull()
+    return (with_channel.groupBy("key", "channel")
+            .agg(F.count(F.when(valid, F.lit(1))).alias("count"),
+                 F.sum(F.when(valid, F.col("amount"))).cast("long").alias("balance"))
+            .where(F.col("count") > 0))
+
+
 def balance_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Balances over the records up to an arrival point (default: the log's midpoint)."""
     records = bank_records(spark, sf_dir)

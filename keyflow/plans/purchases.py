@@ -148,6 +148,21 @@ def purchase_match_report(spark: SparkSession, sf_dir: str, segments: int | None
     return misses.join(known, "key", "left").select("seq", "key", reason.alias("reason"))
 
 
+# The shape of a purchase text: "order <number>: <quantity> x <item>", the item running to the very end.
+PURCHASE_TEXT = r"(?s)^order \d+: (\d+) x (.+)\z"
+
+
+def purchase_items_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per user key and item: purchase records and total quantity, from texts like ``order 17: 2 x lamp``.
+
+    Texts of another shape are left out; the item is taken as written.
+    """
+    buys = usable_purchases(spark, sf_dir).where(F.col("purchase").rlike(PURCHASE_TEXT))
+    items = buys.select("key", F.regexp_extract("purchase", PURCHASE_TEXT, 2).alias("item"),
+                        F.regexp_extract("purchase", PURCHASE_TEXT, 1).cast("long").alias("quantity"))
+    return items.groupBy("key", "item").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"))
+
+
 def purchase_count_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases per user key over the whole log."""
     return count_by_key(usable_purchases(spark, sf_dir), "key")

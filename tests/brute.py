@@ -366,3 +366,32 @@ def churn(profiles):
             out[day][0] += 1
         prev[k] = r["value"]
     return {d: tuple(v) for d, v in out.items()}
+
+
+def balance_by_channel(recs):
+    out = {}
+    for r in recs:
+        name, amount, ms, reason = parse_txn(r["key"], r["value"])
+        if reason is not None:
+            continue
+        obj = json.loads(r["value"])
+        ch = obj.get("channel") if isinstance(obj.get("channel"), str) else None
+        c, b = out.get((r["key"], ch), (0, 0))
+        out[(r["key"], ch)] = (c + 1, b + amount)
+    return out
+
+
+PURCHASE_RE = re.compile(r"order \d+: (\d+) x (.+)", re.S)
+
+
+def purchase_items(purchases):
+    out = {}
+    for r in purchases:
+        if r["key"] is None or r["value"] is None:
+            continue
+        m = PURCHASE_RE.fullmatch(r["value"])
+        if not m:
+            continue
+        n, q = out.get((r["key"], m.group(2)), (0, 0))
+        out[(r["key"], m.group(2))] = (n + 1, q + int(m.group(1)))
+    return out

@@ -23,3 +23,13 @@ def test_colour_moves(spark, odd_dir, segments):
 def test_profile_churn_by_day(spark, odd_dir, segments):
     got = {r.day: (r.created, r.updated, r.deleted) for r in purchases.profile_churn_by_day(spark, odd_dir, segments).collect()}
     assert got == brute.churn(brute.records(brute.load(odd_dir, "user_profiles")))
+
+
+def test_balance_by_channel(spark, odd_dir):
+    got = {(r.key, r.channel): (r["count"], r.balance) for r in balances.balance_by_channel(spark, odd_dir).collect()}
+    assert got == brute.balance_by_channel(brute.records(brute.load(odd_dir, "bank_txns")))
+
+
+def test_purchase_items_by_user(spark, odd_dir):
+    got = {(r.key, r.item): (r.orders, r.quantity) for r in purchases.purchase_items_by_user(spark, odd_dir).collect()}
+    assert got == brute.purchase_items(brute.records(brute.load(odd_dir, "user_purchases")))
