@@ -36,14 +36,18 @@ def merge_word_counts(store: VersionedStore, run_id: str, lines: DataFrame) -> b
 
 def merge_balances(store: VersionedStore, run_id: str, records: DataFrame) -> bool:
     """Add a slice's transactions to the stored ``balances``; keep the slice's rejects with it."""
-    parsed = balances.parse_transactions(records)
+    # Both stored outputs come from the same parsed slice: parse it once.
+    parsed = balances.parse_transactions(records).persist()
     new = aggregate_by_key(parsed, "key", "amount", "time_ms", floor_ms=None, valid=F.col("reason").isNull())
     old = store.read("balances")
     merged = new if old is None else (old.unionByName(new).groupBy("key")
                                       .agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"),
                                            F.max("time_ms").alias("time_ms")))
     rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
-    return store.commit(run_id, {"balances": merged, "rejects": rejects})
+    try:
+        return store.commit(run_id, {"balances": merged, "rejects": rejects})
+    finally:
+        parsed.unpersist()
 
 
 def stored_balances(store: VersionedStore) -> DataFrame:

@@ -163,6 +163,17 @@ def purchase_items_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     return items.groupBy("key", "item").agg(F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("quantity"))
 
 
+def purchases_by_profile_version(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Per profile version ``(key, profile_seq)``: the purchases made while it was live.
+
+    Built on the as-of match, so each purchase counts for exactly the version
+    it was matched with; versions without purchases are not listed.
+    """
+    matched = _asof(spark, sf_dir, "inner", segments)
+    return (matched.groupBy("key", "profile_seq")
+            .agg(F.count(F.lit(1)).alias("purchases"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")))
+
+
 def purchase_count_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases per user key over the whole log."""
     return count_by_key(usable_purchases(spark, sf_dir), "key")

@@ -33,3 +33,16 @@ def test_balance_by_channel(spark, odd_dir):
 def test_purchase_items_by_user(spark, odd_dir):
     got = {(r.key, r.item): (r.orders, r.quantity) for r in purchases.purchase_items_by_user(spark, odd_dir).collect()}
     assert got == brute.purchase_items(brute.records(brute.load(odd_dir, "user_purchases")))
+
+
+@pytest.mark.parametrize("segments", [None, 3])
+def test_purchases_by_profile_version(spark, odd_dir, segments):
+    exp = {}
+    for seq, v in brute.asof(brute.records(brute.load(odd_dir, "user_profiles")),
+                             brute.records(brute.load(odd_dir, "user_purchases"))).items():
+        if v[3] is not None:
+            n, lo, hi = exp.get((v[0], v[3]), (0, seq, seq))
+            exp[(v[0], v[3])] = (n + 1, min(lo, seq), max(hi, seq))
+    got = {(r.key, r.profile_seq): (r.purchases, r.first_seq, r.last_seq) for r in
+           purchases.purchases_by_profile_version(spark, odd_dir, segments).collect()}
+    assert got == exp
