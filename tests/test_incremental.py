@@ -32,3 +32,12 @@ def test_rerun_of_committed_slice_is_a_no_op(spark, work):
     assert not incremental.merge_word_counts(store, "slice-0", lines)
     assert {r.word: r["count"] for r in store.read("counts").collect()} == {"a": 1, "b": 2}
     assert store.latest()[0] == 1
+
+
+def test_incremental_rejects_cover_each_rejected_record_once(spark, odd_dir, work):
+    incremental.account_balance_incremental(spark, odd_dir, 4, out=work + "/b")
+    rejects = VersionedStore(spark, work + "/b").read_all("rejects")
+    bt = brute.records(brute.load(odd_dir, "bank_txns"))
+    expected = {r["seq"]: brute.parse_txn(r["key"], r["value"])[3] for r in bt}
+    assert {r.seq: r.reason for r in rejects.collect()} == {s: v for s, v in expected.items() if v is not None}
+    assert rejects.count() == rejects.select("seq").distinct().count()
