@@ -309,3 +309,54 @@ SELECT producer_id, count(*) AS sends, CAST(sum(n) AS BIGINT) AS records,
        count(*) FILTER (WHERE n >= 2) AS retried_sends, CAST(sum(n) - count(*) AS BIGINT) AS extra_copies
 FROM s GROUP BY producer_id
 """
+
+_ISO_MS_SQL = ("strftime(make_timestamp(ms * 1000), '%Y-%m-%dT%H:%M:%S') || CASE WHEN ms % 1000 = 0 THEN '' "
+               "ELSE '.' || lpad(CAST(ms % 1000 AS VARCHAR), 3, '0') END || 'Z'")
+
+ACCOUNT_BALANCE_JSON_SQL = ACCOUNT_BALANCE_SQL.replace(
+    "SELECT key, count, balance,\n       strftime(",
+    "SELECT key, '{\"count\":' || count || ',\"balance\":' || balance || ',\"time\":\"' || strftime(").replace(
+    "|| 'Z' AS time\nFROM b", "|| 'Z\"}' AS value\nFROM b")
+
+ACCOUNT_BALANCE_INT32_SQL = ACCOUNT_BALANCE_SQL.replace(
+    "SELECT key, count, balance,",
+    "SELECT key, CAST((count + 2147483648) % 4294967296 - 2147483648 AS INTEGER) AS count,\n"
+    "       CAST(((balance + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648 AS INTEGER) AS balance,")
+
+BALANCE_AS_OF_SQL = ACCOUNT_BALANCE_SQL.replace(
+    "WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns)",
+    "WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns WHERE seq <= "
+    "(SELECT min(seq) + (max(seq) - min(seq)) // 2 FROM bank_txns))")
+
+ACCOUNT_BALANCE_DEDUPLICATED_SQL = ACCOUNT_BALANCE_SQL.replace(
+    "WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns)",
+    "WITH r AS (SELECT seq, key, value FROM (SELECT DISTINCT * FROM bank_txns)\n"
+    "           QUALIFY row_number() OVER (PARTITION BY producer_id, producer_seq ORDER BY seq) = 1)")
+
+ACCOUNT_BALANCE_CHANGELOG_SQL = PARSED_TRANSACTIONS_SQL_BODY + f""",
+v AS (SELECT key, seq, count(*) OVER w AS count, CAST(sum(amt) OVER w AS BIGINT) AS balance,
+             greatest(max(ms) OVER w, 0) AS ms
+      FROM h WHERE reason IS NULL WINDOW w AS (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING))
+SELECT key, seq, count, balance, {_ISO_MS_SQL} AS time FROM v
+"""
+
+LATE_TRANSACTIONS_SQL = PARSED_TRANSACTIONS_SQL_BODY + """,
+v AS (SELECT key, seq, ms, max(ms) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING) AS before FROM h WHERE reason IS NULL)
+SELECT key, seq, ms AS time_ms, before - ms AS behind_ms FROM v WHERE ms < before
+"""
+
+LATE_TRANSACTIONS_SUMMARY_SQL = PARSED_TRANSACTIONS_SQL_BODY + """,
+v AS (SELECT key, seq, ms, max(ms) OVER (PARTITION BY key ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING
+                                          AND 1 PRECEDING) AS before FROM h WHERE reason IS NULL)
+SELECT key, count(*) AS transactions, count(*) FILTER (WHERE ms < before) AS late,
+       max(before - ms) FILTER (WHERE ms < before) AS max_behind_ms
+FROM v GROUP BY key
+"""
+
+BALANCE_BY_CHANNEL_SQL = PARSED_TRANSACTIONS_SQL_BODY + """
+SELECT h.key, CASE WHEN json_type(h.value, '$.channel') = 'VARCHAR' THEN json_extract_string(h.value, '$.channel')
+                   END AS channel,
+       count(*) AS count, CAST(sum(amt) AS BIGINT) AS balance
+FROM h WHERE reason IS NULL GROUP BY 1, 2
+"""

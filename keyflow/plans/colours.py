@@ -182,3 +182,12 @@ SELECT seq, value, CASE WHEN value IS NULL THEN 'null_value' ELSE 'missing_colou
 FROM (SELECT DISTINCT seq, value FROM colour_inputs)
 WHERE value IS NULL OR (value LIKE '%:%' AND NOT regexp_matches(value, ':[^:]'))
 """
+
+COLOUR_CHOICES_THROUGH_LOG_SQL = _VALID_CHOICES + """
+SELECT usr AS "user", colour, seq FROM v QUALIFY row_number() OVER (PARTITION BY usr ORDER BY seq DESC) = 1
+"""
+
+COLOUR_MOVES_SQL = _VALID_CHOICES + """,
+x AS (SELECT colour, lag(colour) OVER (PARTITION BY usr ORDER BY seq) AS old FROM v)
+SELECT old AS from_colour, colour AS to_colour, count(*) AS moves FROM x WHERE old IS NOT NULL GROUP BY 1, 2
+"""

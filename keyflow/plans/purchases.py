@@ -250,3 +250,16 @@ SELECT key, count(*) AS count
 FROM (SELECT DISTINCT seq, key, value FROM user_purchases) WHERE key IS NOT NULL AND value IS NOT NULL
 GROUP BY key
 """
+
+PURCHASES_BY_PROFILE_VERSION_SQL = _PURCHASE_INPUTS + """
+SELECT key, vseq AS profile_seq, count(*) AS purchases, min(seq) AS first_seq, max(seq) AS last_seq
+FROM m WHERE v IS NOT NULL GROUP BY key, vseq
+"""
+
+PURCHASE_ITEMS_BY_USER_SQL = r"""
+WITH u AS (SELECT DISTINCT seq, key, value FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL),
+p AS (SELECT key, regexp_extract(value, '(?s)^order \d+: (\d+) x (.+)$', 2) AS item,
+             CAST(regexp_extract(value, '(?s)^order \d+: (\d+) x (.+)$', 1) AS BIGINT) AS quantity
+      FROM u WHERE regexp_full_match(value, '(?s)order \d+: (\d+) x (.+)'))
+SELECT key, item, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS quantity FROM p GROUP BY key, item
+"""
