@@ -23,6 +23,25 @@ from keyflow.plans.common import log_segments, output_dir
 from keyflow.sources.logs import LOG_COLUMNS, midpoint_cutoff, read_records, read_table, up_to
 from keyflow.sources.sinks import write_table
 
+# The jobs of this module that take (spark, folder).
+JOBS = (
+    "account_balance",
+    "account_balance_json",
+    "account_balance_int32",
+    "account_balance_changelog",
+    "account_balance_deduplicated",
+    "drop_redelivered_transactions",
+    "redelivery_summary_of_transactions",
+    "late_transactions",
+    "late_transactions_summary",
+    "balance_by_channel",
+    "balance_as_of",
+    "transaction_rejects",
+    "parsed_transactions",
+    "transaction_count_by_name",
+)
+
+
 
 def parse_transactions(records: DataFrame) -> DataFrame:
     """``(seq, key, value, name, amount, time_ms, reason)`` for every record.

@@ -25,6 +25,19 @@ from keyflow.sources.sinks import write_keyed_log, write_table
 # The colours a favourite may be.
 ALLOWED_COLOURS = ("green", "blue", "red")
 
+# The jobs of this module that take (spark, folder).
+JOBS = (
+    "favourite_colour_counts",
+    "favourite_colour_changelog",
+    "latest_colour_by_user",
+    "latest_colour_changelog",
+    "colour_input_rejects",
+    "colour_choices_through_log",
+    "colour_counts_as_of",
+    "colour_moves",
+)
+
+
 
 def colour_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(seq, value)``, one row per colour record."""

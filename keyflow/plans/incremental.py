@@ -21,6 +21,15 @@ from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
 from keyflow.sources.store import VersionedStore
 
+# The jobs of this module that take (spark, folder).
+JOBS = (
+    "word_count_incremental",
+    "account_balance_incremental",
+    "latest_profiles_incremental",
+    "favourite_colour_counts_incremental",
+)
+
+
 
 def _slice(log: DataFrame, segments: Segments, i: int) -> DataFrame:
     return distinct_records(log.where(segments.of("seq") == F.lit(i)))

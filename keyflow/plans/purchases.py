@@ -20,6 +20,25 @@ from keyflow.plans.common import log_segments, output_dir
 from keyflow.sources.logs import midpoint_cutoff, read_records, up_to
 from keyflow.sources.sinks import write_table
 
+# The jobs of this module that take (spark, folder).
+JOBS = (
+    "latest_profiles",
+    "profile_changelog",
+    "profiles_as_of",
+    "profile_churn_by_day",
+    "lookup_join_inner",
+    "lookup_join_left",
+    "asof_join_inner",
+    "asof_join_left",
+    "enrich_purchases_inner",
+    "enrich_purchases_left",
+    "purchase_match_report",
+    "purchases_by_profile_version",
+    "purchase_items_by_user",
+    "purchase_count_by_user",
+)
+
+
 
 def profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``(seq, key, value)`` profile records with a key (null keys are skipped)."""

@@ -33,6 +33,21 @@ from keyflow.streaming.sinks import ChangelogSink, FanOutSink, current_rows, rea
 
 DEFAULT_SLICES = 4
 
+# The streaming jobs of this module that take (spark, folder).
+JOBS = (
+    "word_count_stream",
+    "word_count_changelog_stream",
+    "account_balance_stream",
+    "account_balance_changelog_stream",
+    "transaction_count_by_name_stream",
+    "favourite_colour_counts_stream",
+    "favourite_colour_changelog_stream",
+    "latest_colour_by_user_stream",
+    "latest_profiles_stream",
+    "enrich_purchases_stream",
+    "enrich_purchases_refreshing_table",
+)
+
 
 def run_to_end(writer: DataStreamWriter) -> None:
     """Run a query until it has processed everything available, then stop it."""

@@ -118,3 +118,14 @@ def test_stream_recovers_from_a_crash_between_write_and_commit(spark, work):
     batches = read_changelog(spark, work + "/out").groupBy("batch_id").count().collect()
     assert sorted(r.batch_id for r in batches) == [0, 1, 2]
     assert spark.read.parquet(work + "/out/data").select("attempt").distinct().count() == 4
+
+
+@pytest.mark.parametrize("slices", [1, 6])
+def test_per_record_streams_do_not_depend_on_the_batch_cut(spark, odd_dir, logs, work, slices):
+    bt, ci = logs["bank_txns"], logs["colour_inputs"]
+    assert {r["seq"]: (r["key"], r["count"], r["balance"], r["time"]) for r in
+            rows(jobs.account_balance_changelog_stream(spark, odd_dir, slices=slices, out=work + "/a"))} == \
+        brute.balance_changelog(bt)
+    assert {(r["seq"], r["step"]): (r["colour"], r["count"]) for r in
+            rows(jobs.favourite_colour_changelog_stream(spark, odd_dir, slices=slices, out=work + "/b"))} == \
+        brute.colour_changelog(ci)
