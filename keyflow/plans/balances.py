@@ -111,41 +111,56 @@ def balance_changelog(parsed: DataFrame, segments: Segments | None = None) -> Da
 
 
 def bank_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``(seq, key, value)``, one row per transaction record."""
     return read_records(spark, sf_dir, "bank_txns", ("seq", "key", "value"))
 
 
+def compact_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed rows with copies dropped, keeping the raw value only for rejects.
+
+    Copies of a record parse to equal rows, so deduplicating after the parse
+    gives the same records while the shuffle carries a few fixed-width fields
+    instead of the raw JSON.
+    """
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return parsed.select("seq", "key", "name", "amount", "time_ms", "reason", value, *extra).distinct()
+
+
+def parsed_log(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
+    """Every transaction record parsed (map-side, before any shuffle), one row per record."""
+    raw = up_to(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"]), cutoff)
+    return compact_parsed(parse_transactions(raw))
+
+
 def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Balances of ``bank_txns``; writes the rejects and the balance table keyed by account.
 
     The records are parsed once into a staged table (the raw value kept only
     for rejects); the rejects and the balances are both read from it.
     """
-    parsed = parse_transactions(bank_records(spark, sf_dir))
     folder = output_dir(spark, "account_balance", out)
-    rejected = F.col("reason").isNotNull()
-    staged = write_table(parsed.select("seq", "key", F.when(rejected, F.col("value")).alias("value"),
-                                       "amount", "time_ms", "reason"), f"{folder}/parsed")
-    write_table(staged.where(rejected).select("seq", "key", "value", "reason"), f"{folder}/rejects")
+    staged = write_table(parsed_log(spark, sf_dir), f"{folder}/parsed")
+    write_table(staged.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"),
+                f"{folder}/rejects")
     return write_table(balances(staged), f"{folder}/balances")
 
 
 def account_balance_json(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Balances published as keyed JSON records ``{"count":..,"balance":..,"time":..}``."""
-    table = balances(parse_transactions(bank_records(spark, sf_dir)))
+    table = balances(parsed_log(spark, sf_dir))
     records = table.select("key", F.to_json(F.struct("count", "balance", "time")).alias("value"))
     return write_table(records, f"{output_dir(spark, 'account_balance_json', out)}/records")
 
 
 def account_balance_int32(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Balances with 32-bit count and balance that wrap on overflow."""
-    table = balances(parse_transactions(bank_records(spark, sf_dir)))
+    table = balances(parsed_log(spark, sf_dir))
     return table.select("key", wrap_int32("count").alias("count"), wrap_int32("balance").alias("balance"), "time")
 
 
 def account_balance_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """The balance row after every valid transaction."""
-    records = bank_records(spark, sf_dir)
-    return balance_changelog(parse_transactions(records), log_segments(spark, sf_dir, ["bank_txns"], segments))
+    return balance_changelog(parsed_log(spark, sf_dir), log_segments(spark, sf_dir, ["bank_txns"], segments))
 
 
 def account_balance_deduplicated(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -167,9 +182,8 @@ def redelivery_summary_of_transactions(spark: SparkSession, sf_dir: str) -> Data
 
 def late_transactions(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Valid transactions older than their account's latest earlier time, and by how much."""
-    records = bank_records(spark, sf_dir)
     valid = F.col("reason").isNull()
-    run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
+    run = _keyed_scan(parsed_log(spark, sf_dir), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
                       log_segments(spark, sf_dir, ["bank_txns"], segments))
     late = run.where(valid & (F.col("time_ms") < F.col("max_ms")))
     return late.select("key", "seq", "time_ms", (F.col("max_ms") - F.col("time_ms")).alias("behind_ms"))
@@ -181,9 +195,8 @@ def late_transactions_summary(spark: SparkSession, sf_dir: str, segments: int |
     A late transaction has a time older than the account's latest earlier
     time (as in ``late_transactions``); ``max_behind_ms`` is null when none was.
     """
-    records = bank_records(spark, sf_dir)
     valid = F.col("reason").isNull()
-    run = _keyed_scan(parse_transactions(records), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
+    run = _keyed_scan(parsed_log(spark, sf_dir), {"max_ms": ("max", F.when(valid, F.col("time_ms")))},
                       log_segments(spark, sf_dir, ["bank_txns"], segments))
     late = valid & (F.col("time_ms") < F.col("max_ms"))
     return (run.groupBy("key")
@@ -198,10 +211,9 @@ def balance_by_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``channel`` is the optional JSON string field of the transaction (null when
     absent or not a string), so accounts can be split by where money moved.
     """
-    records = bank_records(spark, sf_dir)
-    parsed = parse_transactions(records)
+    raw = read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"])
     channel = string_member(member(json_object(F.col("value")), "channel")).alias("channel")
-    with_channel = parsed.select("key", channel, "amount", "time_ms", "reason")
+    with_channel = compact_parsed(parse_transactions(raw).select("*", channel), extra=("channel",))
     valid = F.col("reason").isNull()
     return (with_channel.groupBy("key", "channel")
             .agg(F.count(F.when(valid, F.lit(1))).alias("count"),
@@ -211,21 +223,19 @@ def balance_by_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balance_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Balances over the records up to an arrival point (default: the log's midpoint)."""
-    records = bank_records(spark, sf_dir)
     if cutoff is None:
-        cutoff = midpoint_cutoff(records)
-    return balances(parse_transactions(up_to(records, cutoff)))
+        cutoff = midpoint_cutoff(read_table(spark, sf_dir, "bank_txns", ["seq"]))
+    return balances(parsed_log(spark, sf_dir, cutoff))
 
 
 def transaction_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Transaction records the balance job cannot use, with one reason each."""
-    parsed = parse_transactions(bank_records(spark, sf_dir))
-    return parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return parsed_log(spark, sf_dir).where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
 
 
 def parsed_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed transaction rows with a reject reason where parsing fails."""
-    return parse_transactions(bank_records(spark, sf_dir)).select("seq", "key", "name", "amount", "time_ms",
+    return parsed_log(spark, sf_dir).select("seq", "key", "name", "amount", "time_ms",
                                                                   "reason")
 
 

@@ -19,7 +19,7 @@ from keyflow.operators.scans import carry_last
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import latest_by_key, regroup_count
 from keyflow.plans.common import log_segments, output_dir
-from keyflow.sources.logs import midpoint_cutoff, read_records, up_to
+from keyflow.sources.logs import midpoint_cutoff, read_records, read_table, up_to
 from keyflow.sources.sinks import write_keyed_log, write_table
 
 # The colours a favourite may be.
@@ -39,8 +39,15 @@ JOBS = (
 
 
 
-def colour_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``(seq, value)``, one row per colour record."""
+def colour_records(spark: SparkSession, sf_dir: str, copies: bool = False) -> DataFrame:
+    """``(seq, value)``, one row per colour record.
+
+    ``copies=True`` keeps copies of a record (rows sharing ``seq``) and skips
+    the shuffle that removes them, for results a copy cannot change: the
+    latest choice per user and the set of colours ever chosen.
+    """
+    if copies:
+        return read_table(spark, sf_dir, "colour_inputs", ["seq", "value"])
     return read_records(spark, sf_dir, "colour_inputs", ("seq", "value"))
 
 
@@ -87,10 +94,10 @@ def colour_changelog(choices: DataFrame, segments: Segments | None = None) -> Da
 
 def favourite_colour_counts(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Per-colour user counts of ``colour_inputs``; writes the count table and the rejects."""
-    records = colour_records(spark, sf_dir)
     folder = output_dir(spark, "favourite_colour_counts", out)
-    write_table(input_rejects(records), f"{folder}/rejects")
-    return write_table(counts_from_choices(valid_choices(records)), f"{folder}/counts")
+    write_table(input_rejects(colour_records(spark, sf_dir)), f"{folder}/rejects")
+    counts = counts_from_choices(valid_choices(colour_records(spark, sf_dir, copies=True)))
+    return write_table(counts, f"{folder}/counts")
 
 
 def favourite_colour_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
@@ -101,7 +108,8 @@ def favourite_colour_changelog(spark: SparkSession, sf_dir: str, segments: int |
 
 def latest_colour_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each user's latest upper-cased colour (no allow-list)."""
-    return latest_by_key(upper_choices(colour_records(spark, sf_dir)), "user", ["colour"]).select("user", "colour")
+    choices = upper_choices(colour_records(spark, sf_dir, copies=True))
+    return latest_by_key(choices, "user", ["colour"]).select("user", "colour")
 
 
 def latest_colour_changelog(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
@@ -141,7 +149,7 @@ def colour_moves(spark: SparkSession, sf_dir: str, segments: int | None = None)
 
 def colour_counts_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Users per colour as the counts stood at an arrival point (default: the log's midpoint)."""
-    records = colour_records(spark, sf_dir)
+    records = colour_records(spark, sf_dir, copies=True)
     if cutoff is None:
         cutoff = midpoint_cutoff(records)
     return counts_from_choices(valid_choices(up_to(records, cutoff)))

@@ -17,7 +17,7 @@ from keyflow.operators.joins import asof_join, final_table, lookup_join
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import count_by_key
 from keyflow.plans.common import log_segments, output_dir
-from keyflow.sources.logs import midpoint_cutoff, read_records, up_to
+from keyflow.sources.logs import midpoint_cutoff, read_records, read_table, up_to
 from keyflow.sources.sinks import write_table
 
 # The jobs of this module that take (spark, folder).
@@ -40,8 +40,15 @@ JOBS = (
 
 
 
-def profile_updates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``(seq, key, value)`` profile records with a key (null keys are skipped)."""
+def profile_updates(spark: SparkSession, sf_dir: str, copies: bool = False) -> DataFrame:
+    """``(seq, key, value)`` profile records with a key (null keys are skipped).
+
+    ``copies=True`` keeps copies of a record and skips the shuffle that
+    removes them, for results a copy cannot change: the latest record per key
+    and the profile version live at a purchase.
+    """
+    if copies:
+        return read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"]).where(F.col("key").isNotNull())
     return read_records(spark, sf_dir, "user_profiles").where(F.col("key").isNotNull())
 
 
@@ -70,7 +77,7 @@ def match_as_of(purchases: DataFrame, updates: DataFrame, how: str, segments: Se
 
 def latest_profiles(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """The current user table from the profile changelog; writes it."""
-    table = current_profiles(profile_updates(spark, sf_dir))
+    table = current_profiles(profile_updates(spark, sf_dir, copies=True))
     return write_table(table, f"{output_dir(spark, 'latest_profiles', out)}/users")
 
 
@@ -100,28 +107,28 @@ def profile_churn_by_day(spark: SparkSession, sf_dir: str, segments: int | None
 
 def profiles_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """The user table at an arrival point (default: the log's midpoint)."""
-    updates = profile_updates(spark, sf_dir)
+    updates = profile_updates(spark, sf_dir, copies=True)
     if cutoff is None:
-        cutoff = midpoint_cutoff(read_records(spark, sf_dir, "user_profiles", ("seq",)))
+        cutoff = midpoint_cutoff(read_table(spark, sf_dir, "user_profiles", ["seq"]))
     return current_profiles(up_to(updates, cutoff))
 
 
 def lookup_join_inner(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases with their user's final profile; users without one are dropped."""
-    return lookup_join(usable_purchases(spark, sf_dir), profile_updates(spark, sf_dir), "inner") \
+    return lookup_join(usable_purchases(spark, sf_dir), profile_updates(spark, sf_dir, copies=True), "inner") \
         .select("seq", "key", "purchase", "profile")
 
 
 def lookup_join_left(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Purchases with their user's final profile, null when the user has none."""
-    return lookup_join(usable_purchases(spark, sf_dir), profile_updates(spark, sf_dir), "left") \
+    return lookup_join(usable_purchases(spark, sf_dir), profile_updates(spark, sf_dir, copies=True), "left") \
         .select("seq", "key", "purchase", "profile")
 
 
 def _asof(spark: SparkSession, sf_dir: str, how: str, segments: int | None,
           live_order: str | None = None) -> DataFrame:
     purchases = usable_purchases(spark, sf_dir)
-    updates = profile_updates(spark, sf_dir)
+    updates = profile_updates(spark, sf_dir, copies=True)
     cut = log_segments(spark, sf_dir, ["user_purchases", "user_profiles"], segments)
     return match_as_of(purchases, updates, how, cut, live_order)
 
@@ -160,7 +167,7 @@ def purchase_match_report(spark: SparkSession, sf_dir: str, segments: int | None
     """Why purchases found no live profile: ``unknown``, ``not_yet`` or ``deleted``."""
     matched = _asof(spark, sf_dir, "left", segments, live_order="live_seq")
     misses = matched.where(F.col("profile_seq").isNull())
-    known = profile_updates(spark, sf_dir).select("key").distinct().withColumn("_known", F.lit(True))
+    known = profile_updates(spark, sf_dir, copies=True).select("key").distinct().withColumn("_known", F.lit(True))
     reason = (F.when(F.col("live_seq").isNotNull(), "deleted")
               .when(F.col("_known").isNull(), "unknown")
               .otherwise("not_yet"))
