@@ -20,7 +20,7 @@ from keyflow.operators.scans import running_aggregates
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import aggregate_by_key
 from keyflow.plans.common import log_segments, output_dir
-from keyflow.sources.logs import LOG_COLUMNS, midpoint_cutoff, read_records, read_table, up_to
+from keyflow.sources.logs import LOG_COLUMNS, midpoint_cutoff, read_records, read_table, spread_small_input, up_to
 from keyflow.sources.sinks import write_table
 
 # The jobs of this module that take (spark, folder).
@@ -129,7 +129,7 @@ def compact_parsed(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 def parsed_log(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """Every transaction record parsed (map-side, before any shuffle), one row per record."""
     raw = up_to(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"]), cutoff)
-    return compact_parsed(parse_transactions(raw))
+    return compact_parsed(parse_transactions(spread_small_input(raw)))
 
 
 def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
@@ -211,7 +211,7 @@ def balance_by_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``channel`` is the optional JSON string field of the transaction (null when
     absent or not a string), so accounts can be split by where money moved.
     """
-    raw = read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"])
+    raw = spread_small_input(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"]))
     channel = string_member(member(json_object(F.col("value")), "channel")).alias("channel")
     with_channel = compact_parsed(parse_transactions(raw).select("*", channel), extra=("channel",))
     valid = F.col("reason").isNull()

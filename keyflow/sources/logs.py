@@ -34,6 +34,17 @@ def read_records(spark: SparkSession, folder: str, name: str,
     return distinct_records(read_table(spark, folder, name, columns))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster's parallelism.
+
+    A small log file may be a single scan split; CPU-heavy work on it (JSON
+    parsing) would then run in one task.  Large inputs already have many
+    splits and are returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def up_to(df: DataFrame, cutoff: int | None, order: str = "seq") -> DataFrame:
     """Records at or before an arrival point (all records when ``cutoff`` is None)."""
     return df if cutoff is None else df.where(F.col(order) <= F.lit(cutoff))
