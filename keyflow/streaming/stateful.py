@@ -84,19 +84,17 @@ def choice_changes(user: str = "user", group: str = "colour"):
     def fn(key, chunks, state):
         df = _gather(chunks, ["seq"])
         last_seq, current = (int(state.get[0]), state.get[1]) if state.exists else (None, None)
-        rows = []
-        for seq, g in zip(df["seq"].tolist(), df[group].tolist()):
-            if last_seq is not None and seq <= last_seq:
-                continue
-            if current is not None:
-                rows.append((seq, 0, current, -1))
-            rows.append((seq, 1, g, 1))
-            last_seq, current = seq, g
         if last_seq is not None:
-            state.update((last_seq, current))
-        if not rows:
+            df = df[df["seq"] > last_seq].reset_index(drop=True)
+        if df.empty:
             return
-        yield pd.DataFrame(rows, columns=["seq", "step", group, "delta"]).astype(
+        previous = df[group].shift(1).astype(object)
+        previous.iloc[0] = current
+        had = previous.notna()
+        lowered = pd.DataFrame({"seq": df["seq"][had], "step": 0, group: previous[had], "delta": -1})
+        raised = pd.DataFrame({"seq": df["seq"], "step": 1, group: df[group], "delta": 1})
+        state.update((int(df["seq"].iloc[-1]), df[group].iloc[-1]))
+        yield pd.concat([lowered, raised], ignore_index=True).astype(
             {"seq": "int64", "step": "int32", "delta": "int64"})
 
     return fn
@@ -115,23 +113,34 @@ def live_version(profile_kind: int = 0):
     def fn(key, chunks, state):
         df = _gather(chunks, ["seq", "kind"])
         if state.exists:
-            v_seq, v_val, v_del = int(state.get[0]), state.get[1], bool(state.get[2])
-        else:
-            v_seq, v_val, v_del = None, None, True
-        out = []
-        for seq, kind, value in zip(df["seq"].tolist(), df["kind"].tolist(), df["value"].tolist()):
-            if kind == profile_kind:
-                if v_seq is None or seq >= v_seq:
-                    v_seq, v_val, v_del = seq, value, value is None
-            else:
-                hit = v_seq is not None and not v_del
-                out.append((seq, value, v_val if hit else None, v_seq if hit else None))
-        if v_seq is not None:
-            state.update((v_seq, v_val, v_del))
-        if not out:
+            df = df[(df["kind"] != profile_kind) | (df["seq"] >= int(state.get[0]))].reset_index(drop=True)
+        is_update = (df["kind"] == profile_kind).to_numpy()
+        # Position of the latest update at or before each row (-1: none in this batch).
+        last = np.maximum.accumulate(np.where(is_update, np.arange(len(df)), -1))
+        seqs = df["seq"].to_numpy()
+        values = df["value"].to_numpy(dtype=object)
+        v_seq = np.where(last >= 0, seqs[np.maximum(last, 0)], -1)
+        v_val = np.where(last >= 0, values[np.maximum(last, 0)], None)
+        v_has = last >= 0
+        if state.exists:
+            v_seq = np.where(v_has, v_seq, int(state.get[0]))
+            v_val = np.where(v_has, v_val, state.get[1])
+            v_has = np.ones(len(df), dtype=bool)
+        if is_update.any():
+            i = int(np.flatnonzero(is_update)[-1])
+            state.update((int(seqs[i]), values[i], values[i] is None))
+        lookups = ~is_update
+        if not lookups.any():
             return
-        res = pd.DataFrame(out, columns=["seq", "purchase", "profile", "profile_seq"])
-        res.insert(1, "key", key[0])
-        yield res.astype({"seq": "int64", "profile_seq": "Int64"})
+        hit = v_has & np.array([v is not None for v in v_val], dtype=bool)
+        out = pd.DataFrame({
+            "seq": seqs[lookups],
+            "key": key[0],
+            "purchase": values[lookups],
+            "profile": np.where(hit, v_val, None)[lookups],
+            "profile_seq": pd.array(np.where(hit, v_seq, 0)[lookups], dtype="Int64"),
+        })
+        out.loc[~hit[lookups], "profile_seq"] = pd.NA
+        yield out
 
     return fn
