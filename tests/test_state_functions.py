@@ -1,0 +1,74 @@
+"""The per-key streaming state functions, driven directly with a stand-in for Spark's group state."""
+
+import pandas as pd
+
+from keyflow.streaming import stateful
+
+
+class FakeState:
+    """Holds one tuple like Spark's GroupState does between micro-batches."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def run(fn, key, frames, state):
+    out = list(fn((key,), iter(frames), state))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
+
+
+def test_running_count_across_batches_and_chunks():
+    fn = stateful.running_count(["seq", "pos"], "word")
+    st = FakeState()
+    a = run(fn, "go", [pd.DataFrame({"seq": [2, 1], "pos": [0, 1], "word": ["go", "go"]}),
+                       pd.DataFrame({"seq": [1], "pos": [0], "word": ["go"]})], st)
+    assert list(zip(a.seq, a.pos, a["count"])) == [(1, 0, 1), (1, 1, 2), (2, 0, 3)]
+    b = run(fn, "go", [pd.DataFrame({"seq": [5], "pos": [0], "word": ["go"]})], st)
+    assert list(b["count"]) == [4] and st.value == (4,)
+
+
+def test_running_balance_keeps_the_greatest_time():
+    fn = stateful.running_balance()
+    st = FakeState()
+    out = run(fn, "a", [pd.DataFrame({"seq": [1, 2, 3], "key": ["a"] * 3, "amount": [10, 5, -20],
+                                      "time_ms": [2000, 1500, 3120]})], st)
+    assert list(zip(out["count"], out["balance"], out["max_ms"])) == [(1, 10, 2000), (2, 15, 2000), (3, -5, 3120)]
+    assert st.value == (3, -5, 3120)
+
+
+def test_choice_changes_lower_then_raise_and_ignore_stale_rows():
+    fn = stateful.choice_changes()
+    st = FakeState()
+    out = run(fn, "ann", [pd.DataFrame({"seq": [3, 1], "user": ["ann", "ann"], "colour": ["red", "blue"]})], st)
+    assert list(zip(out.seq, out.step, out.colour, out.delta)) == [(3, 0, "blue", -1), (1, 1, "blue", 1),
+                                                                    (3, 1, "red", 1)]
+    again = run(fn, "ann", [pd.DataFrame({"seq": [2, 7], "user": ["ann", "ann"], "colour": ["green", "red"]})], st)
+    assert list(zip(again.seq, again.step, again.colour, again.delta)) == [(7, 0, "red", -1), (7, 1, "red", 1)]
+    assert st.value == (7, "red")
+
+
+def test_live_version_follows_updates_and_deletes():
+    fn = stateful.live_version()
+    st = FakeState()
+    # Made-up profile updates (kind 0) and purchases (kind 1) of one user.
+    first = pd.DataFrame({"seq": [1, 2, 4, 5], "kind": [0, 1, 0, 1], "value": ["v1", "p1", None, "p2"]})
+    out = run(fn, "u", [first], st)
+    assert list(zip(out.seq, out.profile, out.profile_seq.astype(object))) == [(2, "v1", 1), (5, None, pd.NA)]
+    assert st.value == (4, None, True)
+    later = pd.DataFrame({"seq": [3, 6, 7], "kind": [0, 1, 0], "value": ["stale", "p3", "v2"]})
+    out = run(fn, "u", [later], st)
+    assert list(out.seq) == [6] and out.profile.iloc[0] is None
+    assert st.value == (7, "v2", False)
+    out = run(fn, "u", [pd.DataFrame({"seq": [8], "kind": [1], "value": ["p4"]})], st)
+    assert (out.profile.iloc[0], int(out.profile_seq.iloc[0])) == ("v2", 7)
