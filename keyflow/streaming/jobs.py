@@ -1,11 +1,12 @@
 """Streaming forms of the jobs, with durable state and exactly-once outputs.
 
-Every job follows a log from its start (here a replayed dump, see
-``LogReplay``; a Kafka topic read with ``startingOffsets=earliest`` plugs in
-the same way), keeps its state under a checkpoint, and publishes through an
-exactly-once sink.  The ``(spark, folder)`` jobs replay the first half of the
-log, stop, replay the rest and restart from the checkpoint, then return the
-published result read back as a table.
+The ``*_query`` builders take a streaming DataFrame of log records (a
+replayed dump, see ``LogReplay``, or a Kafka topic read with
+``startingOffsets=earliest``), a checkpoint folder and an output folder, and
+return the ``DataStreamWriter`` to start with any trigger.  State lives under
+the checkpoint and every output is exactly-once.  The ``(spark, folder)`` jobs
+replay the first half of a stored log, stop, replay the rest and restart from
+the checkpoint, then return the published result read back as a table.
 
 Copies of a record (rows sharing ``seq``) are dropped with a streaming
 deduplication keyed on ``seq``.  No watermark is set: late records must still
@@ -49,10 +50,12 @@ JOBS = (
 )
 
 
-def run_to_end(writer: DataStreamWriter) -> None:
+def run_to_end(writer: DataStreamWriter, timeout_s: float = 3600.0) -> None:
     """Run a query until it has processed everything available, then stop it."""
     q = writer.trigger(availableNow=True).start()
-    q.awaitTermination()
+    if not q.awaitTermination(timeout_s):
+        q.stop()
+        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
     if q.exception() is not None:
         raise q.exception()
 
@@ -84,19 +87,146 @@ def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
 
-# ---- word counts ------------------------------------------------------------------------------
+# ---- query builders: streaming records in, a writer to start out ----------------------------
+
+def word_count_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Word counts of a stream of ``(seq, value)`` lines, published as a changelog under ``out``."""
+    return _update_sink(words.count_words(distinct_records(lines)), checkpoint, out)
+
+
+def word_count_changelog_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """One ``(seq, pos, word, count)`` row per token, appended as Parquet files under ``out``."""
+    toks = words.tokens(distinct_records(lines))
+    counted = toks.groupBy("word").applyInPandasWithState(
+        stateful.running_count(["seq", "pos"], "word"), "seq long, pos int, word string, count long",
+        "count long", "append", "NoTimeout")
+    return _append_files(counted, checkpoint, out)
+
+
+def balance_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Account balances of a stream of ``(seq, key, value)`` transactions, as a changelog."""
+    valid = balances.parse_transactions(distinct_records(txns)).where(F.col("reason").isNull())
+    agg = (valid.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+                                    F.max("time_ms").alias("time_ms"))
+           .select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time")))
+    return _update_sink(agg, checkpoint, out)
+
+
+def transaction_rejects_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Rejected transactions with their reason, appended as Parquet files under ``out``."""
+    parsed = balances.parse_transactions(distinct_records(txns))
+    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
+    return _append_files(bad, checkpoint, out)
+
+
+def balance_changelog_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """One balance row per valid transaction, appended as Parquet files under ``out``."""
+    valid = (balances.parse_transactions(distinct_records(txns))
+             .where(F.col("reason").isNull()).select("seq", "key", "amount", "time_ms"))
+    run = valid.groupBy("key").applyInPandasWithState(
+        stateful.running_balance(), "key string, seq long, count long, balance long, max_ms long",
+        "count long, balance long, max_ms long", "append", "NoTimeout")
+    shaped = run.select("key", "seq", "count", "balance", millis_to_iso(epoch_floor("max_ms")).alias("time"))
+    return _append_files(shaped, checkpoint, out)
+
+
+def name_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Per-name counts of a stream of unkeyed ``(seq, value)`` transactions, as a changelog."""
+    named = balances.names_of(distinct_records(records))
+    return _update_sink(named.groupBy("name").agg(F.count(F.lit(1)).alias("count")), checkpoint, out)
+
+
+_CHOICE = "seq long, user string, colour string"
+_CHANGE = "seq long, step int, colour string, delta long"
+
+
+def colour_choice_log_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Valid ``(seq, user, colour)`` choices appended to an intermediate log keyed by user."""
+    valid = colours.valid_choices(distinct_records(records))
+    return _append_files(valid.repartition(F.col("user")), checkpoint, out)
+
+
+def colour_changes(choices: DataFrame) -> DataFrame:
+    """Per-user count changes (old colour -1, new colour +1) from a stream of the choice log."""
+    return choices.groupBy("user").applyInPandasWithState(
+        stateful.choice_changes(), _CHANGE, "seq long, colour string", "append", "NoTimeout")
+
+
+def colour_count_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Users per colour from a stream of the choice log; counts may fall to 0."""
+    totals = colour_changes(choices).groupBy("colour").agg(F.sum("delta").alias("count"))
+    return _update_sink(totals, checkpoint, out)
+
+
+def colour_change_log_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Per-user change records appended to an intermediate log."""
+    return _append_files(colour_changes(choices), checkpoint, out)
+
+
+def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """``(seq, step, colour, count)`` per change, from a stream of the change log."""
+    run = changes.groupBy("colour").applyInPandasWithState(
+        stateful.running_sum(["seq", "step"], "delta"), "seq long, step int, colour string, count long",
+        "count long", "append", "NoTimeout")
+    return _append_files(run, checkpoint, out)
+
+
+def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Each user's latest upper-cased colour, as a changelog."""
+    choices = colours.upper_choices(distinct_records(records))
+    table = (choices.groupBy("user").agg(F.max(F.struct("seq", "colour")).alias("l"))
+             .select("user", F.col("l.colour").alias("colour"), F.col("l.seq").alias("seq")))
+    return _update_sink(table, checkpoint, out)
+
+
+def latest_profiles_table(updates: DataFrame) -> DataFrame:
+    """The latest record per key of a profile stream (a null value is a delete)."""
+    live = distinct_records(updates).where(F.col("key").isNotNull())
+    return (live.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("l"))
+            .select("key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq")))
+
+
+def latest_profiles_query(updates: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """The current user table as a changelog; deletes are published as null values."""
+    return _update_sink(latest_profiles_table(updates), checkpoint, out)
+
+
+def _enriched(batch: DataFrame, left_style: bool) -> DataFrame:
+    rows = batch if left_style else batch.where(F.col("profile_seq").isNotNull())
+    text = enriched_text(F.col("purchase"), F.col("profile"), F.col("profile_seq").isNotNull(), left_style)
+    return rows.select("seq", "key", text.alias("value"))
+
+
+def enrichment_query(updates: DataFrame, purchases: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Purchases matched with the profile version applied before them; ``inner`` and ``left`` outputs.
+
+    Both streams hold ``(seq, key, value)`` records; both outputs are written
+    from the same micro-batch, each exactly once, under ``out/inner`` and
+    ``out/left``.
+    """
+    p = (distinct_records(updates).where(F.col("key").isNotNull())
+         .select("key", "seq", F.lit(0).alias("kind"), "value"))
+    u = (distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+         .select("key", "seq", F.lit(1).alias("kind"), "value"))
+    matched = p.unionByName(u).groupBy("key").applyInPandasWithState(
+        stateful.live_version(), "seq long, key string, purchase string, profile string, profile_seq long",
+        "seq long, value string, deleted boolean", "append", "NoTimeout")
+    sink = FanOutSink(out, {"inner": lambda b: _enriched(b, False), "left": lambda b: _enriched(b, True)})
+    return matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+
+
+# ---- jobs over stored logs: replay, stop, restart, read back ---------------------------------
+
+def _replay(spark: SparkSession, sf_dir: str, name: str, work: str, slices: int) -> LogReplay:
+    return LogReplay(read_table(spark, sf_dir, name, ["seq", "key", "value"]), f"{work}/source", slices)
+
 
 def word_count_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                       out: str | None = None) -> DataFrame:
     """Word counts of ``text_lines`` kept current as a stream; published as a changelog."""
     work = output_dir(spark, "word_count_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "text_lines", ["seq", "key", "value"]), f"{work}/source", slices)
-
-    def counts():
-        src = distinct_records(replay.stream(spark))
-        return _update_sink(words.count_words(src), f"{work}/checkpoint", f"{work}/changelog")
-
-    _two_legs([replay], [counts])
+    replay = _replay(spark, sf_dir, "text_lines", work, slices)
+    _two_legs([replay], [lambda: word_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "word", ["count"])
 
 
@@ -104,40 +234,21 @@ def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int =
                                 out: str | None = None) -> DataFrame:
     """One running count per token of ``text_lines``, emitted as a stream."""
     work = output_dir(spark, "word_count_changelog_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "text_lines", ["seq", "key", "value"]), f"{work}/source", slices)
-
-    def per_token():
-        toks = words.tokens(distinct_records(replay.stream(spark)))
-        counted = toks.groupBy("word").applyInPandasWithState(
-            stateful.running_count(["seq", "pos"], "word"), "seq long, pos int, word string, count long",
-            "count long", "append", "NoTimeout")
-        return _append_files(counted, f"{work}/checkpoint", f"{work}/output")
-
-    _two_legs([replay], [per_token])
+    replay = _replay(spark, sf_dir, "text_lines", work, slices)
+    _two_legs([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint",
+                                                            f"{work}/output")])
     return spark.read.parquet(f"{work}/output").select("seq", "pos", "word", "count")
 
 
-# ---- balances ---------------------------------------------------------------------------------
-
 def account_balance_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                            out: str | None = None) -> DataFrame:
     """Balances of ``bank_txns`` kept current as a stream; rejects go to a separate output."""
     work = output_dir(spark, "account_balance_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"]), f"{work}/source", slices)
-
-    def table():
-        valid = balances.parse_transactions(distinct_records(replay.stream(spark))).where(F.col("reason").isNull())
-        agg = (valid.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
-                                        F.max("time_ms").alias("time_ms"))
-               .select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time")))
-        return _update_sink(agg, f"{work}/checkpoint", f"{work}/changelog")
-
-    def rejects():
-        parsed = balances.parse_transactions(distinct_records(replay.stream(spark)))
-        bad = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
-        return _append_files(bad, f"{work}/checkpoint-rejects", f"{work}/rejects")
-
-    _two_legs([replay], [table, rejects])
+    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
+    _two_legs([replay], [
+        lambda: balance_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog"),
+        lambda: transaction_rejects_query(replay.stream(spark), f"{work}/checkpoint-rejects", f"{work}/rejects"),
+    ])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["count", "balance", "time"])
 
 
@@ -145,18 +256,9 @@ def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: i
                                      out: str | None = None) -> DataFrame:
     """One balance row per valid transaction of ``bank_txns``, emitted as a stream."""
     work = output_dir(spark, "account_balance_changelog_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"]), f"{work}/source", slices)
-
-    def per_record():
-        valid = (balances.parse_transactions(distinct_records(replay.stream(spark)))
-                 .where(F.col("reason").isNull()).select("seq", "key", "amount", "time_ms"))
-        run = valid.groupBy("key").applyInPandasWithState(
-            stateful.running_balance(), "key string, seq long, count long, balance long, max_ms long",
-            "count long, balance long, max_ms long", "append", "NoTimeout")
-        shaped = run.select("key", "seq", "count", "balance", millis_to_iso(epoch_floor("max_ms")).alias("time"))
-        return _append_files(shaped, f"{work}/checkpoint", f"{work}/output")
-
-    _two_legs([replay], [per_record])
+    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
+    _two_legs([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint",
+                                                         f"{work}/output")])
     return spark.read.parquet(f"{work}/output")
 
 
@@ -164,49 +266,21 @@ def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, slices: i
                                      out: str | None = None) -> DataFrame:
     """Per-name counts of ``unkeyed_txns`` kept current as a stream."""
     work = output_dir(spark, "transaction_count_by_name_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "unkeyed_txns", ["seq", "key", "value"]), f"{work}/source",
-                       slices)
-
-    def counts():
-        named = balances.names_of(distinct_records(replay.stream(spark)))
-        return _update_sink(named.groupBy("name").agg(F.count(F.lit(1)).alias("count")),
-                            f"{work}/checkpoint", f"{work}/changelog")
-
-    _two_legs([replay], [counts])
+    replay = _replay(spark, sf_dir, "unkeyed_txns", work, slices)
+    _two_legs([replay], [lambda: name_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "name", ["count"])
 
 
-# ---- colours ----------------------------------------------------------------------------------
-
-_CHOICE = "seq long, user string, colour string"
-_CHANGE = "seq long, step int, colour string, delta long"
-
-
-def _choices_leg(spark, replay: LogReplay, work: str):
-    def build():
-        valid = colours.valid_choices(distinct_records(replay.stream(spark)))
-        keyed = valid.repartition(F.col("user"))
-        return _append_files(keyed, f"{work}/checkpoint-choices", f"{work}/choices")
-    return build
-
-
-def _changes(spark, work: str) -> DataFrame:
-    return _file_stream(spark, f"{work}/choices", _CHOICE).groupBy("user").applyInPandasWithState(
-        stateful.choice_changes(), _CHANGE, "seq long, colour string", "append", "NoTimeout")
-
-
 def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                                    out: str | None = None) -> DataFrame:
     """Per-colour user counts of ``colour_inputs`` kept current as a stream; counts can fall to 0."""
     work = output_dir(spark, "favourite_colour_counts_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "colour_inputs", ["seq", "key", "value"]), f"{work}/source",
-                       slices)
-
-    def counts():
-        totals = _changes(spark, work).groupBy("colour").agg(F.sum("delta").alias("count"))
-        return _update_sink(totals, f"{work}/checkpoint-counts", f"{work}/changelog")
-
-    _two_legs([replay], [_choices_leg(spark, replay, work), counts])
+    replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
+    _two_legs([replay], [
+        lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
+        lambda: colour_count_query(_file_stream(spark, f"{work}/choices", _CHOICE), f"{work}/checkpoint-counts",
+                                   f"{work}/changelog"),
+    ])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "colour", ["count"])
 
 
@@ -214,19 +288,14 @@ def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices:
                                       out: str | None = None) -> DataFrame:
     """Every colour count change of ``colour_inputs`` (falls included), emitted as a stream."""
     work = output_dir(spark, "favourite_colour_changelog_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "colour_inputs", ["seq", "key", "value"]), f"{work}/source",
-                       slices)
-
-    def changes():
-        return _append_files(_changes(spark, work), f"{work}/checkpoint-changes", f"{work}/changes")
-
-    def counts():
-        run = _file_stream(spark, f"{work}/changes", _CHANGE).groupBy("colour").applyInPandasWithState(
-            stateful.running_sum(["seq", "step"], "delta"), "seq long, step int, colour string, count long",
-            "count long", "append", "NoTimeout")
-        return _append_files(run, f"{work}/checkpoint-counts", f"{work}/output")
-
-    _two_legs([replay], [_choices_leg(spark, replay, work), changes, counts])
+    replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
+    _two_legs([replay], [
+        lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
+        lambda: colour_change_log_query(_file_stream(spark, f"{work}/choices", _CHOICE),
+                                        f"{work}/checkpoint-changes", f"{work}/changes"),
+        lambda: colour_changelog_query(_file_stream(spark, f"{work}/changes", _CHANGE),
+                                       f"{work}/checkpoint-counts", f"{work}/output"),
+    ])
     return spark.read.parquet(f"{work}/output").select("seq", "step", "colour", "count")
 
 
@@ -234,48 +303,23 @@ def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, slices: int =
                                  out: str | None = None) -> DataFrame:
     """Each user's latest upper-cased colour kept current as a stream."""
     work = output_dir(spark, "latest_colour_by_user_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "colour_inputs", ["seq", "key", "value"]), f"{work}/source",
-                       slices)
-
-    def latest():
-        choices = colours.upper_choices(distinct_records(replay.stream(spark)))
-        table = (choices.groupBy("user").agg(F.max(F.struct("seq", "colour")).alias("l"))
-                 .select("user", F.col("l.colour").alias("colour"), F.col("l.seq").alias("seq")))
-        return _update_sink(table, f"{work}/checkpoint", f"{work}/changelog")
-
-    _two_legs([replay], [latest])
+    replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
+    _two_legs([replay], [lambda: latest_colour_query(replay.stream(spark), f"{work}/checkpoint",
+                                                     f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "user", ["colour"])
 
 
-# ---- profiles and purchases -------------------------------------------------------------------
-
-def _latest_profiles_query(spark, replay: LogReplay) -> DataFrame:
-    updates = distinct_records(replay.stream(spark)).where(F.col("key").isNotNull())
-    return (updates.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("l"))
-            .select("key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq")))
-
-
 def latest_profiles_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                            out: str | None = None) -> DataFrame:
     """The current user table kept as a stream; deletes are published as null values."""
     work = output_dir(spark, "latest_profiles_stream", out)
-    replay = LogReplay(read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"]), f"{work}/source",
-                       slices)
-
-    def latest():
-        return _update_sink(_latest_profiles_query(spark, replay), f"{work}/checkpoint", f"{work}/changelog")
-
-    _two_legs([replay], [latest])
+    replay = _replay(spark, sf_dir, "user_profiles", work, slices)
+    _two_legs([replay], [lambda: latest_profiles_query(replay.stream(spark), f"{work}/checkpoint",
+                                                       f"{work}/changelog")])
     rows = current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["value", "seq"])
     return rows.where(F.col("value").isNotNull())
 
 
-def _enriched(batch: DataFrame, left_style: bool) -> DataFrame:
-    rows = batch if left_style else batch.where(F.col("profile_seq").isNotNull())
-    text = enriched_text(F.col("purchase"), F.col("profile"), F.col("profile_seq").isNotNull(), left_style)
-    return rows.select("seq", "key", text.alias("value"))
-
-
 def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                             out: str | None = None) -> DataFrame:
     """Purchases matched with the profile version applied before them; inner and left outputs from one read."""
@@ -285,21 +329,8 @@ def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int = DEFA
     cut = aligned([profiles, buys], slices)
     p_replay = LogReplay(profiles, f"{work}/profiles", slices, cut)
     u_replay = LogReplay(buys, f"{work}/purchases", slices, cut)
-
-    def enrich():
-        p = (distinct_records(p_replay.stream(spark)).where(F.col("key").isNotNull())
-             .select("key", "seq", F.lit(0).alias("kind"), "value"))
-        u = (distinct_records(u_replay.stream(spark)).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-             .select("key", "seq", F.lit(1).alias("kind"), "value"))
-        matched = p.unionByName(u).groupBy("key").applyInPandasWithState(
-            stateful.live_version(), "seq long, key string, purchase string, profile string, profile_seq long",
-            "seq long, value string, deleted boolean", "append", "NoTimeout")
-        sink = FanOutSink(f"{work}/outputs", {"inner": lambda b: _enriched(b, False),
-                                              "left": lambda b: _enriched(b, True)})
-        return (matched.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint")
-                .foreachBatch(sink))
-
-    _two_legs([p_replay, u_replay], [enrich])
+    _two_legs([p_replay, u_replay], [lambda: enrichment_query(p_replay.stream(spark), u_replay.stream(spark),
+                                                              f"{work}/checkpoint", f"{work}/outputs")])
     parts = [read_changelog(spark, f"{work}/outputs/{n}").select(F.lit(n).alias("output"), "seq", "key", "value")
              for n in ("inner", "left")]
     return parts[0].unionByName(parts[1])
@@ -338,6 +369,21 @@ class RefreshingLookupSink:
         self.out(joined, batch_id)
 
 
+def profile_table_query(updates: DataFrame, checkpoint: str, store: VersionedStore) -> DataStreamWriter:
+    """Keep a stored current profile table (``store``, table ``users``) up to date from a profile stream."""
+    return (latest_profiles_table(updates).writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint).foreachBatch(ProfileTableSink(store)))
+
+
+def refreshing_lookup_query(purchases: DataFrame, store: VersionedStore, checkpoint: str,
+                            out: str) -> DataStreamWriter:
+    """Join each micro-batch of purchases to the latest committed profile table in ``store``."""
+    u = (distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+         .select("seq", "key", F.col("value").alias("purchase")))
+    return (u.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(RefreshingLookupSink(store, ChangelogSink(out))))
+
+
 def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
                                       out: str | None = None) -> DataFrame:
     """Purchases enriched against a profile table that a separate query keeps current.
@@ -354,20 +400,10 @@ def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices:
     p_replay = LogReplay(profiles, f"{work}/profiles", slices, cut)
     u_replay = LogReplay(buys, f"{work}/purchases", slices, cut)
     store = VersionedStore(spark, f"{work}/table")
-
-    def maintain():
-        return (_latest_profiles_query(spark, p_replay).writeStream.outputMode("update")
-                .option("checkpointLocation", f"{work}/checkpoint-table").foreachBatch(ProfileTableSink(store)))
-
-    def enrich():
-        u = (distinct_records(u_replay.stream(spark)).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-             .select("seq", "key", F.col("value").alias("purchase")))
-        return (u.writeStream.outputMode("append").option("checkpointLocation", f"{work}/checkpoint-enrich")
-                .foreachBatch(RefreshingLookupSink(store, ChangelogSink(f"{work}/enriched"))))
-
     for i in range(cut.count):
         p_replay.append(i, i + 1)
         u_replay.append(i, i + 1)
-        run_to_end(maintain())
-        run_to_end(enrich())
+        run_to_end(profile_table_query(p_replay.stream(spark), f"{work}/checkpoint-table", store))
+        run_to_end(refreshing_lookup_query(u_replay.stream(spark), store, f"{work}/checkpoint-enrich",
+                                           f"{work}/enriched"))
     return read_changelog(spark, f"{work}/enriched").select("seq", "key", "purchase", "profile")
