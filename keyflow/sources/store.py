@@ -1,10 +1,10 @@
 """Tables kept between runs, replaced as a whole version per run.
 
 Each run writes a complete new version of its tables into a fresh folder and
-then a commit marker naming the run.  Readers take the highest committed
-version; a run whose id is already committed is skipped, so repeating a run
-changes nothing, and a run that died before its marker leaves no trace in the
-tables readers see.
+then a commit marker naming the run, in a marker folder of its own.  Readers
+take the highest committed version; a run whose id is already committed is
+skipped, so repeating a run changes nothing, and a run that died before (or
+while) writing its marker leaves no trace in the tables readers see.
 """
 
 from __future__ import annotations
@@ -63,6 +63,6 @@ class VersionedStore:
         for name, df in tables.items():
             df.write.parquet(f"{folder}/{name}")
         marker = self.spark.createDataFrame([(version + 1, run_id, folder)], _MARKER)
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version + 1:08d}")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{folder.rsplit('/', 1)[-1]}")
         self._cache = None
         return True

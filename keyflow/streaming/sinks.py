@@ -1,10 +1,10 @@
 """Exactly-once outputs for micro-batches.
 
 ``ChangelogSink`` is a ``foreachBatch`` writer for update-mode results: each
-batch goes to its own attempt folder and counts only once a commit marker for
-its batch id exists.  A batch that Spark replays after a failure finds the
-marker and is skipped; a half-written attempt without a marker is never read.
-Nothing is deleted or overwritten.
+batch goes to its own attempt folder and counts only once a readable commit
+marker for its batch id exists.  A batch that Spark replays after a failure
+finds the marker and is skipped; a half-written attempt, or a marker whose
+write died half way, is never read.  Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from keyflow.operators.tables import latest_by_key
 
+_MARKER = "batch_id long, attempt string"
+
 
 class ChangelogSink:
     """Publish each micro-batch of updates once, under ``path``."""
@@ -26,8 +28,8 @@ class ChangelogSink:
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
-            spark.read.json(f"{self.path}/_commits/{batch_id}")
-            return True
+            markers = spark.read.schema(_MARKER).json(f"{self.path}/_commits/{batch_id}/*")
+            return markers.limit(1).count() > 0
         except AnalysisException:
             return False
 
@@ -38,9 +40,9 @@ class ChangelogSink:
         return attempt
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
-        """Make one attempt the batch's published rows."""
-        marker = spark.createDataFrame([(int(batch_id), attempt)], "batch_id long, attempt string")
-        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{batch_id}")
+        """Make one attempt the batch's published rows (a marker folder of its own per attempt)."""
+        marker = spark.createDataFrame([(int(batch_id), attempt)], _MARKER)
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{batch_id}/{attempt}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -53,7 +55,7 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All committed update rows, with their ``batch_id``."""
     path = path.rstrip("/")
     data = spark.read.parquet(f"{path}/data")
-    commits = spark.read.schema("batch_id long, attempt string").json(f"{path}/_commits/*")
+    commits = spark.read.schema(_MARKER).json(f"{path}/_commits/*/*")
     return (data.withColumn("batch_id", F.col("batch_id").cast("long"))
             .join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt"))
 

@@ -129,3 +129,15 @@ def test_per_record_streams_do_not_depend_on_the_batch_cut(spark, odd_dir, logs,
     assert {(r["seq"], r["step"]): (r["colour"], r["count"]) for r in
             rows(jobs.favourite_colour_changelog_stream(spark, odd_dir, slices=slices, out=work + "/b"))} == \
         brute.colour_changelog(ci)
+
+
+def test_a_marker_whose_write_died_does_not_count(spark, work):
+    sink = ChangelogSink(work + "/out")
+    batch = spark.createDataFrame([("a", 1)], "k string, n long")
+    # An unreadable marker folder, as left by a process that died while writing it.
+    import os
+    os.makedirs(work + "/out/_commits/0/aorphan/_temporary", exist_ok=True)
+    assert not sink.committed(spark, 0)
+    sink(batch, 0)
+    assert sink.committed(spark, 0)
+    assert [(r.k, r.n) for r in read_changelog(spark, work + "/out").collect()] == [("a", 1)]
