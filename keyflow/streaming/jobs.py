@@ -28,6 +28,7 @@ from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
 from keyflow.sources.replay import LogReplay, aligned
+from keyflow.sources.sinks import lay_out_by_key
 from keyflow.sources.store import VersionedStore
 from keyflow.streaming import stateful
 from keyflow.streaming.sinks import ChangelogSink, FanOutSink, current_rows, read_changelog
@@ -141,9 +142,13 @@ _CHANGE = "seq long, step int, colour string, delta long"
 
 
 def colour_choice_log_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Valid ``(seq, user, colour)`` choices appended to an intermediate log keyed by user."""
+    """Valid ``(seq, user, colour)`` choices appended to an intermediate log keyed by user.
+
+    The log is laid out in hash-bucket folders of the user (``bucket`` column
+    on read), with each bucket written by several tasks.
+    """
     valid = colours.valid_choices(distinct_records(records))
-    return _append_files(valid.repartition(F.col("user")), checkpoint, out)
+    return _append_files(lay_out_by_key(valid, "user"), checkpoint, out).partitionBy("bucket")
 
 
 def colour_changes(choices: DataFrame) -> DataFrame:
