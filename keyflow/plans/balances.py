@@ -42,7 +42,6 @@ JOBS = (
 )
 
 
-
 def parse_transactions(records: DataFrame) -> DataFrame:
     """``(seq, key, value, name, amount, time_ms, reason)`` for every record.
 

@@ -38,7 +38,6 @@ JOBS = (
 )
 
 
-
 def colour_records(spark: SparkSession, sf_dir: str, copies: bool = False) -> DataFrame:
     """``(seq, value)``, one row per colour record.
 

@@ -30,7 +30,6 @@ JOBS = (
 )
 
 
-
 def _slice(log: DataFrame, segments: Segments, i: int) -> DataFrame:
     return distinct_records(log.where(segments.of("seq") == F.lit(i)))
 

@@ -39,7 +39,6 @@ JOBS = (
 )
 
 
-
 def profile_updates(spark: SparkSession, sf_dir: str, copies: bool = False) -> DataFrame:
     """``(seq, key, value)`` profile records with a key (null keys are skipped).
 
