@@ -24,6 +24,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from keyflow.functions.instants import epoch_floor, millis_to_iso
 from keyflow.functions.render import enriched_text
 from keyflow.operators.records import distinct_records
+from keyflow.operators.scans import running_aggregates
+from keyflow.operators.segments import plan_segments
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
@@ -168,12 +170,60 @@ def colour_change_log_query(choices: DataFrame, checkpoint: str, out: str) -> Da
     return _append_files(colour_changes(choices), checkpoint, out)
 
 
+class RunningCountSink:
+    """``foreachBatch`` writer of each change row's running count per group.
+
+    Within a micro-batch the running sums are a segmented scan (built-in
+    window functions, so a busy group spreads over tasks); each group's total
+    from earlier batches comes from a small stored table.  The rows are
+    published first, exactly once, then the new totals are committed under the
+    batch id; a batch replayed after a crash finds its rows published and
+    commits the totals it still lacks from the same earlier version.
+    """
+
+    def __init__(self, store: VersionedStore, out: ChangelogSink, group: str, order: list[str], delta: str):
+        self.store = store
+        self.out = out
+        self.group = group
+        self.order = order
+        self.delta = delta
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        run_id = f"batch-{batch_id}"
+        if run_id in self.store.committed_runs():
+            return
+        totals = self.store.read("totals")
+        batch = batch.persist()
+        try:
+            if not self.out.committed(spark, batch_id):
+                segments = plan_segments(batch, self.order[0])
+                run = running_aggregates(batch, [self.group], self.order, {"count": ("sum", F.col(self.delta))},
+                                         segments=segments)
+                if totals is not None:
+                    run = run.join(totals.withColumnRenamed("count", "_before"), self.group, "left")
+                else:
+                    run = run.withColumn("_before", F.lit(0).cast("long"))
+                rows = run.select(*self.order, self.group,
+                                  (F.coalesce(F.col("_before"), F.lit(0)) + F.col("count")).cast("long").alias("count"))
+                self.out(rows, batch_id)
+            change = batch.groupBy(self.group).agg(F.sum(self.delta).cast("long").alias("count"))
+            new_totals = change if totals is None else (totals.unionByName(change).groupBy(self.group)
+                                                        .agg(F.sum("count").alias("count")))
+            self.store.commit(run_id, {"totals": new_totals})
+        finally:
+            batch.unpersist()
+
+
 def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """``(seq, step, colour, count)`` per change, from a stream of the change log."""
-    run = changes.groupBy("colour").applyInPandasWithState(
-        stateful.running_sum(["seq", "step"], "delta"), "seq long, step int, colour string, count long",
-        "count long", "append", "NoTimeout")
-    return _append_files(run, checkpoint, out)
+    """``(seq, step, colour, count)`` per change, from a stream of the change log.
+
+    Published under ``out/rows`` (a changelog sink); per-colour totals are kept
+    in ``out/totals``.
+    """
+    sink = RunningCountSink(VersionedStore(changes.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"),
+                            "colour", ["seq", "step"], "delta")
+    return changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
 
 
 def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
@@ -301,7 +351,7 @@ def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices:
         lambda: colour_changelog_query(_file_stream(spark, f"{work}/changes", _CHANGE),
                                        f"{work}/checkpoint-counts", f"{work}/output"),
     ])
-    return spark.read.parquet(f"{work}/output").select("seq", "step", "colour", "count")
+    return read_changelog(spark, f"{work}/output/rows").select("seq", "step", "colour", "count")
 
 
 def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,

@@ -72,3 +72,12 @@ def test_live_version_follows_updates_and_deletes():
     assert st.value == (7, "v2", False)
     out = run(fn, "u", [pd.DataFrame({"seq": [8], "kind": [1], "value": ["p4"]})], st)
     assert (out.profile.iloc[0], int(out.profile_seq.iloc[0])) == ("v2", 7)
+
+
+def test_running_sum_orders_by_seq_and_step():
+    fn = stateful.running_sum(["seq", "step"], "delta")
+    st = FakeState((5,))
+    out = run(fn, "red", [pd.DataFrame({"seq": [4, 4, 2], "step": [1, 0, 1], "colour": ["red"] * 3,
+                                        "delta": [1, -1, 1]})], st)
+    assert list(zip(out.seq, out.step, out["count"])) == [(2, 1, 6), (4, 0, 5), (4, 1, 6)]
+    assert st.value == (6,)

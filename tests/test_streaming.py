@@ -141,3 +141,35 @@ def test_a_marker_whose_write_died_does_not_count(spark, work):
     sink(batch, 0)
     assert sink.committed(spark, 0)
     assert [(r.k, r.n) for r in read_changelog(spark, work + "/out").collect()] == [("a", 1)]
+
+
+def test_running_count_sink_recovers_between_rows_and_totals(spark, work):
+    from keyflow.sources.store import VersionedStore
+    from keyflow.streaming.jobs import RunningCountSink
+
+    schema = "seq long, step int, colour string, delta long"
+    # Made-up count changes: user moves between colours.
+    batches = [
+        spark.createDataFrame([(1, 1, "red", 1), (2, 1, "red", 1), (3, 1, "blue", 1)], schema),
+        spark.createDataFrame([(4, 0, "red", -1), (4, 1, "blue", 1)], schema),
+        spark.createDataFrame([(5, 1, "red", 1)], schema),
+    ]
+
+    class DiesBeforeTotals(VersionedStore):
+        def commit(self, run_id, tables):
+            if run_id == "batch-1":
+                raise RuntimeError("simulated crash after the rows were published")
+            return super().commit(run_id, tables)
+
+    def sink(store_cls):
+        return RunningCountSink(store_cls(spark, work + "/totals"), ChangelogSink(work + "/rows"),
+                                "colour", ["seq", "step"], "delta")
+
+    sink(VersionedStore)(batches[0], 0)
+    with pytest.raises(RuntimeError):
+        sink(DiesBeforeTotals)(batches[1], 1)
+    sink(VersionedStore)(batches[1], 1)
+    sink(VersionedStore)(batches[2], 2)
+    rows = sorted((r.seq, r.step, r.colour, r["count"]) for r in read_changelog(spark, work + "/rows").collect())
+    assert rows == [(1, 1, "red", 1), (2, 1, "red", 2), (3, 1, "blue", 1), (4, 0, "red", 1), (4, 1, "blue", 2),
+                    (5, 1, "red", 2)]
