@@ -265,7 +265,7 @@ def transaction_records(txns: DataFrame) -> DataFrame:
     return txns.select("seq", "key", value.alias("value"))
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+# ---- SQL stating each job's result (DuckDB dialect) over the raw tables, used to check the jobs ---------------
 
 PARSED_TRANSACTIONS_SQL_BODY = r"""
 WITH r AS (SELECT DISTINCT seq, key, value FROM bank_txns),

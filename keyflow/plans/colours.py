@@ -154,7 +154,7 @@ def colour_counts_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = N
     return counts_from_choices(valid_choices(up_to(records, cutoff)))
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+# ---- SQL stating each job's result (DuckDB dialect) over the raw tables, used to check the jobs ---------------
 
 _VALID_CHOICES = """
 WITH r AS (SELECT DISTINCT seq, value FROM colour_inputs),

@@ -204,7 +204,7 @@ def purchase_count_by_user(spark: SparkSession, sf_dir: str) -> DataFrame:
     return count_by_key(usable_purchases(spark, sf_dir), "key")
 
 
-# ---- reference SQL (DuckDB dialect) over the raw tables, used to check the jobs ---------------
+# ---- SQL stating each job's result (DuckDB dialect) over the raw tables, used to check the jobs ---------------
 
 _PURCHASE_INPUTS = """
 WITH p AS (SELECT DISTINCT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
