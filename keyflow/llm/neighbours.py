@@ -43,6 +43,7 @@ def build_index(vectors: DataFrame, k: int, *, shard: int = SHARD) -> DataFrame:
     distinct = first.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     distinct = stored(distinct.withColumn("size", F.size("vector")), "vectors")
     shards = distinct.groupBy("size").agg(F.ceil(F.count("*") / shard).cast("int").alias("shards"))
+    tasks = shards.agg(F.sum("shards")).first()[0] or 1  # a graph takes long to build for its bytes: a task for each
     dealt = distinct.join(F.broadcast(shards), "size").withColumn("shard", F.pmod(F.xxhash64("vector"), F.col("shards")).cast("int"))
 
     def graph(group: pd.DataFrame) -> pd.DataFrame:
@@ -54,7 +55,7 @@ def build_index(vectors: DataFrame, k: int, *, shard: int = SHARD) -> DataFrame:
         packed = {"ids": ids, "vectors": own, "edges": edges.astype(np.int32), "entries": entries.astype(np.int32)}
         return pd.DataFrame([{"size": group["size"].iloc[0], "shard": group["shard"].iloc[0], "shards": group["shards"].iloc[0]} | {n: x.tobytes() for n, x in packed.items()}])
 
-    return dealt.groupBy("size", "shard").applyInPandas(
+    return dealt.repartition(tasks, "size", "shard").groupBy("size", "shard").applyInPandas(
         graph, "size int, shard int, shards int, ids binary, vectors binary, edges binary, entries binary")
 
 
