@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # The only accepted instant text: date, 'T', time with seconds, an optional
 # fraction of one to nine digits, and the 'Z' zone.
-ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+ISO_INSTANT_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 
 _MS_PER_DAY = 86_400_000
 
@@ -63,8 +63,8 @@ def micros_to_iso(col: Column | str) -> Column:
     milliseconds, six when they are not, none when zero.
     """
     us = _c(col).cast("long")
-    day = F.floor(us / (_MS_PER_DAY * 1000))
-    rest_us = us - day * (_MS_PER_DAY * 1000)
+    rest_us = F.pmod(us, F.lit(_MS_PER_DAY * 1000))
+    day = F.round((us - rest_us) / (_MS_PER_DAY * 1000))  # whole days, also where a double can't hold the microseconds
     frac_us = rest_us % 1_000_000
     frac = (
         F.when(frac_us == 0, F.lit(""))

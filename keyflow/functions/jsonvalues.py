@@ -14,15 +14,25 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 # A number written as text: optional sign, digits with an optional fraction, optional exponent.
 _NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+_END = "~end~"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def json_object(text: Column | str) -> Column:
-    """The value parsed as VARIANT when it is exactly one JSON object, else null."""
+    """The value parsed as VARIANT when it is exactly one JSON object, else null.
+
+    The parser alone stops after the first object.  So the text is parsed as the
+    first element of an array whose second one is a mark, which leaves no room
+    for more.
+    """
     t = _c(text)
-    return F.when(t.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(t))
+    parsed = F.when(t.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_END}"]'))))
+    alone = lambda v: (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    # A one-element array, so that the text is parsed once and not in each of the three places.
+    return F.element_at(F.transform(F.array(parsed), lambda v: F.when(alone(v), F.try_variant_get(v, "$[0]", "variant"))), 1)
 
 
 def member(obj: Column, name: str) -> Column:
@@ -42,8 +52,10 @@ def string_member(v: Column, t: Column | None = None) -> Column:
     return F.when(t == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def _toward_zero(d: Column) -> Column:
-    return F.when(d >= 0, F.floor(d)).otherwise(F.ceil(d))
+def _whole_part(text: Column) -> Column:
+    """The digits before the point, so that no fraction is ever rounded; 0 if there are none."""
+    digits = F.substring_index(text, ".", 1)
+    return F.when(digits.isin("", "+", "-"), F.lit(0).cast("long")).otherwise(digits.try_cast("decimal(38,0)").try_cast("long"))
 
 
 def lenient_int(v: Column, t: Column | None = None) -> Column:
@@ -55,13 +67,10 @@ def lenient_int(v: Column, t: Column | None = None) -> Column:
     """
     t = json_type(v) if t is None else t
     text = F.trim(F.try_variant_get(v, "$", "string"))
-    from_text = F.coalesce(
-        _toward_zero(text.try_cast("decimal(38,9)")).try_cast("long"),
-        text.try_cast("double").try_cast("long"),
-    )
+    from_text = F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("long")).otherwise(_whole_part(text))
     value = (
         F.when(t.isin(*_INTEGRAL), F.try_variant_get(v, "$", "bigint"))
-        .when(t.startswith("DECIMAL"), _toward_zero(F.try_variant_get(v, "$", "decimal(38,9)")).try_cast("long"))
+        .when(t.startswith("DECIMAL"), _whole_part(text))
         .when(t.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double").try_cast("long"))
         .when(t == "STRING", F.when(text.rlike(_NUMERIC_TEXT), from_text))
         .when(t == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)))

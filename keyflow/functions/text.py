@@ -9,22 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode's Final_Sigma condition: a capital sigma that ends a word (preceded by
-# a cased letter, possibly through case-ignorable marks, and not followed by
-# one) lower-cases to the final form.  Spark's lower() maps every capital sigma
-# to the medial form, so the final ones are rewritten first.
-_CASED = r"\p{Ll}\p{Lu}\p{Lt}"
-_CASE_IGNORABLE = r"\p{Mn}\p{Me}\p{Cf}\p{Lm}\p{Sk}'’.:·"
-FINAL_SIGMA_PATTERN = (
-    f"(?<=[{_CASED}][{_CASE_IGNORABLE}]{{0,16}})Σ(?![{_CASE_IGNORABLE}]*[{_CASED}])"
-)
-
 
 def fold_lower(col: Column | str) -> Column:
     """Lower-case with full Unicode mapping, independent of the JVM locale."""
     c = F.col(col) if isinstance(col, str) else col
-    fixed = F.when(c.contains("Σ"), F.regexp_replace(c, FINAL_SIGMA_PATTERN, "ς")).otherwise(c)
-    return F.lower(fixed)
+    return F.lower(c)
 
 
 def fold_upper(col: Column | str) -> Column:

@@ -4,9 +4,9 @@ Each scan is a window over ``(keys, segment)`` ordered by ``order`` plus a
 carry-in from earlier segments, computed from a per-(key, segment) summary.
 The input then feeds two branches (rows and summary), so it is materialised
 once with a reliable checkpoint (into ``spark.checkpoint.dir``) instead of
-being recomputed, deduplication and parsing included, for each branch.  With
-a single segment the carry is skipped and the scan is one plain window.
-Keys must be non-null.
+being recomputed, deduplication and parsing included, for each branch.
+Segments hold about equally many rows, whatever gaps the order has.  Keys must
+be non-null.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from keyflow.session import shared_root
 _SEG = "_segment"
 
 
-def _materialise(df: DataFrame) -> DataFrame:
+def _in_segments(df: DataFrame, order: str | Column, segments: Segments | None) -> DataFrame:
+    """The rows, stored once, with the number of the range of ``order`` they fall in."""
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    ranges = df.repartitionByRange(segments.count if segments else 1, order)
+    return ranges.withColumn(_SEG, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _window(keys: Sequence[str], order: Sequence[str | Column], frame_end: int):
@@ -51,12 +53,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
             return F.sum(col).over(w)
         return F.max(col).over(w)
 
-    if segments is None or segments.count <= 1:
-        w = _window(keys, order, Window.currentRow)
-        return df.select("*", *[within(n, k, c, w).alias(n) for n, (k, c) in aggs.items()])
-
-    first = order[0]
-    d = _materialise(df.withColumn(_SEG, segments.of(first)))
+    d = _in_segments(df, order[0], segments)
     summary_aggs = []
     for n, (kind, col) in aggs.items():
         if kind == "count":
@@ -95,12 +92,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     keys = list(keys)
     order = list(order)
     end = Window.currentRow if inclusive else -1
-    if segments is None or segments.count <= 1:
-        w = _window(keys, order, end)
-        return df.select("*", F.last(value, ignorenulls=True).over(w).alias(out))
-
-    first = order[0]
-    d = _materialise(df.withColumn(_SEG, segments.of(first)).withColumn("_v", value))
+    d = _in_segments(df.withColumn("_v", value), order[0], segments)
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     summary = d.groupBy(*keys, _SEG).agg(
         F.max(F.when(F.col("_v").isNotNull(), F.struct(order_struct.alias("o"), F.col("_v").alias("v")))).alias("_last"))

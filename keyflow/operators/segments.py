@@ -27,6 +27,10 @@ class Segments:
     width: int
     count: int
 
+    def range(self, i: int) -> tuple[int, int]:
+        """The first and last order value of a segment."""
+        return self.low + i * self.width, self.low + (i + 1) * self.width - 1
+
     def of(self, col: Column | str) -> Column:
         """The segment number of an order value; monotone in the value.
 
@@ -40,11 +44,11 @@ class Segments:
 
 def plan_segments(dfs: DataFrame | list[DataFrame], order: str = "seq",
                   rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                  count: int | None = None) -> Segments:
+                  count: int | None = None, least: int = 1) -> Segments:
     """Size segments from the data: one small aggregate over the order column.
 
     ``count`` forces the number of segments; otherwise there is one segment per
-    ``rows_per_segment`` rows.  Only three numbers reach the driver.
+    ``rows_per_segment`` rows, and ``least`` at least.  Only three numbers reach the driver.
     """
     frames = dfs if isinstance(dfs, list) else [dfs]
     lo = hi = None
@@ -57,7 +61,7 @@ def plan_segments(dfs: DataFrame | list[DataFrame], order: str = "seq",
             rows += r["n"]
     if lo is None:
         return Segments(0, 1, 1)
-    n = count if count is not None else max(1, math.ceil(rows / rows_per_segment))
+    n = count if count is not None else max(least, math.ceil(rows / rows_per_segment))
     n = max(1, int(n))
     width = max(1, math.ceil((hi - lo + 1) / n))
     return Segments(int(lo), int(width), n)

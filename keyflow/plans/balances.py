@@ -70,10 +70,12 @@ def parse_transactions(records: DataFrame) -> DataFrame:
               .when(F.col("_no_amount"), "missing_amount")
               .when(F.col("_no_time"), "missing_time")
               .when(F.col("_ms").isNull(), "bad_time"))
-    return fields.select("seq", "key", "value", "name",
-                         F.when(reason.isNull(), F.col("_amount")).alias("amount"),
-                         F.when(reason.isNull(), F.col("_ms")).alias("time_ms"),
-                         reason.alias("reason"))
+    row = F.struct("seq", "key", "value", "name",
+                   F.when(reason.isNull(), F.col("_amount")).alias("amount"),
+                   F.when(reason.isNull(), F.col("_ms")).alias("time_ms"),
+                   reason.alias("reason"))
+    # As a generated row, a record is parsed once: later filters can't be merged with the parse.
+    return fields.select(F.inline(F.array(row)))
 
 
 def valid_transactions(records: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Stored tables kept current by merging each new slice of a log, run after run.
 
-Each run reads only the stored tables and one new slice (a consecutive
-``seq`` range), merges them with a single keyed aggregate and commits a new
-version.  Re-running a committed slice is a no-op.  The ``*_incremental`` jobs
-cut a log into slices, run them in order (repeating the last one) and return
-the stored table after the last slice.
+Each run reads only the stored tables and one new slice, merges them with a
+single keyed aggregate and commits a new version.  A slice is named by the last
+``seq`` it covers, and a run takes only records beyond the last one committed.
+So a log that has grown, or is cut another way, adds each record once.  The
+``*_incremental`` jobs cut what is new in a log into slices, run them in order
+and return the stored table.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.records import distinct_records
-from keyflow.operators.segments import Segments, plan_segments
+from keyflow.operators.segments import plan_segments
 from keyflow.operators.tables import aggregate_by_key, latest_by_key
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
@@ -30,10 +31,6 @@ JOBS = (
 )
 
 
-def _slice(log: DataFrame, segments: Segments, i: int) -> DataFrame:
-    return distinct_records(log.where(segments.of("seq") == F.lit(i)))
-
-
 def merge_word_counts(store: VersionedStore, run_id: str, lines: DataFrame) -> bool:
     """Add a slice's word counts to the stored ``counts`` table."""
     new = words.count_words(lines)
@@ -53,7 +50,7 @@ def merge_balances(store: VersionedStore, run_id: str, records: DataFrame) -> bo
                                            F.max("time_ms").alias("time_ms")))
     rejects = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
     try:
-        return store.commit(run_id, {"balances": merged, "rejects": rejects})
+        return store.commit(run_id, {"balances": merged}, {"rejects": rejects})
     finally:
         parsed.unpersist()
 
@@ -74,7 +71,8 @@ def merge_profiles(store: VersionedStore, run_id: str, updates: DataFrame) -> bo
 
 def merge_colour_choices(store: VersionedStore, run_id: str, records: DataFrame) -> bool:
     """Upsert users' latest valid choices and move their counts from the old colour to the new one."""
-    latest = latest_by_key(colours.valid_choices(records), "user", ["colour"])
+    valid = colours.valid_choices(records)
+    latest = latest_by_key(valid, "user", ["colour"])
     users = store.read("users")
     counts = store.read("counts")
     if users is None:
@@ -84,7 +82,9 @@ def merge_colour_choices(store: VersionedStore, run_id: str, records: DataFrame)
     deltas = moved.select(F.explode(F.array(
         F.when(F.col("old").isNotNull(), F.struct(F.col("old").alias("colour"), F.lit(-1).alias("d"))),
         F.struct(F.col("colour").alias("colour"), F.lit(1).alias("d")))).alias("x")).where(F.col("x").isNotNull())
-    change = deltas.groupBy("x.colour").agg(F.sum("x.d").cast("long").alias("count"))
+    # A colour that users left again within the slice is still a colour, of no user.
+    chosen = valid.select(F.struct("colour", F.lit(0).alias("d")).alias("x")).distinct()
+    change = deltas.unionByName(chosen).groupBy("x.colour").agg(F.sum("x.d").cast("long").alias("count"))
     new_counts = change if counts is None else (counts.unionByName(change).groupBy("colour")
                                                 .agg(F.sum("count").alias("count")))
     new_users = latest if users is None else latest_by_key(users.unionByName(latest.select(*users.columns)),
@@ -92,43 +92,50 @@ def merge_colour_choices(store: VersionedStore, run_id: str, records: DataFrame)
     return store.commit(run_id, {"users": new_users.select("user", "colour", "seq"), "counts": new_counts})
 
 
-def _run_slices(log: DataFrame, merge, store: VersionedStore, slices: int, prefix: str) -> None:
-    segments = plan_segments(log, "seq", count=slices)
+def merge_new_records(log: DataFrame, merge, store: VersionedStore, slices: int | None = None) -> None:
+    """Merge what a log has beyond the last committed ``seq``, slice by slice."""
+    done = store.newest()
+    new = log if done is None else log.where(F.col("seq") > int(done["run_id"]))
+    newest = new.agg(F.max("seq")).first()[0]
+    if newest is None:
+        return
+    segments = plan_segments(new.select("seq"), "seq", count=slices, least=2)
     for i in range(segments.count):
-        merge(store, f"{prefix}-slice-{i}", _slice(log, segments, i))
-    merge(store, f"{prefix}-slice-{segments.count - 1}", _slice(log, segments, segments.count - 1))
+        first, last = segments.range(i)
+        last = min(last, newest)
+        merge(store, str(last), distinct_records(new.where(F.col("seq").between(first, last))))
 
 
-def word_count_incremental(spark: SparkSession, sf_dir: str, slices: int = 4, out: str | None = None) -> DataFrame:
+def word_count_incremental(spark: SparkSession, sf_dir: str, slices: int | None = None, out: str | None = None) -> DataFrame:
     """Word counts of ``text_lines`` maintained slice by slice in a stored table."""
     store = VersionedStore(spark, output_dir(spark, "word_count_store", out))
     log = read_table(spark, sf_dir, "text_lines", ["seq", "value"])
-    _run_slices(log, merge_word_counts, store, slices, "text_lines")
+    merge_new_records(log, merge_word_counts, store, slices)
     return store.read("counts")
 
 
-def account_balance_incremental(spark: SparkSession, sf_dir: str, slices: int = 4,
+def account_balance_incremental(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                 out: str | None = None) -> DataFrame:
     """Balances of ``bank_txns`` maintained slice by slice; each slice's rejects are kept."""
     store = VersionedStore(spark, output_dir(spark, "balance_store", out))
     log = read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value"])
-    _run_slices(log, merge_balances, store, slices, "bank_txns")
+    merge_new_records(log, merge_balances, store, slices)
     return stored_balances(store)
 
 
-def latest_profiles_incremental(spark: SparkSession, sf_dir: str, slices: int = 4,
+def latest_profiles_incremental(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                 out: str | None = None) -> DataFrame:
     """The user table maintained slice by slice from ``user_profiles``."""
     store = VersionedStore(spark, output_dir(spark, "profile_store", out))
     log = read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"])
-    _run_slices(log, merge_profiles, store, slices, "user_profiles")
+    merge_new_records(log, merge_profiles, store, slices)
     return store.read("users")
 
 
-def favourite_colour_counts_incremental(spark: SparkSession, sf_dir: str, slices: int = 4,
+def favourite_colour_counts_incremental(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                         out: str | None = None) -> DataFrame:
     """Per-user choices and per-colour counts maintained slice by slice from ``colour_inputs``."""
     store = VersionedStore(spark, output_dir(spark, "colour_store", out))
     log = read_table(spark, sf_dir, "colour_inputs", ["seq", "value"])
-    _run_slices(log, merge_colour_choices, store, slices, "colour_inputs")
+    merge_new_records(log, merge_colour_choices, store, slices)
     return store.read("counts")

@@ -8,6 +8,7 @@ tests) is a private temporary folder created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="keyflow-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

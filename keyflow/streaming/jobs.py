@@ -5,8 +5,8 @@ replayed dump, see ``LogReplay``, or a Kafka topic read with
 ``startingOffsets=earliest``), a checkpoint folder and an output folder, and
 return the ``DataStreamWriter`` to start with any trigger.  State lives under
 the checkpoint and every output is exactly-once.  The ``(spark, folder)`` jobs
-replay the first half of a stored log, stop, replay the rest and restart from
-the checkpoint, then return the published result read back as a table.
+replay a stored log slice by slice, stopping and restarting from the checkpoint
+after each, then return the published result read back as a table.
 
 Copies of a record (rows sharing ``seq``) are dropped with a streaming
 deduplication keyed on ``seq``.  No watermark is set: late records must still
@@ -26,6 +26,7 @@ from keyflow.functions.render import enriched_text
 from keyflow.operators.records import distinct_records
 from keyflow.operators.scans import running_aggregates
 from keyflow.operators.segments import plan_segments
+from keyflow.operators.tables import latest_by_key
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
@@ -35,8 +36,6 @@ from keyflow.sources.store import VersionedStore
 from keyflow.streaming import stateful
 from keyflow.streaming.sinks import ChangelogSink, FanOutSink, current_rows, read_changelog
 
-DEFAULT_SLICES = 4
-
 # The streaming jobs of this module that take (spark, folder).
 JOBS = (
     "word_count_stream",
@@ -53,27 +52,19 @@ JOBS = (
 )
 
 
-def run_to_end(writer: DataStreamWriter, timeout_s: float = 3600.0) -> None:
-    """Run a query until it has processed everything available, then stop it."""
-    q = writer.trigger(availableNow=True).start()
-    if not q.awaitTermination(timeout_s):
-        q.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s} s")
-    if q.exception() is not None:
-        raise q.exception()
+def run_to_end(writer: DataStreamWriter) -> None:
+    """Run a query until it has processed everything available."""
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
-def _two_legs(replays: list[LogReplay], legs: list[Callable[[], DataStreamWriter]]) -> None:
-    """Feed the first half of every log, run the queries, then the rest, restarting them."""
-    half = max(1, replays[0].slices // 2)
-    for r in replays:
-        r.append(0, half)
-    for build in legs:
-        run_to_end(build())
-    for r in replays:
-        r.append(half, r.slices)
-    for build in legs:
-        run_to_end(build())
+def _by_slice(replays: list[LogReplay], legs: list[Callable[[], DataStreamWriter]]) -> None:
+    """Feed every log slice by slice, restarting the queries from their checkpoints after each."""
+    for i in range(replays[0].slices):
+        for replay in replays:
+            replay.append(i, i + 1)
+        for build in legs:
+            run_to_end(build())
 
 
 def _update_sink(df: DataFrame, checkpoint: str, path: str) -> DataStreamWriter:
@@ -191,7 +182,7 @@ class RunningCountSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         run_id = f"batch-{batch_id}"
-        if run_id in self.store.committed_runs():
+        if self.store.committed(run_id):
             return
         totals = self.store.read("totals")
         batch = batch.persist()
@@ -272,66 +263,66 @@ def enrichment_query(updates: DataFrame, purchases: DataFrame, checkpoint: str,
 
 # ---- jobs over stored logs: replay, stop, restart, read back ---------------------------------
 
-def _replay(spark: SparkSession, sf_dir: str, name: str, work: str, slices: int) -> LogReplay:
+def _replay(spark: SparkSession, sf_dir: str, name: str, work: str, slices: int | None) -> LogReplay:
     return LogReplay(read_table(spark, sf_dir, name, ["seq", "key", "value"]), f"{work}/source", slices)
 
 
-def word_count_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def word_count_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                       out: str | None = None) -> DataFrame:
     """Word counts of ``text_lines`` kept current as a stream; published as a changelog."""
     work = output_dir(spark, "word_count_stream", out)
     replay = _replay(spark, sf_dir, "text_lines", work, slices)
-    _two_legs([replay], [lambda: word_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
+    _by_slice([replay], [lambda: word_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "word", ["count"])
 
 
-def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                 out: str | None = None) -> DataFrame:
     """One running count per token of ``text_lines``, emitted as a stream."""
     work = output_dir(spark, "word_count_changelog_stream", out)
     replay = _replay(spark, sf_dir, "text_lines", work, slices)
-    _two_legs([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint",
+    _by_slice([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint",
                                                             f"{work}/output")])
     return spark.read.parquet(f"{work}/output").select("seq", "pos", "word", "count")
 
 
-def account_balance_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def account_balance_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                            out: str | None = None) -> DataFrame:
     """Balances of ``bank_txns`` kept current as a stream; rejects go to a separate output."""
     work = output_dir(spark, "account_balance_stream", out)
     replay = _replay(spark, sf_dir, "bank_txns", work, slices)
-    _two_legs([replay], [
+    _by_slice([replay], [
         lambda: balance_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog"),
         lambda: transaction_rejects_query(replay.stream(spark), f"{work}/checkpoint-rejects", f"{work}/rejects"),
     ])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["count", "balance", "time"])
 
 
-def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                      out: str | None = None) -> DataFrame:
     """One balance row per valid transaction of ``bank_txns``, emitted as a stream."""
     work = output_dir(spark, "account_balance_changelog_stream", out)
     replay = _replay(spark, sf_dir, "bank_txns", work, slices)
-    _two_legs([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint",
+    _by_slice([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint",
                                                          f"{work}/output")])
     return spark.read.parquet(f"{work}/output")
 
 
-def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                      out: str | None = None) -> DataFrame:
     """Per-name counts of ``unkeyed_txns`` kept current as a stream."""
     work = output_dir(spark, "transaction_count_by_name_stream", out)
     replay = _replay(spark, sf_dir, "unkeyed_txns", work, slices)
-    _two_legs([replay], [lambda: name_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
+    _by_slice([replay], [lambda: name_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "name", ["count"])
 
 
-def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                    out: str | None = None) -> DataFrame:
     """Per-colour user counts of ``colour_inputs`` kept current as a stream; counts can fall to 0."""
     work = output_dir(spark, "favourite_colour_counts_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _two_legs([replay], [
+    _by_slice([replay], [
         lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
         lambda: colour_count_query(_file_stream(spark, f"{work}/choices", _CHOICE), f"{work}/checkpoint-counts",
                                    f"{work}/changelog"),
@@ -339,12 +330,12 @@ def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int
     return current_rows(read_changelog(spark, f"{work}/changelog"), "colour", ["count"])
 
 
-def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                       out: str | None = None) -> DataFrame:
     """Every colour count change of ``colour_inputs`` (falls included), emitted as a stream."""
     work = output_dir(spark, "favourite_colour_changelog_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _two_legs([replay], [
+    _by_slice([replay], [
         lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
         lambda: colour_change_log_query(_file_stream(spark, f"{work}/choices", _CHOICE),
                                         f"{work}/checkpoint-changes", f"{work}/changes"),
@@ -354,28 +345,28 @@ def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices:
     return read_changelog(spark, f"{work}/output/rows").select("seq", "step", "colour", "count")
 
 
-def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                  out: str | None = None) -> DataFrame:
     """Each user's latest upper-cased colour kept current as a stream."""
     work = output_dir(spark, "latest_colour_by_user_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _two_legs([replay], [lambda: latest_colour_query(replay.stream(spark), f"{work}/checkpoint",
+    _by_slice([replay], [lambda: latest_colour_query(replay.stream(spark), f"{work}/checkpoint",
                                                      f"{work}/changelog")])
     return current_rows(read_changelog(spark, f"{work}/changelog"), "user", ["colour"])
 
 
-def latest_profiles_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def latest_profiles_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                            out: str | None = None) -> DataFrame:
     """The current user table kept as a stream; deletes are published as null values."""
     work = output_dir(spark, "latest_profiles_stream", out)
     replay = _replay(spark, sf_dir, "user_profiles", work, slices)
-    _two_legs([replay], [lambda: latest_profiles_query(replay.stream(spark), f"{work}/checkpoint",
+    _by_slice([replay], [lambda: latest_profiles_query(replay.stream(spark), f"{work}/checkpoint",
                                                        f"{work}/changelog")])
     rows = current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["value", "seq"])
     return rows.where(F.col("value").isNotNull())
 
 
-def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                             out: str | None = None) -> DataFrame:
     """Purchases matched with the profile version applied before them; inner and left outputs from one read."""
     work = output_dir(spark, "enrich_purchases_stream", out)
@@ -384,7 +375,7 @@ def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int = DEFA
     cut = aligned([profiles, buys], slices)
     p_replay = LogReplay(profiles, f"{work}/profiles", slices, cut)
     u_replay = LogReplay(buys, f"{work}/purchases", slices, cut)
-    _two_legs([p_replay, u_replay], [lambda: enrichment_query(p_replay.stream(spark), u_replay.stream(spark),
+    _by_slice([p_replay, u_replay], [lambda: enrichment_query(p_replay.stream(spark), u_replay.stream(spark),
                                                               f"{work}/checkpoint", f"{work}/outputs")])
     parts = [read_changelog(spark, f"{work}/outputs/{n}").select(F.lit(n).alias("output"), "seq", "key", "value")
              for n in ("inner", "left")]
@@ -403,8 +394,9 @@ class ProfileTableSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         old = self.store.read("users")
-        kept = batch if old is None else old.join(batch.select("key"), "key", "left_anti").unionByName(batch)
-        self.store.commit(f"batch-{batch_id}", {"users": kept.where(F.col("value").isNotNull())})
+        rows = batch.select("key", "value", "seq")
+        latest = latest_by_key(rows if old is None else old.unionByName(rows), "key", ["value"])
+        self.store.commit(f"batch-{batch_id}", {"users": latest.where(F.col("value").isNotNull()).select("key", "value", "seq")})
 
 
 class RefreshingLookupSink:
@@ -439,7 +431,7 @@ def refreshing_lookup_query(purchases: DataFrame, store: VersionedStore, checkpo
             .foreachBatch(RefreshingLookupSink(store, ChangelogSink(out))))
 
 
-def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices: int = DEFAULT_SLICES,
+def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                       out: str | None = None) -> DataFrame:
     """Purchases enriched against a profile table that a separate query keeps current.
 
