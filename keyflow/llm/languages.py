@@ -116,16 +116,21 @@ def classify(texts: pa.Array, model: Model) -> dict:
     return {"lang": [model.languages[i] for i in best], "score": share}
 
 
+def _classified(docs: DataFrame, model: Model, keep: list[str]) -> tuple[DataFrame, Column]:
+    """The kept columns and ``result``, and whether a text can have a language at all."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    mapped = map_texts(docs.withColumn("has letters", letters), lambda: lambda texts: classify(texts, sent.value),
+                       "lang string, score double", keep=[*keep, "has letters"])
+    return mapped, F.col(f"row.c{len(keep)}")
+
+
 def with_language(docs: DataFrame, model: Model, *, keep: list[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1); a text that is null or has no letter is `und` with 0."""
     keep = docs.columns if keep is None else keep
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-    held = [*keep, "has letters"]
-    mapped = map_texts(docs.withColumn("has letters", letters), lambda: lambda texts: classify(texts, sent.value), "lang string, score double", keep=held)
-    known = F.col(f"row.c{len(keep)}")
+    mapped, known = _classified(docs, model, keep)
     pick = lambda c, otherwise: F.when(known, F.col(f"result.{c}")).otherwise(otherwise)
     return restored(mapped, keep, also={"lang_pred": pick("lang", UNDETERMINED), "score": pick("score", 0.0)})
 
@@ -144,5 +149,7 @@ def language_report(docs: DataFrame) -> DataFrame:
 def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents, all columns, whose language one learned language explains best by far."""
     model = fit(docs.select("doc_id", "text", "lang"))
-    found = with_language(docs.select(F.struct("*").alias("doc"), "text"), model, keep=["doc"])
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)).select("doc.*")
+    if not model.languages:
+        return docs.limit(0)
+    mapped, known = _classified(docs, model, docs.columns)
+    return restored(mapped.where(known & (F.col("result.score") >= least)), docs.columns)
