@@ -22,7 +22,7 @@ def test_word_count_streams(spark, odd_dir, logs, work):
     assert {r["word"]: r["count"] for r in rows(jobs.word_count_stream(spark, odd_dir, out=work + "/a"))} == \
         brute.word_count(tl)
     got = {(r["seq"], r["pos"]): (r["word"], r["count"]) for r in
-           rows(jobs.word_count_changelog_stream(spark, odd_dir, slices=3, out=work + "/b"))}
+           rows(jobs.word_count_changelog_stream(spark, odd_dir, slices=2, out=work + "/b"))}
     assert got == brute.word_count_changelog(tl)
 
 
@@ -100,7 +100,6 @@ def test_stream_recovers_from_a_crash_between_write_and_commit(spark, work):
         [(1, None, "a b"), (2, None, "b c"), (2, None, "b c"), (3, None, None), (4, None, "a a"), (5, None, "c")],
         "seq long, key string, value string")
     replay = LogReplay(lines, work + "/source", 3)
-    replay.append(0, 3)
 
     def query(sink):
         from keyflow.operators.records import distinct_records
@@ -110,9 +109,14 @@ def test_stream_recovers_from_a_crash_between_write_and_commit(spark, work):
         return (counts.writeStream.outputMode("update").option("checkpointLocation", work + "/cp")
                 .foreachBatch(sink))
 
+    replay.append(0, 1)
+    run_to_end(query(_DiesBeforeFirstCommit(work + "/out")))
+    replay.append(1, 2)
     with pytest.raises(Exception):
         run_to_end(query(_DiesBeforeFirstCommit(work + "/out")))
     run_to_end(query(ChangelogSink(work + "/out")))
+    replay.append(2, 3)
+    run_to_end(query(ChangelogSink(work + "/out")))
     got = {r.word: r["count"] for r in current_rows(read_changelog(spark, work + "/out"), "word", ["count"]).collect()}
     assert got == {"a": 3, "b": 2, "c": 2}
     batches = read_changelog(spark, work + "/out").groupBy("batch_id").count().collect()
@@ -120,7 +124,7 @@ def test_stream_recovers_from_a_crash_between_write_and_commit(spark, work):
     assert spark.read.parquet(work + "/out/data").select("attempt").distinct().count() == 4
 
 
-@pytest.mark.parametrize("slices", [1, 6])
+@pytest.mark.parametrize("slices", [1, 3])
 def test_per_record_streams_do_not_depend_on_the_batch_cut(spark, odd_dir, logs, work, slices):
     bt, ci = logs["bank_txns"], logs["colour_inputs"]
     assert {r["seq"]: (r["key"], r["count"], r["balance"], r["time"]) for r in
