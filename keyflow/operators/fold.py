@@ -18,16 +18,15 @@ from functools import reduce
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.operators.scans import SEGMENT as _SEG
+from keyflow.operators.scans import in_segments
 from keyflow.operators.segments import Segments
 
 # The grouped functions built here run inside Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SEG = "_segment"
-
 
 def _segment_folder(key: str, order: list[str], zero: tuple, step: Callable, names: list[str]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -62,9 +61,8 @@ def fold_by_key(df: DataFrame, key: str, order: Sequence[str], zero: tuple, step
     state = T.StructType.fromDDL(state_schema)
     names = [f.name for f in state.fields]
     key_type = df.schema[key].dataType.simpleString()
-    seg = segments.of(order[0]) if segments is not None and segments.count > 1 else F.lit(0).cast("long")
-    d = df.withColumn(_SEG, seg)
-    partial_schema = f"{key} {key_type}, {_SEG} long, {state_schema}"
+    d = in_segments(df, order[0], segments)
+    partial_schema = f"{key} {key_type}, {_SEG} int, {state_schema}"
     partials = d.groupBy(key, _SEG).applyInPandas(_segment_folder(key, order, zero, step, names), partial_schema)
     return partials.groupBy(key).applyInPandas(_segment_combiner(key, combine, names),
                                                f"{key} {key_type}, {state_schema}")

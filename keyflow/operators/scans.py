@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from keyflow.operators.segments import Segments
 from keyflow.session import shared_root
 
-_SEG = "_segment"
+SEGMENT = "_segment"
 
 
-def _in_segments(df: DataFrame, order: str | Column, segments: Segments | None) -> DataFrame:
+def in_segments(df: DataFrame, order: str | Column, segments: Segments | None) -> DataFrame:
     """The rows, stored once, with the number of the range of ``order`` they fall in."""
     shared_root(df.sparkSession)
     ranges = df.repartitionByRange(segments.count if segments else 1, order)
-    return ranges.withColumn(_SEG, F.spark_partition_id()).checkpoint(eager=True)
+    return ranges.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def _window(keys: Sequence[str], order: Sequence[str | Column], frame_end: int):
@@ -53,7 +53,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
             return F.sum(col).over(w)
         return F.max(col).over(w)
 
-    d = _in_segments(df, order[0], segments)
+    d = in_segments(df, order[0], segments)
     summary_aggs = []
     for n, (kind, col) in aggs.items():
         if kind == "count":
@@ -62,15 +62,15 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
             summary_aggs.append(F.sum(col).alias(f"_s_{n}"))
         else:
             summary_aggs.append(F.max(col).alias(f"_s_{n}"))
-    summary = d.groupBy(*keys, _SEG).agg(*summary_aggs)
-    before = _window(keys, [_SEG], -1)
+    summary = d.groupBy(*keys, SEGMENT).agg(*summary_aggs)
+    before = _window(keys, [SEGMENT], -1)
     carry_cols = []
     for n, (kind, _) in aggs.items():
         f = F.max if kind == "max" else F.sum
         carry_cols.append(f(F.col(f"_s_{n}")).over(before).alias(f"_c_{n}"))
-    carry = summary.select(*keys, _SEG, *carry_cols)
-    joined = d.join(carry, [*keys, _SEG], "inner")
-    w = _window([*keys, _SEG], order, Window.currentRow)
+    carry = summary.select(*keys, SEGMENT, *carry_cols)
+    joined = d.join(carry, [*keys, SEGMENT], "inner")
+    w = _window([*keys, SEGMENT], order, Window.currentRow)
     outs = []
     for n, (kind, col) in aggs.items():
         run = within(n, kind, col, w)
@@ -92,14 +92,14 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     keys = list(keys)
     order = list(order)
     end = Window.currentRow if inclusive else -1
-    d = _in_segments(df.withColumn("_v", value), order[0], segments)
+    d = in_segments(df.withColumn("_v", value), order[0], segments)
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    summary = d.groupBy(*keys, _SEG).agg(
+    summary = d.groupBy(*keys, SEGMENT).agg(
         F.max(F.when(F.col("_v").isNotNull(), F.struct(order_struct.alias("o"), F.col("_v").alias("v")))).alias("_last"))
-    before = _window(keys, [_SEG], -1)
-    carry = summary.select(*keys, _SEG,
+    before = _window(keys, [SEGMENT], -1)
+    carry = summary.select(*keys, SEGMENT,
                            F.last(F.col("_last.v"), ignorenulls=True).over(before).alias("_carry"))
-    joined = d.join(carry, [*keys, _SEG], "inner")
-    w = _window([*keys, _SEG], order, end)
+    joined = d.join(carry, [*keys, SEGMENT], "inner")
+    w = _window([*keys, SEGMENT], order, end)
     return joined.select(*df.columns,
                          F.coalesce(F.last(F.col("_v"), ignorenulls=True).over(w), F.col("_carry")).alias(out))

@@ -78,8 +78,10 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     return fields.select(F.inline(F.array(row)))
 
 
-def valid_transactions(records: DataFrame) -> DataFrame:
-    return parse_transactions(records).where(F.col("reason").isNull())
+def all_valid(parsed: DataFrame) -> DataFrame:
+    """The parsed transactions; the first one that can't be used ends the run with an error."""
+    fault = F.concat(F.lit("transaction "), F.col("seq").cast("string"), F.lit(" can't be used: "), F.col("reason"))
+    return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(fault).cast("string")))
 
 
 def balances(parsed: DataFrame) -> DataFrame:
@@ -133,14 +135,16 @@ def parsed_log(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> D
     return compact_parsed(parse_transactions(spread_small_input(raw)))
 
 
-def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def account_balance(spark: SparkSession, sf_dir: str, out: str | None = None, strict: bool = False) -> DataFrame:
     """Balances of ``bank_txns``; writes the rejects and the balance table keyed by account.
 
     The records are parsed once into a staged table (the raw value kept only
-    for rejects); the rejects and the balances are both read from it.
+    for rejects); the rejects and the balances are both read from it.  With
+    ``strict``, a record that would be rejected fails the run instead.
     """
     folder = output_dir(spark, "account_balance", out)
-    staged = write_table(parsed_log(spark, sf_dir), f"{folder}/parsed")
+    parsed = parsed_log(spark, sf_dir)
+    staged = write_table(all_valid(parsed) if strict else parsed, f"{folder}/parsed")
     write_table(staged.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason"),
                 f"{folder}/rejects")
     return write_table(balances(staged), f"{folder}/balances")

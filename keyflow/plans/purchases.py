@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.render import enriched_text
 from keyflow.operators.changelogs import table_changelog
 from keyflow.operators.joins import asof_join, final_table, lookup_join
+from keyflow.operators.scans import carry_last, running_aggregates
 from keyflow.operators.segments import Segments
 from keyflow.operators.tables import count_by_key
 from keyflow.plans.common import log_segments, output_dir
@@ -36,6 +37,8 @@ JOBS = (
     "purchases_by_profile_version",
     "purchase_items_by_user",
     "purchase_count_by_user",
+    "user_profile_history",
+    "buyer_retention_by_signup_day",
 )
 
 
@@ -104,6 +107,47 @@ def profile_churn_by_day(spark: SparkSession, sf_dir: str, segments: int | None
                  F.count(F.when(is_delete & live_before, F.lit(1))).alias("deleted")))
 
 
+def profile_versions(updates: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """``(key, version, value, from_seq, from_ts, to_seq)`` of updates(seq, key, value, ts).
+
+    A version lasts from the record that brings a new value to the one that
+    replaces or deletes it; sending the live value again changes nothing.
+    """
+    seen = table_changelog(updates, "key", "value", "seq", segments)
+    changes = seen.where(~F.col("value").eqNullSafe(F.col("old_value"))).select("seq", "key", "value", "ts", (-F.col("seq")).alias("back"))
+    numbered = running_aggregates(changes, ["key"], ["seq"], {"version": ("sum", F.col("value").isNotNull().cast("long"))}, segments=segments)
+    ended = carry_last(numbered, ["key"], ["back"], F.col("seq"), "to_seq", inclusive=False, segments=segments)
+    return ended.where(F.col("value").isNotNull()).select(
+        "key", "version", "value", F.col("seq").alias("from_seq"), F.col("ts").alias("from_ts"), "to_seq")
+
+
+def user_profile_history(spark: SparkSession, sf_dir: str, segments: int | None = None, out: str | None = None) -> DataFrame:
+    """Every version of every user's profile and the span in which it was valid; writes the table."""
+    updates = read_records(spark, sf_dir, "user_profiles", ("seq", "key", "value", "ts")).where(F.col("key").isNotNull())
+    versions = profile_versions(updates, log_segments(spark, sf_dir, ["user_profiles"], segments))
+    return write_table(versions, f"{output_dir(spark, 'user_profile_history', out)}/versions")
+
+
+def buyer_retention_by_signup_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Of the users who signed up on a UTC day, how many bought something in each week after it.
+
+    A user signs up with their first profile record; weeks are counted from that moment.
+    """
+    def moments(name: str) -> DataFrame:  # copies of a record change neither a first moment nor who bought
+        usable = F.col("key").isNotNull() & F.col("value").isNotNull() & F.col("ts").isNotNull()
+        return read_table(spark, sf_dir, name, ["key", "value", "ts"]).where(usable).select("key", F.unix_micros("ts").alias("at"))
+
+    whole = lambda span, unit: ((span - F.pmod(span, F.lit(unit))) / unit).cast("long")
+    day = F.date_from_unix_date(whole(F.col("signup"), 86_400_000_000).cast("int"))
+    users = moments("user_profiles").groupBy("key").agg(F.min("at").alias("signup")).withColumn("signup_day", day)
+    since = F.col("at") - F.col("signup")
+    weeks = moments("user_purchases").join(users, "key").where(since >= 0).select(
+        "key", "signup_day", whole(since, 7 * 86_400_000_000).alias("week")).distinct()
+    buyers = weeks.groupBy("signup_day", "week").agg(F.count(F.lit(1)).alias("buyers"))
+    return buyers.join(users.groupBy("signup_day").agg(F.count(F.lit(1)).alias("users")), "signup_day").select(
+        "signup_day", "week", "users", "buyers")
+
+
 def profiles_as_of(spark: SparkSession, sf_dir: str, cutoff: int | None = None) -> DataFrame:
     """The user table at an arrival point (default: the log's midpoint)."""
     updates = profile_updates(spark, sf_dir, copies=True)

@@ -28,6 +28,24 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
+def read_log(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None, *,
+             stream: bool = False, **options) -> DataFrame:
+    """A log in any format that Spark reads, as a table or as a stream."""
+    reader = (spark.readStream if stream else spark.read).format(fmt).options(**options)
+    return (reader.schema(schema) if schema else reader).load(path)
+
+
+def topic_records(messages: DataFrame, partitions: int) -> DataFrame:
+    """``(seq, key, value)`` records of a message topic with that many partitions.
+
+    ``messages`` has the columns of Spark's Kafka source.  ``seq`` is unique and
+    rises with the offset, so it orders the records of a key, which share a
+    partition.
+    """
+    seq = F.col("offset") * partitions + F.col("partition")
+    return messages.select(seq.cast("long").alias("seq"), F.col("key").cast("string"), F.col("value").cast("string"))
+
+
 def read_records(spark: SparkSession, folder: str, name: str,
                  columns: Sequence[str] = ("seq", "key", "value")) -> DataFrame:
     """One row per record of a log (copies sharing ``seq`` collapsed), with ``columns`` only."""

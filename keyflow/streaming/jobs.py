@@ -42,6 +42,7 @@ JOBS = (
     "word_count_changelog_stream",
     "account_balance_stream",
     "account_balance_changelog_stream",
+    "overdraft_alerts_stream",
     "transaction_count_by_name_stream",
     "favourite_colour_counts_stream",
     "favourite_colour_changelog_stream",
@@ -89,12 +90,10 @@ def word_count_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamW
 
 
 def word_count_changelog_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """One ``(seq, pos, word, count)`` row per token, appended as Parquet files under ``out``."""
-    toks = words.tokens(distinct_records(lines))
-    counted = toks.groupBy("word").applyInPandasWithState(
-        stateful.running_count(["seq", "pos"], "word"), "seq long, pos int, word string, count long",
-        "count long", "append", "NoTimeout")
-    return _append_files(counted, checkpoint, out)
+    """One ``(seq, pos, word, count)`` row per token, published under ``out/rows``."""
+    said = words.tokens(distinct_records(lines)).withColumn("one", F.lit(1).cast("long"))
+    return _running_totals(said, checkpoint, out, "word", ["seq", "pos"], {"count": ("sum", "one")},
+                           lambda run: run.select("seq", "pos", "word", F.col("count").cast("long")))
 
 
 def balance_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
@@ -113,15 +112,26 @@ def transaction_rejects_query(txns: DataFrame, checkpoint: str, out: str) -> Dat
     return _append_files(bad, checkpoint, out)
 
 
+def _valid_amounts(txns: DataFrame) -> DataFrame:
+    return (balances.parse_transactions(distinct_records(txns)).where(F.col("reason").isNull())
+            .select("seq", "key", "amount", "time_ms", F.lit(1).cast("long").alias("one")))
+
+
 def balance_changelog_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """One balance row per valid transaction, appended as Parquet files under ``out``."""
-    valid = (balances.parse_transactions(distinct_records(txns))
-             .where(F.col("reason").isNull()).select("seq", "key", "amount", "time_ms"))
-    run = valid.groupBy("key").applyInPandasWithState(
-        stateful.running_balance(), "key string, seq long, count long, balance long, max_ms long",
-        "count long, balance long, max_ms long", "append", "NoTimeout")
-    shaped = run.select("key", "seq", "count", "balance", millis_to_iso(epoch_floor("max_ms")).alias("time"))
-    return _append_files(shaped, checkpoint, out)
+    """One balance row per valid transaction, published under ``out/rows``."""
+    return _running_totals(
+        _valid_amounts(txns), checkpoint, out, "key", ["seq"],
+        {"count": ("sum", "one"), "balance": ("sum", "amount"), "max_ms": ("max", "time_ms")},
+        lambda run: run.select("key", "seq", F.col("count").cast("long"), F.col("balance").cast("long"),
+                               millis_to_iso(epoch_floor("max_ms")).alias("time")))
+
+
+def overdraft_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """One ``(seq, key, amount, balance)`` alert each time a balance falls below zero, published under ``out/rows``."""
+    fell = (F.col("balance") < 0) & (F.col("balance") - F.col("amount") >= 0)
+    return _running_totals(
+        _valid_amounts(txns), checkpoint, out, "key", ["seq"], {"balance": ("sum", "amount")},
+        lambda run: run.where(fell).select("seq", "key", "amount", F.col("balance").cast("long")))
 
 
 def name_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
@@ -161,65 +171,72 @@ def colour_change_log_query(choices: DataFrame, checkpoint: str, out: str) -> Da
     return _append_files(colour_changes(choices), checkpoint, out)
 
 
-class RunningCountSink:
-    """``foreachBatch`` writer of each change row's running count per group.
+class RunningTotalsSink:
+    """``foreachBatch`` writer of each row with its group's totals right after it.
 
-    Within a micro-batch the running sums are a segmented scan (built-in
-    window functions, so a busy group spreads over tasks); each group's total
-    from earlier batches comes from a small stored table.  The rows are
-    published first, exactly once, then the new totals are committed under the
-    batch id; a batch replayed after a crash finds its rows published and
-    commits the totals it still lacks from the same earlier version.
+    ``totals`` maps an output name to ``("sum", column)`` or ``("max", column)``;
+    ``shape`` turns the rows with their totals into what is published.  Within a
+    micro-batch the running totals are a segmented scan (built-in window
+    functions, so a busy group spreads over tasks); each group's totals from
+    earlier batches come from a stored table.  The rows are published first,
+    exactly once, then the new totals are committed under the batch id; a batch
+    replayed after a crash finds its rows published and commits the totals it
+    still lacks from the same earlier version.
     """
 
-    def __init__(self, store: VersionedStore, out: ChangelogSink, group: str, order: list[str], delta: str):
+    def __init__(self, store: VersionedStore, out: ChangelogSink, group: str, order: list[str],
+                 totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame]):
         self.store = store
         self.out = out
         self.group = group
         self.order = order
-        self.delta = delta
+        self.totals = totals
+        self.shape = shape
+
+    def _running(self, batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        aggs = {n: (kind, F.col(c)) for n, (kind, c) in self.totals.items()}
+        run = running_aggregates(batch, [self.group], self.order, aggs, segments=plan_segments(batch, self.order[0]))
+        if before is None:
+            return run
+        run = run.join(before.select(self.group, *[F.col(n).alias(f"_before_{n}") for n in self.totals]), self.group, "left")
+        return run.withColumns({n: F.greatest(n, f"_before_{n}") if kind == "max" else F.col(n) + F.coalesce(f"_before_{n}", F.lit(0))
+                                for n, (kind, _) in self.totals.items()})
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         run_id = f"batch-{batch_id}"
         if self.store.committed(run_id):
             return
-        totals = self.store.read("totals")
+        before = self.store.read("totals")
         batch = batch.persist()
         try:
-            if not self.out.committed(spark, batch_id):
-                segments = plan_segments(batch, self.order[0])
-                run = running_aggregates(batch, [self.group], self.order, {"count": ("sum", F.col(self.delta))},
-                                         segments=segments)
-                if totals is not None:
-                    run = run.join(totals.withColumnRenamed("count", "_before"), self.group, "left")
-                else:
-                    run = run.withColumn("_before", F.lit(0).cast("long"))
-                rows = run.select(*self.order, self.group,
-                                  (F.coalesce(F.col("_before"), F.lit(0)) + F.col("count")).cast("long").alias("count"))
-                self.out(rows, batch_id)
-            change = batch.groupBy(self.group).agg(F.sum(self.delta).cast("long").alias("count"))
-            new_totals = change if totals is None else (totals.unionByName(change).groupBy(self.group)
-                                                        .agg(F.sum("count").alias("count")))
-            self.store.commit(run_id, {"totals": new_totals})
+            if not self.out.committed(batch.sparkSession, batch_id):
+                self.out(self.shape(self._running(batch, before)), batch_id)
+            merge = {"sum": F.sum, "max": F.max}
+            change = batch.groupBy(self.group).agg(*[merge[kind](c).cast("long").alias(n) for n, (kind, c) in self.totals.items()])
+            if before is not None:
+                change = before.unionByName(change).groupBy(self.group).agg(
+                    *[merge[kind](n).alias(n) for n, (kind, _) in self.totals.items()])
+            self.store.commit(run_id, {"totals": change})
         finally:
             batch.unpersist()
 
 
-def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """``(seq, step, colour, count)`` per change, from a stream of the change log.
+def _running_totals(rows: DataFrame, checkpoint: str, out: str, group: str, order: list[str],
+                    totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Publish rows with their running totals under ``out/rows``; the totals are kept in ``out/totals``."""
+    sink = RunningTotalsSink(VersionedStore(rows.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"), group, order, totals, shape)
+    return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
 
-    Published under ``out/rows`` (a changelog sink); per-colour totals are kept
-    in ``out/totals``.
-    """
-    sink = RunningCountSink(VersionedStore(changes.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"),
-                            "colour", ["seq", "step"], "delta")
-    return changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+
+def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """``(seq, step, colour, count)`` per change, from a stream of the change log, under ``out/rows``."""
+    return _running_totals(changes, checkpoint, out, "colour", ["seq", "step"], {"count": ("sum", "delta")},
+                           lambda run: run.select("seq", "step", "colour", F.col("count").cast("long")))
 
 
 def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
     """Each user's latest upper-cased colour, as a changelog."""
-    choices = colours.upper_choices(distinct_records(records))
+    choices = colours.upper_choices(records)  # a copy can't change a latest value
     table = (choices.groupBy("user").agg(F.max(F.struct("seq", "colour")).alias("l"))
              .select("user", F.col("l.colour").alias("colour"), F.col("l.seq").alias("seq")))
     return _update_sink(table, checkpoint, out)
@@ -227,7 +244,7 @@ def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataSt
 
 def latest_profiles_table(updates: DataFrame) -> DataFrame:
     """The latest record per key of a profile stream (a null value is a delete)."""
-    live = distinct_records(updates).where(F.col("key").isNotNull())
+    live = updates.where(F.col("key").isNotNull())  # a copy can't change a latest value
     return (live.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("l"))
             .select("key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq")))
 
@@ -283,7 +300,7 @@ def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int |
     replay = _replay(spark, sf_dir, "text_lines", work, slices)
     _by_slice([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint",
                                                             f"{work}/output")])
-    return spark.read.parquet(f"{work}/output").select("seq", "pos", "word", "count")
+    return read_changelog(spark, f"{work}/output/rows").select("seq", "pos", "word", "count")
 
 
 def account_balance_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
@@ -305,7 +322,16 @@ def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: i
     replay = _replay(spark, sf_dir, "bank_txns", work, slices)
     _by_slice([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint",
                                                          f"{work}/output")])
-    return spark.read.parquet(f"{work}/output")
+    return read_changelog(spark, f"{work}/output/rows").select("key", "seq", "count", "balance", "time")
+
+
+def overdraft_alerts_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                            out: str | None = None) -> DataFrame:
+    """An alert for each transaction of ``bank_txns`` that takes its account from zero or more to below zero."""
+    work = output_dir(spark, "overdraft_alerts_stream", out)
+    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
+    _by_slice([replay], [lambda: overdraft_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
+    return read_changelog(spark, f"{work}/output/rows").select("seq", "key", "amount", "balance")
 
 
 def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,

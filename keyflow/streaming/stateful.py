@@ -26,54 +26,6 @@ def _gather(chunks: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
     return df.sort_values(order, kind="stable").reset_index(drop=True)
 
 
-def running_count(order: list[str], group: str):
-    """Emit each row with its group's count right after it (state: the count so far)."""
-
-    def fn(key, chunks, state):
-        df = _gather(chunks, order)
-        start = int(state.get[0]) if state.exists else 0
-        df["count"] = start + np.arange(1, len(df) + 1, dtype="int64")
-        state.update((start + len(df),))
-        yield df
-
-    return fn
-
-
-def running_sum(order: list[str], delta: str, out: str = "count"):
-    """Emit each row with its group's running sum of ``delta`` (state: the sum so far)."""
-
-    def fn(key, chunks, state):
-        df = _gather(chunks, order)
-        start = int(state.get[0]) if state.exists else 0
-        df[out] = start + df[delta].astype("int64").cumsum()
-        state.update((int(df[out].iloc[-1]),))
-        yield df.drop(columns=[delta])
-
-    return fn
-
-
-def running_balance(key_col: str = "key"):
-    """Emit each transaction with the account's count, balance and greatest time after it.
-
-    State: ``(count, balance, max_ms)``.  Rows are ``seq, key, amount, time_ms``.
-    """
-
-    def fn(key, chunks, state):
-        df = _gather(chunks, ["seq"])
-        if state.exists:
-            c0, b0, m0 = (int(x) for x in state.get)
-        else:
-            c0, b0, m0 = 0, 0, np.iinfo("int64").min
-        count = c0 + np.arange(1, len(df) + 1, dtype="int64")
-        balance = b0 + df["amount"].astype("int64").cumsum().to_numpy()
-        max_ms = np.maximum.accumulate(np.maximum(df["time_ms"].astype("int64").to_numpy(), m0))
-        state.update((int(count[-1]), int(balance[-1]), int(max_ms[-1])))
-        yield pd.DataFrame({key_col: df[key_col], "seq": df["seq"], "count": count, "balance": balance,
-                            "max_ms": max_ms})
-
-    return fn
-
-
 def choice_changes(user: str = "user", group: str = "colour"):
     """Turn a user's choices into count changes: old group -1 (step 0), new group +1 (step 1).
 

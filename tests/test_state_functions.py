@@ -28,25 +28,6 @@ def run(fn, key, frames, state):
     return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
 
 
-def test_running_count_across_batches_and_chunks():
-    fn = stateful.running_count(["seq", "pos"], "word")
-    st = FakeState()
-    a = run(fn, "go", [pd.DataFrame({"seq": [2, 1], "pos": [0, 1], "word": ["go", "go"]}),
-                       pd.DataFrame({"seq": [1], "pos": [0], "word": ["go"]})], st)
-    assert list(zip(a.seq, a.pos, a["count"])) == [(1, 0, 1), (1, 1, 2), (2, 0, 3)]
-    b = run(fn, "go", [pd.DataFrame({"seq": [5], "pos": [0], "word": ["go"]})], st)
-    assert list(b["count"]) == [4] and st.value == (4,)
-
-
-def test_running_balance_keeps_the_greatest_time():
-    fn = stateful.running_balance()
-    st = FakeState()
-    out = run(fn, "a", [pd.DataFrame({"seq": [1, 2, 3], "key": ["a"] * 3, "amount": [10, 5, -20],
-                                      "time_ms": [2000, 1500, 3120]})], st)
-    assert list(zip(out["count"], out["balance"], out["max_ms"])) == [(1, 10, 2000), (2, 15, 2000), (3, -5, 3120)]
-    assert st.value == (3, -5, 3120)
-
-
 def test_choice_changes_lower_then_raise_and_ignore_stale_rows():
     fn = stateful.choice_changes()
     st = FakeState()
@@ -72,12 +53,3 @@ def test_live_version_follows_updates_and_deletes():
     assert st.value == (7, "v2", False)
     out = run(fn, "u", [pd.DataFrame({"seq": [8], "kind": [1], "value": ["p4"]})], st)
     assert (out.profile.iloc[0], int(out.profile_seq.iloc[0])) == ("v2", 7)
-
-
-def test_running_sum_orders_by_seq_and_step():
-    fn = stateful.running_sum(["seq", "step"], "delta")
-    st = FakeState((5,))
-    out = run(fn, "red", [pd.DataFrame({"seq": [4, 4, 2], "step": [1, 0, 1], "colour": ["red"] * 3,
-                                        "delta": [1, -1, 1]})], st)
-    assert list(zip(out.seq, out.step, out["count"])) == [(2, 1, 6), (4, 0, 5), (4, 1, 6)]
-    assert st.value == (6,)

@@ -149,7 +149,7 @@ def test_a_marker_whose_write_died_does_not_count(spark, work):
 
 def test_running_count_sink_recovers_between_rows_and_totals(spark, work):
     from keyflow.sources.store import VersionedStore
-    from keyflow.streaming.jobs import RunningCountSink
+    from keyflow.streaming.jobs import RunningTotalsSink
 
     schema = "seq long, step int, colour string, delta long"
     # Made-up count changes: user moves between colours.
@@ -166,8 +166,8 @@ def test_running_count_sink_recovers_between_rows_and_totals(spark, work):
             return super().commit(run_id, tables)
 
     def sink(store_cls):
-        return RunningCountSink(store_cls(spark, work + "/totals"), ChangelogSink(work + "/rows"),
-                                "colour", ["seq", "step"], "delta")
+        return RunningTotalsSink(store_cls(spark, work + "/totals"), ChangelogSink(work + "/rows"), "colour", ["seq", "step"],
+                                 {"count": ("sum", "delta")}, lambda run: run.drop("delta"))
 
     sink(VersionedStore)(batches[0], 0)
     with pytest.raises(RuntimeError):
