@@ -36,12 +36,15 @@ def _window(keys: Sequence[str], order: Sequence[str | Column], frame_end: int):
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                        aggs: dict[str, tuple[str, Column | None]],
-                       segments: Segments | None = None) -> DataFrame:
-    """Add, per row, aggregates over the key's rows up to and including it.
+                       segments: Segments | None = None, before: DataFrame | None = None,
+                       inclusive: bool = True) -> DataFrame:
+    """Add, per row, aggregates over the key's rows up to and including it (or strictly before it).
 
     ``aggs`` maps an output name to ``("count", None)``, ``("sum", col)`` or
     ``("max", col)``.  ``segments`` (cut on the first order column) splits hot
     keys; counts and sums of earlier segments are added, maxima combined.
+    ``before`` holds each key's aggregates over earlier rows, under their output
+    names; they join the summary of the segments, not the rows.
     """
     keys = list(keys)
     order = list(order)
@@ -63,20 +66,23 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         else:
             summary_aggs.append(F.max(col).alias(f"_s_{n}"))
     summary = d.groupBy(*keys, SEGMENT).agg(*summary_aggs)
-    before = _window(keys, [SEGMENT], -1)
+    if before is not None:
+        summary = summary.unionByName(before.select(*keys, F.lit(-1).alias(SEGMENT), *[F.col(n).alias(f"_s_{n}") for n in aggs]))
+    earlier = _window(keys, [SEGMENT], -1)
     carry_cols = []
     for n, (kind, _) in aggs.items():
         f = F.max if kind == "max" else F.sum
-        carry_cols.append(f(F.col(f"_s_{n}")).over(before).alias(f"_c_{n}"))
+        carry_cols.append(f(F.col(f"_s_{n}")).over(earlier).alias(f"_c_{n}"))
     carry = summary.select(*keys, SEGMENT, *carry_cols)
     joined = d.join(carry, [*keys, SEGMENT], "inner")
-    w = _window([*keys, SEGMENT], order, Window.currentRow)
+    w = _window([*keys, SEGMENT], order, Window.currentRow if inclusive else -1)
     outs = []
     for n, (kind, col) in aggs.items():
         run = within(n, kind, col, w)
         if kind == "max":
             outs.append(F.greatest(F.col(f"_c_{n}"), run).alias(n))
         else:
+            run = run if inclusive else F.coalesce(run, F.lit(0))
             outs.append((F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + run).alias(n))
     return joined.select(*df.columns, *outs)
 

@@ -18,28 +18,25 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def lay_out_by_key(df: DataFrame, key: str, buckets: int | None = None, writers_per_bucket: int = 8) -> DataFrame:
+def lay_out_by_key(df: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Add a ``bucket`` column (a hash of ``key``) and spread rows for a write partitioned by it.
 
     Written with ``partitionBy("bucket")``, all records of a key land in one
-    bucket folder, like a topic's partition.  Within a bucket the rows are
-    spread over up to ``writers_per_bucket`` of the ``buckets`` tasks by a hash
-    of the whole record, so a key holding a large share of the log is not
-    written by a single task.  Works on batch and streaming DataFrames.
+    bucket folder, like a topic's partition.  The tasks take even ranges of
+    bucket and record hash: a key holding a large share of the log is written by
+    as large a share of the tasks, and there are few more files than tasks.
     """
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(writers_per_bucket))
-    return df.withColumn("bucket", bucket).repartition(n, F.col("bucket"), spread)
+    return df.withColumn("bucket", bucket).repartitionByRange(n, F.col("bucket"), F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
-def write_keyed_log(df: DataFrame, path: str, key: str, buckets: int | None = None,
-                    writers_per_bucket: int = 8) -> DataFrame:
+def write_keyed_log(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
     """Append records to a log folder laid out by key (see ``lay_out_by_key``).
 
     Returns the whole log read back, with its ``bucket`` column.
     """
-    lay_out_by_key(df, key, buckets, writers_per_bucket).write.partitionBy("bucket").mode("append").parquet(path)
+    lay_out_by_key(df, key, buckets).write.partitionBy("bucket").mode("append").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keyflow.functions.instants import epoch_floor, millis_to_iso
 from keyflow.functions.render import enriched_text
+from keyflow.operators.changelogs import group_changes
 from keyflow.operators.records import distinct_records
 from keyflow.operators.scans import running_aggregates
 from keyflow.operators.segments import plan_segments
@@ -31,10 +32,8 @@ from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
 from keyflow.sources.logs import read_table
 from keyflow.sources.replay import LogReplay, aligned
-from keyflow.sources.sinks import lay_out_by_key
 from keyflow.sources.store import VersionedStore
-from keyflow.streaming import stateful
-from keyflow.streaming.sinks import ChangelogSink, FanOutSink, current_rows, read_changelog
+from keyflow.streaming.sinks import ChangelogSink, FanOutSink, ThroughLog, current_rows, read_changelog
 
 # The streaming jobs of this module that take (spark, folder).
 JOBS = (
@@ -78,10 +77,6 @@ def _append_files(df: DataFrame, checkpoint: str, path: str) -> DataStreamWriter
             .option("path", path))
 
 
-def _file_stream(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.readStream.schema(schema).parquet(path)
-
-
 # ---- query builders: streaming records in, a writer to start out ----------------------------
 
 def word_count_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
@@ -140,98 +135,99 @@ def name_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStrea
     return _update_sink(named.groupBy("name").agg(F.count(F.lit(1)).alias("count")), checkpoint, out)
 
 
-_CHOICE = "seq long, user string, colour string"
-_CHANGE = "seq long, step int, colour string, delta long"
-
-
-def colour_choice_log_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Valid ``(seq, user, colour)`` choices appended to an intermediate log keyed by user.
-
-    The log is laid out in hash-bucket folders of the user (``bucket`` column
-    on read), with each bucket written by several tasks.
-    """
-    valid = colours.valid_choices(distinct_records(records))
-    return _append_files(lay_out_by_key(valid, "user"), checkpoint, out).partitionBy("bucket")
-
-
-def colour_changes(choices: DataFrame) -> DataFrame:
-    """Per-user count changes (old colour -1, new colour +1) from a stream of the choice log."""
-    return choices.groupBy("user").applyInPandasWithState(
-        stateful.choice_changes(), _CHANGE, "seq long, colour string", "append", "NoTimeout")
-
-
-def colour_count_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Users per colour from a stream of the choice log; counts may fall to 0."""
-    totals = colour_changes(choices).groupBy("colour").agg(F.sum("delta").alias("count"))
-    return _update_sink(totals, checkpoint, out)
-
-
-def colour_change_log_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Per-user change records appended to an intermediate log."""
-    return _append_files(colour_changes(choices), checkpoint, out)
-
-
 class RunningTotalsSink:
-    """``foreachBatch`` writer of each row with its group's totals right after it.
+    """``foreachBatch`` writer of each row with its group's totals right after it (or right before it).
 
     ``totals`` maps an output name to ``("sum", column)`` or ``("max", column)``;
-    ``shape`` turns the rows with their totals into what is published.  Within a
-    micro-batch the running totals are a segmented scan (built-in window
-    functions, so a busy group spreads over tasks); each group's totals from
-    earlier batches come from a stored table.  The rows are published first,
+    the maximum of a struct that begins with the arrival order is the latest
+    value.  ``shape`` turns the rows with their totals into what is published.
+    Within a micro-batch the running totals are a segmented scan (built-in
+    window functions, so a busy group spreads over tasks); each group's totals
+    from earlier batches come from a stored table.  The rows are published first,
     exactly once, then the new totals are committed under the batch id; a batch
     replayed after a crash finds its rows published and commits the totals it
     still lacks from the same earlier version.
     """
 
-    def __init__(self, store: VersionedStore, out: ChangelogSink, group: str, order: list[str],
-                 totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame]):
+    def __init__(self, store: VersionedStore, out: ChangelogSink | FanOutSink | ThroughLog, group: str, order: list[str],
+                 totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame], inclusive: bool = True):
         self.store = store
         self.out = out
         self.group = group
         self.order = order
         self.totals = totals
         self.shape = shape
+        self.inclusive = inclusive
 
     def _running(self, batch: DataFrame, before: DataFrame | None) -> DataFrame:
         aggs = {n: (kind, F.col(c)) for n, (kind, c) in self.totals.items()}
-        run = running_aggregates(batch, [self.group], self.order, aggs, segments=plan_segments(batch, self.order[0]))
-        if before is None:
-            return run
-        run = run.join(before.select(self.group, *[F.col(n).alias(f"_before_{n}") for n in self.totals]), self.group, "left")
-        return run.withColumns({n: F.greatest(n, f"_before_{n}") if kind == "max" else F.col(n) + F.coalesce(f"_before_{n}", F.lit(0))
-                                for n, (kind, _) in self.totals.items()})
+        return running_aggregates(batch, [self.group], self.order, aggs, segments=plan_segments(batch, self.order[0]),
+                                  before=before, inclusive=self.inclusive)
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.store.committed(f"batch-{batch_id}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run_id = f"batch-{batch_id}"
-        if self.store.committed(run_id):
+        if self.committed(batch.sparkSession, batch_id):
             return
         before = self.store.read("totals")
         batch = batch.persist()
         try:
             if not self.out.committed(batch.sparkSession, batch_id):
                 self.out(self.shape(self._running(batch, before)), batch_id)
-            merge = {"sum": F.sum, "max": F.max}
-            change = batch.groupBy(self.group).agg(*[merge[kind](c).cast("long").alias(n) for n, (kind, c) in self.totals.items()])
+            merge = {"sum": lambda c: F.sum(c).cast("long"), "max": F.max}
+            change = batch.groupBy(self.group).agg(*[merge[kind](c).alias(n) for n, (kind, c) in self.totals.items()])
             if before is not None:
                 change = before.unionByName(change).groupBy(self.group).agg(
                     *[merge[kind](n).alias(n) for n, (kind, _) in self.totals.items()])
-            self.store.commit(run_id, {"totals": change})
+            self.store.commit(f"batch-{batch_id}", {"totals": change})
         finally:
             batch.unpersist()
 
 
+def _each_batch(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+
+
 def _running_totals(rows: DataFrame, checkpoint: str, out: str, group: str, order: list[str],
                     totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
     """Publish rows with their running totals under ``out/rows``; the totals are kept in ``out/totals``."""
-    sink = RunningTotalsSink(VersionedStore(rows.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"), group, order, totals, shape)
-    return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return _each_batch(rows, checkpoint, RunningTotalsSink(
+        VersionedStore(rows.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"), group, order, totals, shape))
+
+
+def choice_changes(choices: DataFrame) -> DataFrame:
+    """Count changes of choices that come with their user's latest earlier one, ``held``; a choice older than that changes nothing."""
+    newer = choices.where(F.col("held").isNull() | (F.col("seq") > F.col("held.seq")))
+    return group_changes(newer.withColumn("old", F.col("held.colour")), "old", "colour")
+
+
+def _colour_totals(records: DataFrame, checkpoint: str, out: str, shape: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Follow valid choices to the users of each colour.
+
+    Each micro-batch goes through a log of choices keyed by user
+    (``out/choices``) and a log of count changes (``out/changes``).  Each user's
+    choice is kept in ``out/users`` and each colour's count in ``out/totals``.
+    """
+    spark = records.sparkSession
+    counts = RunningTotalsSink(VersionedStore(spark, f"{out}/totals"), ChangelogSink(f"{out}/rows"), "colour", ["seq", "step"],
+                               {"count": ("sum", "delta")}, shape)
+    users = RunningTotalsSink(VersionedStore(spark, f"{out}/users"), ThroughLog(ChangelogSink(f"{out}/changes"), counts), "user", ["seq"],
+                              {"held": ("max", "choice")}, choice_changes, inclusive=False)
+    choices = colours.valid_choices(distinct_records(records)).withColumn("choice", F.struct("seq", "colour"))
+    return _each_batch(choices, checkpoint, ThroughLog(ChangelogSink(f"{out}/choices", key="user"), users))
 
 
-def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """``(seq, step, colour, count)`` per change, from a stream of the change log, under ``out/rows``."""
-    return _running_totals(changes, checkpoint, out, "colour", ["seq", "step"], {"count": ("sum", "delta")},
-                           lambda run: run.select("seq", "step", "colour", F.col("count").cast("long")))
+def colour_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Users per colour, as a changelog under ``out/rows``; counts may fall to 0."""
+    return _colour_totals(records, checkpoint, out, lambda run: run.groupBy("colour").agg(
+        F.max_by("count", F.struct("seq", "step")).cast("long").alias("count")))
+
+
+def colour_changelog_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """``(seq, step, colour, count)`` for each change of a colour's count, under ``out/rows``."""
+    return _colour_totals(records, checkpoint, out,
+                          lambda run: run.select("seq", "step", "colour", F.col("count").cast("long")))
 
 
 def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
@@ -254,6 +250,13 @@ def latest_profiles_query(updates: DataFrame, checkpoint: str, out: str) -> Data
     return _update_sink(latest_profiles_table(updates), checkpoint, out)
 
 
+def live_profiles(rows: DataFrame) -> DataFrame:
+    """Purchases with the profile ``live`` at each; both profile columns are null before the first version and after a delete."""
+    return rows.where("kind = 1").select(
+        "seq", "key", F.col("value").alias("purchase"), F.col("live.value").alias("profile"),
+        F.when(F.col("live.value").isNotNull(), F.col("live.seq")).alias("profile_seq"))
+
+
 def _enriched(batch: DataFrame, left_style: bool) -> DataFrame:
     rows = batch if left_style else batch.where(F.col("profile_seq").isNotNull())
     text = enriched_text(F.col("purchase"), F.col("profile"), F.col("profile_seq").isNotNull(), left_style)
@@ -268,14 +271,12 @@ def enrichment_query(updates: DataFrame, purchases: DataFrame, checkpoint: str,
     ``out/left``.
     """
     p = (distinct_records(updates).where(F.col("key").isNotNull())
-         .select("key", "seq", F.lit(0).alias("kind"), "value"))
+         .select("key", "seq", F.lit(0).alias("kind"), "value", F.struct("seq", "value").alias("version")))
     u = (distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
          .select("key", "seq", F.lit(1).alias("kind"), "value"))
-    matched = p.unionByName(u).groupBy("key").applyInPandasWithState(
-        stateful.live_version(), "seq long, key string, purchase string, profile string, profile_seq long",
-        "seq long, value string, deleted boolean", "append", "NoTimeout")
-    sink = FanOutSink(out, {"inner": lambda b: _enriched(b, False), "left": lambda b: _enriched(b, True)})
-    return matched.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    outputs = FanOutSink(out, {"inner": lambda b: _enriched(b, False), "left": lambda b: _enriched(b, True)})
+    return _each_batch(p.unionByName(u, allowMissingColumns=True), checkpoint, RunningTotalsSink(
+        VersionedStore(updates.sparkSession, f"{out}/profiles"), outputs, "key", ["seq", "kind"], {"live": ("max", "version")}, live_profiles))
 
 
 # ---- jobs over stored logs: replay, stop, restart, read back ---------------------------------
@@ -348,12 +349,8 @@ def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int
     """Per-colour user counts of ``colour_inputs`` kept current as a stream; counts can fall to 0."""
     work = output_dir(spark, "favourite_colour_counts_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _by_slice([replay], [
-        lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
-        lambda: colour_count_query(_file_stream(spark, f"{work}/choices", _CHOICE), f"{work}/checkpoint-counts",
-                                   f"{work}/changelog"),
-    ])
-    return current_rows(read_changelog(spark, f"{work}/changelog"), "colour", ["count"])
+    _by_slice([replay], [lambda: colour_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
+    return current_rows(read_changelog(spark, f"{work}/output/rows"), "colour", ["count"])
 
 
 def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
@@ -361,13 +358,7 @@ def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices:
     """Every colour count change of ``colour_inputs`` (falls included), emitted as a stream."""
     work = output_dir(spark, "favourite_colour_changelog_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _by_slice([replay], [
-        lambda: colour_choice_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
-        lambda: colour_change_log_query(_file_stream(spark, f"{work}/choices", _CHOICE),
-                                        f"{work}/checkpoint-changes", f"{work}/changes"),
-        lambda: colour_changelog_query(_file_stream(spark, f"{work}/changes", _CHANGE),
-                                       f"{work}/checkpoint-counts", f"{work}/output"),
-    ])
+    _by_slice([replay], [lambda: colour_changelog_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
     return read_changelog(spark, f"{work}/output/rows").select("seq", "step", "colour", "count")
 
 

@@ -16,15 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.operators.tables import latest_by_key
+from keyflow.sources.sinks import write_keyed_log
 
 _MARKER = "batch_id long, attempt string"
 
 
 class ChangelogSink:
-    """Publish each micro-batch of updates once, under ``path``."""
+    """Publish each micro-batch of updates once, under ``path``, laid out by ``key`` if one is given."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, key: str | None = None):
         self.path = path.rstrip("/")
+        self.key = key
 
     def committed(self, spark: SparkSession, batch_id: int) -> bool:
         try:
@@ -36,7 +38,11 @@ class ChangelogSink:
     def write_attempt(self, batch: DataFrame, batch_id: int) -> str:
         """Write the batch's rows to a fresh attempt folder (not yet visible to readers)."""
         attempt = "a" + uuid.uuid4().hex[:16]
-        batch.write.parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
+        folder = f"{self.path}/data/batch_id={batch_id}/attempt={attempt}"
+        if self.key:
+            write_keyed_log(batch, folder, self.key)
+        else:
+            batch.write.parquet(folder)
         return attempt
 
     def commit(self, spark: SparkSession, batch_id: int, attempt: str) -> None:
@@ -50,6 +56,26 @@ class ChangelogSink:
             return
         self.commit(spark, batch_id, self.write_attempt(batch, batch_id))
 
+    def rows_of(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
+        """The published rows of one batch."""
+        attempt = spark.read.schema(_MARKER).json(f"{self.path}/_commits/{batch_id}/*").first()["attempt"]
+        return spark.read.schema(schema).parquet(f"{self.path}/data/batch_id={batch_id}/attempt={attempt}")
+
+
+class ThroughLog:
+    """Write each micro-batch to an intermediate log once, and hand what the log holds of it to the next writer."""
+
+    def __init__(self, log: ChangelogSink, then):
+        self.log = log
+        self.then = then
+
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return self.then.committed(spark, batch_id)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.log(batch, batch_id)
+        self.then(self.log.rows_of(batch.sparkSession, batch_id, batch.schema), batch_id)
+
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All committed update rows, with their ``batch_id``."""
@@ -77,6 +103,9 @@ class FanOutSink:
         self.outputs = outputs
         self.sinks = {n: ChangelogSink(f"{self.path}/{n}") for n in outputs}
 
+    def committed(self, spark: SparkSession, batch_id: int) -> bool:
+        return all(sink.committed(spark, batch_id) for sink in self.sinks.values())
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:

@@ -12,7 +12,7 @@ def test_keyed_log_keeps_each_key_in_one_bucket_and_spreads_a_hot_key(spark, tmp
     # Made-up choices: one user holds two thirds of the rows.
     rows = [(i, "hot" if i % 3 else f"u{i}", "red") for i in range(600)]
     df = spark.createDataFrame(rows, "seq long, user string, colour string")
-    log = write_keyed_log(df, str(tmp_path / "log"), "user", buckets=4, writers_per_bucket=4)
+    log = write_keyed_log(df, str(tmp_path / "log"), "user", buckets=4)
     assert log.count() == 600
     assert log.groupBy("user").agg(F.countDistinct("bucket").alias("b")).where("b > 1").count() == 0
     hot = log.where("user = 'hot'").select("bucket").first()[0]
