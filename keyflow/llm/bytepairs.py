@@ -75,7 +75,7 @@ def byte_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
-def _sent(docs: DataFrame, folder: str | None):
+def sent_ranks(docs: DataFrame, folder: str | None):
     """The vocabulary file, under a megabyte, for all tasks."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
@@ -83,7 +83,7 @@ def _sent(docs: DataFrame, folder: str | None):
 
 def encode_texts(docs: DataFrame, folder: str | None = None, *, text: str = "text", to: str = "token_ids") -> DataFrame:
     """Add each text's token ids (null: no ids) as an array column."""
-    ranks = _sent(docs, folder)
+    ranks = sent_ranks(docs, folder)
 
     def start():
         encode = byte_pairs(ranks.value).encode
@@ -94,7 +94,7 @@ def encode_texts(docs: DataFrame, folder: str | None = None, *, text: str = "tex
 
 def decode_ids(rows: DataFrame, folder: str | None = None, *, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Add the bytes that each array of token ids stands for (null: none)."""
-    ranks = _sent(rows, folder)
+    ranks = sent_ranks(rows, folder)
 
     def run(batches):
         decode = byte_pairs(ranks.value).decode
@@ -110,7 +110,7 @@ def encoding_report(docs: DataFrame, folder: str | None = None) -> DataFrame:
     A null text counts as empty.  ids_sha256 is taken over the ids in decimal
     with a space between them, decoded_sha256 over the decoded bytes.
     """
-    ranks = _sent(docs, folder)
+    ranks = sent_ranks(docs, folder)
 
     def start():
         pairs = byte_pairs(ranks.value)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from keyflow.session import new_work_dir
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """The rows, written to the shared working folder and read back: later jobs need none of what made them."""
     path = new_work_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

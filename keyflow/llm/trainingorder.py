@@ -1,6 +1,6 @@
 """Token ids on disk in training order: fixed-stride shards in one keyed random order.
 
-Texts become token ids, cut into sequences of one length.  A keyed Feistel
+Texts become byte-pair token ids, cut into sequences of one length.  A keyed Feistel
 permutation gives every sequence its slot in the whole order, without sorting
 or a random number to remember.  Each range of slots is one shard, so training
 reads shards from front to back and can go on from any slot.
@@ -9,17 +9,25 @@ reads shards from front to back and can go on from any slot.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from keyflow.llm.bytepairs import byte_pairs, sent_ranks
+from keyflow.llm.graphs import stored
+from keyflow.llm.texts import map_texts
 from keyflow.llm.wordscan import mix
 from keyflow.session import new_work_dir
 
-#: Ids of the byte vocabulary are one byte each.  No UTF-8 text has this one: it ends a text and fills its last sequence.
-END = 255
-#: Bytes in a sequence and sequences in a shard.
+#: An id on disk: two bytes, the lower one first.
+ID = np.dtype("<u2")
+#: No token of the vocabulary has this id: it ends a text and fills its last sequence.
+END = 0xFFFF
+#: Ids in a sequence and sequences in a shard.
 STRIDE, PER_SHARD = 2048, 16_384
+#: Ids use few of their bits, which only entropy coding saves.
+PACKED = {"compression": "zstd"}
 ROUNDS = 4
 SHARD_COLUMNS = "doc_id long, piece int, n_tokens int, tokens binary, slot long, shard int"
 
@@ -39,13 +47,25 @@ def permuted(index: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def byte_sequences(docs: DataFrame, stride: int = STRIDE) -> DataFrame:
-    """Each text's UTF-8 bytes and an end mark, in sequences of `stride` ids: doc_id, piece, n_tokens, tokens."""
-    ids = F.concat(F.coalesce(F.col("text"), F.lit("")).cast("binary"), F.lit(bytes([END])))
-    cut = docs.select("doc_id", ids.alias("ids")).select("doc_id", "ids", F.explode(F.sequence(
-        F.lit(0), ((F.length("ids") - 1) / stride).cast("int"))).alias("piece"))
-    part = F.substring("ids", F.col("piece") * stride + 1, F.lit(stride))
-    return cut.select("doc_id", "piece", F.length(part).alias("n_tokens"), F.rpad(part, F.lit(stride), F.lit(bytes([END]))).alias("tokens"))
+def token_sequences(docs: DataFrame, stride: int = STRIDE, folder: str | None = None) -> DataFrame:
+    """Each text's token ids and an end mark, in sequences of `stride` ids: doc_id, piece, n_tokens, tokens."""
+    ranks, width = sent_ranks(docs, folder), stride * ID.itemsize
+
+    def start():
+        pairs = byte_pairs(ranks.value)
+        if pairs.vocabulary.n_vocab > END:
+            raise ValueError(f"ids of {pairs.vocabulary.n_vocab} tokens don't fit in {ID.itemsize} bytes")
+
+        def work(texts: pa.Array) -> dict:
+            ids = (np.array([*pairs.encode(text or ""), END], ID).tobytes() for text in texts.to_pylist())
+            return {"pieces": [[x[i : i + width] for i in range(0, len(x), width)] for x in ids]}
+
+        return work
+
+    mapped = map_texts(docs, start, "pieces array<binary>", keep=["doc_id"])
+    cut = mapped.select(F.col("row.c0").alias("doc_id"), F.posexplode("result.pieces").alias("piece", "ids"))
+    return cut.select("doc_id", "piece", (F.length("ids") / ID.itemsize).cast("int").alias("n_tokens"),
+                      F.rpad("ids", F.lit(width), F.lit(END.to_bytes(ID.itemsize, "little"))).alias("tokens"))
 
 
 def numbered(sequences: DataFrame) -> tuple[DataFrame, int]:
@@ -78,7 +98,7 @@ def write_shards(sequences: DataFrame, path: str, *, key: int = 0, per_shard: in
     rows, count = numbered(sequences)
     shards = max(1, -(-count // per_shard))
     ordered = rows.withColumn("slot", slot_of(F.col("index"), count, key)).drop("index").withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
-    ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot").write.options(**PACKED).partitionBy("shard").parquet(path)
 
 
 def read_from(spark: SparkSession, path: str, slot: int = 0, *, per_shard: int = PER_SHARD) -> DataFrame:
@@ -86,12 +106,13 @@ def read_from(spark: SparkSession, path: str, slot: int = 0, *, per_shard: int =
     return spark.read.schema(SHARD_COLUMNS).parquet(path).where((F.col("shard") >= slot // per_shard) & (F.col("slot") >= slot))
 
 
-def training_order(docs: DataFrame, *, key: int = 2026, stride: int = STRIDE, per_shard: int = PER_SHARD) -> DataFrame:
+def training_order(docs: DataFrame, *, key: int = 2026, stride: int = STRIDE, per_shard: int = PER_SHARD, folder: str | None = None) -> DataFrame:
     """Write all texts as shards and return their sequences: shard, slot, place in the shard in bytes, document, piece, ids.
 
     A null or empty text is one sequence of end marks; repeated rows are written as often as they occur.
     """
     path = new_work_dir(docs.sparkSession, "training-order")
-    write_shards(byte_sequences(docs, stride), path, key=key, per_shard=per_shard)
-    place = (F.col("slot") % per_shard * stride).alias("offset")
+    sequences = stored(token_sequences(docs, stride, folder), "token-sequences", **PACKED)  # numbering reads them twice
+    write_shards(sequences, path, key=key, per_shard=per_shard)
+    place = (F.col("slot") % per_shard * (stride * ID.itemsize)).alias("offset")
     return read_from(docs.sparkSession, path, per_shard=per_shard).select("shard", "slot", place, "doc_id", "piece", "n_tokens", "tokens")
