@@ -23,15 +23,18 @@ SAMPLE = 3000
 #: The commonest words, and character runs of each length, that the model keeps for each language.
 WORDS, RUNS = 30_000, 15_000
 LONGEST_RUN = 5
+#: Least share of a text's words that its language is known to use.  Held-out texts have 0.5 to 1, most texts in an unlearned language 0.2 to 0.4.
+FAMILIAR = 0.5
 
 
 @dataclass
 class Model:
-    """Log frequencies by language of words (by fingerprint, sorted) and of character runs."""
+    """Log frequencies by language of words (by fingerprint, sorted) and of character runs, and which words a language uses."""
 
     languages: list[str]
     prints: np.ndarray
     scores: np.ndarray
+    used: np.ndarray
     words: dict[str, int]
     runs: list[dict[str, int]]
     run_scores: list[np.ndarray]
@@ -77,7 +80,7 @@ def fit(labelled: DataFrame, *, sample: int = SAMPLE, words: int = WORDS, runs:
         F.sequence(F.lit(1), F.length(padded) - size + 1), lambda i: F.struct(F.lit(size).alias("size"), padded.substr(i, F.lit(size)).alias("gram"))))
     words_of = words_of.persist()
     pieces = words_of.select("lang", "n", F.explode(F.concat(*[F.coalesce(cut(s), F.array().cast("array<struct<size:int,gram:string>>")) for s in range(1, LONGEST_RUN + 1)])).alias("g"))
-    grams = pieces.groupBy("lang", "g.size", "g.gram").agg(F.sum("n").alias("n"))
+    grams = pieces.where("g.gram != ' '").groupBy("lang", "g.size", "g.gram").agg(F.sum("n").alias("n"))
     every = words_of.select("lang", "size", "gram", "n").unionByName(grams.select("lang", "size", "gram", "n"))
     best = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram"))
     rows = every.withColumn("place", best).where(f"place <= if(size = 0, {words}, {runs})").select("lang", "size", "gram", "n").collect()
@@ -93,15 +96,16 @@ def _model(languages: list[str], rows: list) -> Model:
     counts = [np.full((len(t), len(languages)), 0.5) for t in tables]
     for r in rows:
         counts[r["size"]][tables[r["size"]][r.gram], number[r.lang]] += r.n
+    used = counts[0] > 0.5
     scores = [np.log(c / c.sum(axis=0)) if len(c) else c for c in counts]
     prints = fingerprints(scan(pa.array(list(tables[0]), pa.string())))
     by = np.argsort(prints)
     place = {word: int(i) for word, i in zip(tables[0], np.argsort(by))}
-    return Model(languages, prints[by], scores[0][by], place, tables[1:], scores[1:])
+    return Model(languages, prints[by], scores[0][by], used[by], place, tables[1:], scores[1:])
 
 
 def classify(texts: pa.Array, model: Model) -> dict:
-    """The likeliest language of each text and its share of the likelihood."""
+    """The likeliest language of each text, its share of the likelihood, and the share of words that the language is known to use."""
     words = scan(texts)
     prints, of = fingerprints(words), words.texts()
     at = np.minimum(np.searchsorted(model.prints, prints), len(model.prints) - 1)
@@ -110,10 +114,13 @@ def classify(texts: pa.Array, model: Model) -> dict:
     spelt = [words.data[words.starts[i] : words.ends[i]].tobytes().decode("utf-8", "replace") for i in new[first]]
     at[new] = len(model.prints) + which
     scores = np.concatenate((model.scores, *[model.unseen(w)[None] for w in spelt]))
+    known = [model.words.get(w.lower()) for w in spelt]
+    used = np.concatenate((model.used, *[(np.zeros_like(model.used[0]) if i is None else model.used[i])[None] for i in known]))
     totals = np.stack([np.bincount(of, scores[at, k], len(texts)) for k in range(len(model.languages))], axis=1)
     best = totals.argmax(axis=1)
     share = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-    return {"lang": [model.languages[i] for i in best], "score": share}
+    familiar = np.bincount(of, used[at, best[of]], len(texts)) / np.maximum(1, words.counts())
+    return {"lang": [model.languages[i] for i in best], "score": share, "familiar": familiar}
 
 
 def _classified(docs: DataFrame, model: Model, keep: list[str]) -> tuple[DataFrame, Column]:
@@ -121,7 +128,7 @@ def _classified(docs: DataFrame, model: Model, keep: list[str]) -> tuple[DataFra
     sent = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     mapped = map_texts(docs.withColumn("has letters", letters), lambda: lambda texts: classify(texts, sent.value),
-                       "lang string, score double", keep=[*keep, "has letters"])
+                       "lang string, score double, familiar double", keep=[*keep, "has letters"])
     return mapped, F.col(f"row.c{len(keep)}")
 
 
@@ -146,10 +153,10 @@ def language_report(docs: DataFrame) -> DataFrame:
     return with_language(docs.select("doc_id", "text"), model, keep=["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def in_known_language(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents, all columns, whose language one learned language explains best by far."""
+def in_known_language(docs: DataFrame, least: float = 0.5, familiar: float = FAMILIAR) -> DataFrame:
+    """The documents, all columns, that one learned language explains best by far and whose words it mostly knows."""
     model = fit(docs.select("doc_id", "text", "lang"))
     if not model.languages:
         return docs.limit(0)
     mapped, known = _classified(docs, model, docs.columns)
-    return restored(mapped.where(known & (F.col("result.score") >= least)), docs.columns)
+    return restored(mapped.where(known & (F.col("result.score") >= least) & (F.col("result.familiar") >= familiar)), docs.columns)
