@@ -36,10 +36,23 @@ ENDS = ({tag: ({"p"}, {"table", "td", "th", "li", "div", "body"}) for tag in (AP
 WIDEST = 40
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]{0,4000}+"|'[^']{0,4000}+')*+>|[^>]*+(?:>|\Z))""", re.DOTALL)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/>])(?!\s*=\s*["']?until-found)|(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
+_MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
+_UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 _START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element's own attributes hide it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" and value.strip().lower() != "until-found") or (name == "style" and _UNSHOWN.search(unescape(value))):
+            return True
+    return False
+
+
 class Lines:
     """Text in the making: white space runs together, and gaps come only between texts."""
 
@@ -111,7 +124,7 @@ class Page:
                 if self.open[k].tag in beyond:
                     break
         above = self.open[-1]
-        hidden = above.hidden or tag in UNSEEN or (len(attributes) > 7 and _HIDDEN.search(attributes) is not None)
+        hidden = above.hidden or tag in UNSEEN or (len(attributes) > 6 and hides(attributes))
         if not hidden:
             if tag == "br":
                 above.to.apart(min(2, above.to.gap + 1))
