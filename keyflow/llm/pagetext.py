@@ -35,7 +35,8 @@ ENDS = ({tag: ({"p"}, {"table", "td", "th", "li", "div", "body"}) for tag in (AP
 #: A cell wider than this doesn't widen its column.
 WIDEST = 40
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^"'>]|"[^"]{0,4000}+"|'[^']{0,4000}+')*+>|[^>]*+(?:>|\Z))""", re.DOTALL)
+# A quote that is never closed is part of an unquoted value; only the page's last quote of a kind can be one.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+(?:>|\Z))""", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 _MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)

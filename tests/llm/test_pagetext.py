@@ -14,6 +14,7 @@ CASES = [
      "Name         Age\nAnn          7\nBartholomew  12\n\nend"),
     ("<div hidden>no</div><div style='display: none'><p>no</p></div><p data-x='a > b' title=\"hidden\">yes</p><template>no</template>", "yes"),
     ('<a title="The hidden life of trees">a</a> <div class="nav hidden md:flex">b</div><p data-css="display:none">c<p HIDDEN=>no<p style="color:red; Display : none">no', "a\nb\n\nc"),
+    ("x<iframe srcdoc='" + "<p>no</p>" * 1000 + "'></iframe><b data-x=\"" + "<i>no</i>" * 1000 + '">y</b>', "xy"),
     ("a<!-- <p>no</p> -->b<!-- open <p>no", "ab"),
     ("<pre>  two\n   lines</pre>", "  two\n   lines"),
     ("<div>a</div><div>b</div></div></p>c <3 d", "a\nb\n\nc <3 d"),
