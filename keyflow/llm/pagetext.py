@@ -22,7 +22,13 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements whose content is no markup and never shown.
 RAW = set("script style".split())
 #: Elements that show nothing.
-UNSEEN = set("head title template noscript noframes iframe object video audio canvas svg math datalist select".split())
+UNSEEN = set("head title template noscript noframes iframe video audio canvas datalist annotation annotation-xml".split())
+#: Elements of drawings that show nothing where they stand.
+UNDRAWN = set("desc defs metadata symbol clippath mask pattern marker".split())
+#: Elements of drawings whose own text is not drawn.
+SHAPES = set("svg g switch".split())
+#: Elements of formulas whose parts stand apart.
+FORMULA = set("mfrac msup msub msubsup munder mover munderover mroot mtable mtr".split())
 #: Elements with an empty line around them.
 APART = set("p h1 h2 h3 h4 h5 h6 blockquote ul ol dl table pre figure article section hr fieldset".split())
 #: Elements on lines of their own.
@@ -54,6 +60,11 @@ def hides(attributes: str) -> bool:
     return False
 
 
+def has(attributes: str, name: str) -> bool:
+    """Whether an element has an attribute of that name."""
+    return any(found[0].lower() == name for found in _ATTRIBUTE.findall(attributes))
+
+
 class Lines:
     """Text in the making: white space runs together, and gaps come only between texts."""
 
@@ -95,6 +106,7 @@ class Element:
     to: Lines
     indent: str = ""
     number: int = 0
+    marked: bool = False
     rows: list[list[str]] = field(default_factory=list)
 
 
@@ -125,13 +137,18 @@ class Page:
                 if self.open[k].tag in beyond:
                     break
         above = self.open[-1]
-        hidden = above.hidden or tag in UNSEEN or (len(attributes) > 6 and hides(attributes))
+        drawn, chosen = bool(self.count.get("svg")), tag == "option" and bool(self.count.get("select"))
+        hidden = above.hidden or tag in UNSEEN or (drawn and tag in UNDRAWN) or (len(attributes) > 6 and hides(attributes))
         if not hidden:
             if tag == "br":
                 above.to.apart(min(2, above.to.gap + 1))
+            elif drawn and tag == "text":
+                above.to.apart(1)
+            elif above.tag in FORMULA:
+                above.to.space = True
             elif tag in APART or tag in LINES:
                 above.to.apart(1 if tag in LINES or (tag in ("ul", "ol") and self.count.get("li")) else 2)
-        if tag in VOID:
+        if tag in VOID or (attributes.endswith("/>") and (drawn or tag in ("svg", "math") or self.count.get("math"))):
             return
         new = Element(tag, hidden, above.to, above.to.indent)
         if tag == "ol" and (first := _START.search(attributes)):
@@ -146,8 +163,9 @@ class Page:
             new.to.indent += " " * len(mark)
         elif not hidden and tag == "tr":
             self._table().rows.append([])
-        elif not hidden and tag in ("td", "th"):
+        elif not hidden and (tag in ("td", "th", "select") or chosen):
             new.to = Lines()
+            new.marked = tag in ("select", "option") and has(attributes, "multiple" if tag == "select" else "selected")
         self.open.append(new)
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -178,6 +196,16 @@ class Page:
                     table.rows.append([])
                 table.rows[-1].append(" ".join(old.to.text().split()))
                 continue
+            if old.tag == "option" and (choice := next((e for e in reversed(self.open) if e.tag == "select"), None)):
+                text = " ".join(old.to.text().split())
+                if choice.marked or old.marked or not choice.rows:  # a list shows all options, a menu the last selected or else the first
+                    choice.rows = [*choice.rows, [text]] if choice.marked else [[text]]
+                continue
+            if old.tag == "select":
+                for k, (text,) in enumerate(old.rows):
+                    self.open[-1].to.apart(1) if k else None
+                    self.open[-1].to.add(text)
+                continue
             old.to.indent = old.indent
             if old.tag == "table" and any(any(row) for row in old.rows):
                 old.to.apart(2)
@@ -187,7 +215,7 @@ class Page:
 
     def say(self, text: str) -> None:
         top = self.open[-1]
-        if text and not top.hidden:
+        if text and not top.hidden and top.tag not in SHAPES:
             if top.tag in ("table", "tr", "tbody", "thead", "tfoot") and text.isspace():
                 return
             top.to.add(unescape(text) if "&" in text else text, kept=bool(self.count.get("pre")) and not text.isspace())

@@ -15,6 +15,10 @@ CASES = [
     ("<div hidden>no</div><div style='display: none'><p>no</p></div><p data-x='a > b' title=\"hidden\">yes</p><template>no</template>", "yes"),
     ('<a title="The hidden life of trees">a</a> <div class="nav hidden md:flex">b</div><p data-css="display:none">c<p HIDDEN=>no<p style="color:red; Display : none">no', "a\nb\n\nc"),
     ("x<iframe srcdoc='" + "<p>no</p>" * 1000 + "'></iframe><b data-x=\"" + "<i>no</i>" * 1000 + '">y</b>', "xy"),
+    ("<p>so <math><mfrac><mi>a</mi><mn>2</mn></mfrac><mo>=</mo><mi>b</mi><annotation>no</annotation></math> holds", "so a 2=b holds"),
+    ("<svg><title>no</title><defs><text>no</text></defs><desc/><path d='M0'/><g><text x=1>North</text> <text>South</text></g></svg>", "North\nSouth"),
+    ("in <select name=c><option>Red<option selected>Blue<option>Green</select> or <select><option>One</option><option>Two</option></select>!", "in Blue or One!"),
+    ("<select multiple><option>One<option>Two</select>", "One\nTwo"), ("<object data=x.swf><param name=a>instead</object>", "instead"),
     ("a<!-- <p>no</p> -->b<!-- open <p>no", "ab"),
     ("<pre>  two\n   lines</pre>", "  two\n   lines"),
     ("<div>a</div><div>b</div></div></p>c <3 d", "a\nb\n\nc <3 d"),
