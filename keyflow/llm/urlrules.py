@@ -92,12 +92,14 @@ def judge(urls: DataFrame, labelled: DataFrame, rules: list[tuple[str, str, str]
 def url_report(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """The verdict on each page's address.
 
-    Rules are learned from labels(doc_id, quality, toxic) of pages with that
-    number: toxic or poor ones are to be blocked.
+    Rules are learned from labels(doc_id, quality, toxic) of the documents that
+    pages show: toxic or poor ones are to be blocked.  The last number in an
+    address's path is its document's.
     """
     bad = (F.coalesce("toxic", F.lit(0)) == 1) | (F.coalesce("quality", F.lit(1)) == 0)
-    known = labels.select(F.col("doc_id").alias("page_id"), F.when(bad, "block").otherwise("allow").alias("verdict"))
-    labelled = pages.select("page_id", "url").join(known, "page_id").select("url", "verdict")
+    known = labels.select("doc_id", F.when(bad, "block").otherwise("allow").alias("verdict"))
+    shown = F.regexp_extract(host_and_path(F.col("url"))[1], r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+    labelled = pages.select("url", shown.alias("doc_id")).join(known, "doc_id").select("url", "verdict")
     judged = judge(pages, labelled).withColumnRenamed("url", "judged url")
     return pages.select("page_id", "url").join(judged, F.col("url").eqNullSafe(F.col("judged url"))).select(
         "page_id", "host", "path", "rule", "verdict", "learned_rule")
