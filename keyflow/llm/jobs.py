@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflow.llm import bytepairs, decontamination, languages, licences, nearduplicates, neighbours, pagetext, sharding, trainingorder, urlrules
+from keyflow.llm import (bytepairs, decontamination, languages, licences, nearduplicates, neighbours, pagetext, ranking, sharding, tokenalignment,
+                         trainingorder, urlrules, webarchive)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,18 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document."""
     return sharding.placement(_table(spark, folder, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie to each other in every document."""
+    return tokenalignment.alignment_report(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return ranking.best_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages, written to web archives and read back through their index."""
+    return webarchive.archive_report(_table(spark, folder, "pages"))
