@@ -1,18 +1,19 @@
-"""User-defined folds per key, in arrival order, that still split a busy key.
+"""User-defined folds per key, in arrival order.
 
 ``step(state, row) -> state`` folds one row into a tuple state starting from
-``zero``.  ``combine(a, b)`` must return the state of folding the rows behind
-``a`` followed by the rows behind ``b``; with it a key's rows can be cut into
-consecutive segments, folded per segment in parallel, and the few segment
-states combined in order.  Without such a function a fold cannot be split, and
-a key holding a third of the log would land in one task, so none is offered;
-built-in aggregates cover the common folds (count, sum, greatest time).
+``zero``.  With ``combine(a, b)``, which returns the state of folding the rows
+behind ``a`` followed by those behind ``b``, a key's rows are cut into
+consecutive segments that are folded side by side, so a busy key takes many
+tasks.  A fold that can't be cut so needs no such function: its rows come
+sorted and are read as a stream, so that a key of any length takes little
+memory, but a busy key takes one task as long as it does.  Built-in aggregates
+cover the common folds (count, sum, greatest time).
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import pandas as pd
@@ -51,16 +52,37 @@ def _segment_combiner(key: str, combine: Callable, names: list[str]):
     return run
 
 
+def _sorted_folder(key: str, zero: tuple, step: Callable, names: list[str]):
+    """Folds rows sorted by key and order, batch after batch; only the state of one key is held."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        folding: list = []  # the key and its state
+        for pdf in batches:
+            done = []
+            for own, row in zip(pdf[key].tolist(), pdf.itertuples(index=False)):
+                if not folding or folding[0] != own:
+                    done += [(folding[0], *folding[1])] if folding else []
+                    folding = [own, tuple(zero)]
+                folding[1] = tuple(step(folding[1], row))
+            yield pd.DataFrame(done, columns=[key, *names])
+        if folding:
+            yield pd.DataFrame([(folding[0], *folding[1])], columns=[key, *names])
+    return run
+
+
 def fold_by_key(df: DataFrame, key: str, order: Sequence[str], zero: tuple, step: Callable,
-                combine: Callable, state_schema: str, segments: Segments | None = None) -> DataFrame:
+                combine: Callable | None, state_schema: str, segments: Segments | None = None) -> DataFrame:
     """One row per key: ``key`` and the folded state (columns of ``state_schema``).
 
     Rows reach ``step`` as named tuples of ``df``'s columns, in ``order``.
+    Keys must be non-null.
     """
     order = list(order)
     state = T.StructType.fromDDL(state_schema)
     names = [f.name for f in state.fields]
     key_type = df.schema[key].dataType.simpleString()
+    if combine is None:
+        rows = df.repartition(key).sortWithinPartitions(key, *order)
+        return rows.mapInPandas(_sorted_folder(key, zero, step, names), f"{key} {key_type}, {state_schema}")
     d = in_segments(df, order[0], segments)
     partial_schema = f"{key} {key_type}, {_SEG} int, {state_schema}"
     partials = d.groupBy(key, _SEG).applyInPandas(_segment_folder(key, order, zero, step, names), partial_schema)

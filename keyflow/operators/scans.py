@@ -22,10 +22,15 @@ from keyflow.session import shared_root
 SEGMENT = "_segment"
 
 
-def in_segments(df: DataFrame, order: str | Column, segments: Segments | None) -> DataFrame:
-    """The rows, stored once, with the number of the range of ``order`` they fall in."""
+def in_segments(df: DataFrame, order: str | Column, segments: Segments | None, keys: Sequence[str] = ()) -> DataFrame:
+    """The rows, stored once, with the number of the range of ``order`` they fall in.
+
+    There are as many ranges as segments, and at least one for each core.  Rows
+    of many keys with one and the same ``order`` are split by ``keys``.
+    """
     shared_root(df.sparkSession)
-    ranges = df.repartitionByRange(segments.count if segments else 1, order)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    ranges = df.repartitionByRange(max(segments.count if segments else 1, cores), order, *keys)
     return ranges.withColumn(SEGMENT, F.spark_partition_id()).checkpoint(eager=True)
 
 
@@ -36,15 +41,12 @@ def _window(keys: Sequence[str], order: Sequence[str | Column], frame_end: int):
 
 def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                        aggs: dict[str, tuple[str, Column | None]],
-                       segments: Segments | None = None, before: DataFrame | None = None,
-                       inclusive: bool = True) -> DataFrame:
-    """Add, per row, aggregates over the key's rows up to and including it (or strictly before it).
+                       segments: Segments | None = None) -> DataFrame:
+    """Add, per row, aggregates over the key's rows up to and including it.
 
     ``aggs`` maps an output name to ``("count", None)``, ``("sum", col)`` or
     ``("max", col)``.  ``segments`` (cut on the first order column) splits hot
     keys; counts and sums of earlier segments are added, maxima combined.
-    ``before`` holds each key's aggregates over earlier rows, under their output
-    names; they join the summary of the segments, not the rows.
     """
     keys = list(keys)
     order = list(order)
@@ -56,7 +58,7 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
             return F.sum(col).over(w)
         return F.max(col).over(w)
 
-    d = in_segments(df, order[0], segments)
+    d = in_segments(df, order[0], segments, keys)
     summary_aggs = []
     for n, (kind, col) in aggs.items():
         if kind == "count":
@@ -66,8 +68,6 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         else:
             summary_aggs.append(F.max(col).alias(f"_s_{n}"))
     summary = d.groupBy(*keys, SEGMENT).agg(*summary_aggs)
-    if before is not None:
-        summary = summary.unionByName(before.select(*keys, F.lit(-1).alias(SEGMENT), *[F.col(n).alias(f"_s_{n}") for n in aggs]))
     earlier = _window(keys, [SEGMENT], -1)
     carry_cols = []
     for n, (kind, _) in aggs.items():
@@ -75,14 +75,13 @@ def running_aggregates(df: DataFrame, keys: Sequence[str], order: Sequence[str |
         carry_cols.append(f(F.col(f"_s_{n}")).over(earlier).alias(f"_c_{n}"))
     carry = summary.select(*keys, SEGMENT, *carry_cols)
     joined = d.join(carry, [*keys, SEGMENT], "inner")
-    w = _window([*keys, SEGMENT], order, Window.currentRow if inclusive else -1)
+    w = _window([*keys, SEGMENT], order, Window.currentRow)
     outs = []
     for n, (kind, col) in aggs.items():
         run = within(n, kind, col, w)
         if kind == "max":
             outs.append(F.greatest(F.col(f"_c_{n}"), run).alias(n))
         else:
-            run = run if inclusive else F.coalesce(run, F.lit(0))
             outs.append((F.coalesce(F.col(f"_c_{n}"), F.lit(0)) + run).alias(n))
     return joined.select(*df.columns, *outs)
 
@@ -98,7 +97,7 @@ def carry_last(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     keys = list(keys)
     order = list(order)
     end = Window.currentRow if inclusive else -1
-    d = in_segments(df.withColumn("_v", value), order[0], segments)
+    d = in_segments(df.withColumn("_v", value), order[0], segments, keys)
     order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     summary = d.groupBy(*keys, SEGMENT).agg(
         F.max(F.when(F.col("_v").isNotNull(), F.struct(order_struct.alias("o"), F.col("_v").alias("v")))).alias("_last"))

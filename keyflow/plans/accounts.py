@@ -1,4 +1,4 @@
-"""What happened on each account: daily statements, declined withdrawals, unusual amounts and runs of withdrawals.
+"""What happened on each account: daily statements, declined withdrawals and what paid for the others, unusual amounts, runs of withdrawals and reminders.
 
 All jobs start from the valid transactions of ``bank_txns``, one row per record.
 """
@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.fold import fold_by_key
 from keyflow.operators.scans import SEGMENT, in_segments, running_aggregates
 from keyflow.operators.segments import Segments
@@ -28,6 +29,8 @@ JOBS = (
     "account_balance_with_declines",
     "unusual_transactions",
     "longest_withdrawal_run",
+    "trace_withdrawals_to_deposits",
+    "overdraft_reminders",
 )
 
 DAY_MS = 86_400_000
@@ -96,27 +99,67 @@ def _chain(outcomes: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["key", "_segment", "start", "known", "accepted", "declined", "balance"])
 
 
-def balances_with_declines(txns: DataFrame, segments: Segments | None = None) -> DataFrame:
-    """``(key, accepted, declined, balance)`` of txns(seq, key, amount), declining what an account can't cover.
+def _accept(rows: pd.DataFrame) -> pd.DataFrame:
+    """The transactions of a segment that its starting balance lets through."""
+    rows = rows.sort_values("seq")
+    balance, accepted = int(rows["start"].iloc[0]), []
+    for amount in rows["amount"].tolist():
+        accepted.append(amount >= 0 or balance + amount >= 0)
+        balance += amount * accepted[-1]
+    return rows.loc[accepted, ["seq", "key", "amount"]]
+
+
+def _settled(rows: DataFrame) -> DataFrame:
+    """The true starting balance and outcome of each account's segments.
 
     Each decision depends on the ones before it.  Still, a busy account is
     split: its segments are decided side by side from supposed balances, and
     only those whose true starting balance would change a decision are decided
     again.  Each pass settles at least the first such segment of every account.
     """
-    rows = in_segments(txns.select("seq", "key", "amount"), "seq", segments)
     decide = lambda started: started.groupBy("key", SEGMENT).applyInPandas(_decide, _OUTCOME).checkpoint()
     outcomes = decide(rows.withColumn("start", F.lit(0).cast("long")))
     while True:
         chained = outcomes.groupBy("key").applyInPandas(_chain, _CHAINED).checkpoint()
         open_ones = chained.where("not known").select("key", SEGMENT, "start")
         if open_ones.isEmpty():
-            break
+            return chained
         outcomes = outcomes.unionByName(decide(rows.join(open_ones, ["key", SEGMENT])))
+
+
+def balances_with_declines(txns: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """``(key, accepted, declined, balance)`` of txns(seq, key, amount), declining what an account can't cover."""
+    chained = _settled(in_segments(txns.select("seq", "key", "amount"), "seq", segments))
     return chained.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("declined").alias("declined"),
                                       F.max_by("balance", SEGMENT).alias("balance"))
 
 
+def payments(txns: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """``(withdrawal_seq, deposit_seq, key, amount)``: which deposits of txns(seq, key, amount) paid for each withdrawal, oldest money first.
+
+    Laid end to end, an account's deposits fill a line, and its accepted
+    withdrawals fill it again from the start.  A deposit pays what a withdrawal
+    shares with it, so wherever either begins, the two in force there are a
+    pair.  Running sums and maxima find these; no deposit meets all withdrawals.
+    """
+    rows = in_segments(txns.select("seq", "key", "amount"), "seq", segments)
+    started = rows.join(_settled(rows).select("key", SEGMENT, "start"), ["key", SEGMENT])
+    accepted = started.groupBy("key", SEGMENT).applyInPandas(_accept, "seq long, key string, amount long").where("amount != 0")
+    moves = accepted.select("seq", "key", (F.col("amount") < 0).alias("out"), F.abs("amount").alias("size"))
+    placed = running_aggregates(moves, ["key", "out"], ["seq"], {"end": ("sum", F.col("size"))}, segments=segments)
+    begun = placed.select("key", "out", (F.col("end") - F.col("size")).alias("at"), F.struct("end", "seq").alias("move"))
+    both = running_aggregates(begun, ["key"], ["at", "out"], {"deposit": ("max", F.when(~F.col("out"), F.col("move"))),
+                                                              "withdrawal": ("max", F.when(F.col("out"), F.col("move")))}, segments=segments)
+    paid = F.when(F.col("deposit").isNotNull() & F.col("withdrawal").isNotNull(), F.least("deposit.end", "withdrawal.end") - F.col("at"))
+    return both.withColumn("amount", paid).where("amount > 0").select(
+        F.col("withdrawal.seq").alias("withdrawal_seq"), F.col("deposit.seq").alias("deposit_seq"), "key", "amount")
+
+
+def trace_withdrawals_to_deposits(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Which deposits of ``bank_txns`` paid for each accepted withdrawal, to trace where the money came from."""
+    return payments(valid_transactions(spark, sf_dir), log_segments(spark, sf_dir, ["bank_txns"], segments))
+
+
 def account_balance_with_declines(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
     """Account balances when a withdrawal that the account can't cover is declined."""
     return balances_with_declines(valid_transactions(spark, sf_dir), log_segments(spark, sf_dir, ["bank_txns"], segments))
@@ -176,3 +219,28 @@ def longest_withdrawal_run(spark: SparkSession, sf_dir: str, segments: int | Non
                        _join_runs, "transactions long, first long, last long, longest long",
                        log_segments(spark, sf_dir, ["bank_txns"], segments))
     return runs.select("key", "transactions", "longest")
+
+
+# ---- reminders --------------------------------------------------------------------------------
+
+_NEVER = -(2**62)
+
+
+def _remind(state: tuple, row) -> tuple:
+    """An account's balance, reminders and the time of the last one after one more transaction."""
+    balance, reminders, last = state
+    balance += row.amount
+    if balance < 0 and row.time_ms - last >= DAY_MS:
+        return balance, reminders + 1, row.time_ms
+    return balance, reminders, last
+
+
+def overdraft_reminders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per account: its balance, and the reminders sent when each transaction into or within debt sends one, but no more than one a day.
+
+    Whether a reminder is due depends on when the last one was sent, so an
+    account's transactions are folded one after the other.
+    """
+    folded = fold_by_key(valid_transactions(spark, sf_dir), "key", ["seq"], (0, 0, _NEVER), _remind, None,
+                         "balance long, reminders long, last_ms long")
+    return folded.select("key", "balance", "reminders", millis_to_iso(F.when(F.col("reminders") > 0, F.col("last_ms"))).alias("last_reminder"))

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.records import distinct_records
-from keyflow.operators.segments import plan_segments
 from keyflow.operators.tables import aggregate_by_key, latest_by_key
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
+from keyflow.session import new_work_dir
 from keyflow.sources.logs import read_table
+from keyflow.sources.replay import SlicedLog
 from keyflow.sources.store import VersionedStore
 
 # The jobs of this module that take (spark, folder).
@@ -93,17 +94,18 @@ def merge_colour_choices(store: VersionedStore, run_id: str, records: DataFrame)
 
 
 def merge_new_records(log: DataFrame, merge, store: VersionedStore, slices: int | None = None) -> None:
-    """Merge what a log has beyond the last committed ``seq``, slice by slice."""
+    """Merge what a log has beyond the last committed ``seq``, slice by slice.
+
+    The new records are cut in one pass; each run then reads its own slice only.
+    """
     done = store.newest()
     new = log if done is None else log.where(F.col("seq") > int(done["run_id"]))
     newest = new.agg(F.max("seq")).first()[0]
     if newest is None:
         return
-    segments = plan_segments(new.select("seq"), "seq", count=slices, least=2)
-    for i in range(segments.count):
-        first, last = segments.range(i)
-        last = min(last, newest)
-        merge(store, str(last), distinct_records(new.where(F.col("seq").between(first, last))))
+    sliced = SlicedLog(new, new_work_dir(log.sparkSession, "new-records"), slices)
+    for i in range(sliced.slices):
+        merge(store, str(min(sliced.segments.range(i)[1], newest)), distinct_records(sliced.slice(i)))
 
 
 def word_count_incremental(spark: SparkSession, sf_dir: str, slices: int | None = None, out: str | None = None) -> DataFrame:

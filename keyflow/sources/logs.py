@@ -17,6 +17,9 @@ from keyflow.operators.records import distinct_records
 
 LOG_COLUMNS = ("seq", "log_partition", "log_offset", "ts", "producer_id", "producer_seq", "key", "value")
 
+#: What a micro-batch of a followed table reads at most (or one file), in bytes.
+BATCH_BYTES = 256 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a named table lies in a folder of Parquet tables."""
@@ -28,6 +31,17 @@ def read_table(spark: SparkSession, folder: str, name: str, columns: Sequence[st
     return df.select(*columns) if columns else df
 
 
+def follow_table(spark: SparkSession, folder: str, name: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table as a stream, read where it lies: what is there first, then files as they are added.
+
+    Files come in the order of their age, up to ``batch_bytes`` in a
+    micro-batch, so records are not in arrival order across batches.
+    """
+    path = table_path(folder, name)
+    pattern = f"{path[:-1]}[{path[-1]}]"  # unlike a plain path, a pattern may stand for a single file as well as a folder
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", str(batch_bytes)).parquet(pattern)
+
+
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None, *,
              stream: bool = False, **options) -> DataFrame:
     """A log in any format that Spark reads, as a table or as a stream."""

@@ -1,39 +1,41 @@
 """Streaming forms of the jobs, with durable state and exactly-once outputs.
 
-The ``*_query`` builders take a streaming DataFrame of log records (a
-replayed dump, see ``LogReplay``, or a Kafka topic read with
-``startingOffsets=earliest``), a checkpoint folder and an output folder, and
-return the ``DataStreamWriter`` to start with any trigger.  State lives under
-the checkpoint and every output is exactly-once.  The ``(spark, folder)`` jobs
-replay a stored log slice by slice, stopping and restarting from the checkpoint
-after each, then return the published result read back as a table.
+The ``*_query`` builders take a streaming DataFrame of log records (a table
+followed where it lies, see ``follow_table``, or a topic read from its start), a
+checkpoint folder and an output folder, and return the ``DataStreamWriter`` to
+start with any trigger.  State lives in Spark's state store under the
+checkpoint, and every output is exactly-once: rows that are never revised go
+through Spark's file sink, updates of a table through ``ChangelogSink``.
+
+Where a result depends on the order of arrival, each micro-batch must hold
+later records than the one before, as the batches of a topic do for each key.
+The ``(spark, folder)`` jobs of such results deliver a stored log slice by slice
+(``LogReplay``), stopping and restarting from the checkpoint after each.  The
+others follow the stored log itself.
 
 Copies of a record (rows sharing ``seq``) are dropped with a streaming
 deduplication keyed on ``seq``.  No watermark is set: late records must still
-count, so that state lives as long as the query (RocksDB keeps it on disk).
+count, so that state lives as long as the query.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keyflow.functions.instants import epoch_floor, millis_to_iso
 from keyflow.functions.render import enriched_text
-from keyflow.operators.changelogs import group_changes
-from keyflow.operators.records import distinct_records
-from keyflow.operators.scans import running_aggregates
-from keyflow.operators.segments import plan_segments
-from keyflow.operators.tables import latest_by_key
+from keyflow.operators.records import distinct_records, drop_redelivered
 from keyflow.plans import balances, colours, words
 from keyflow.plans.common import output_dir
-from keyflow.sources.logs import read_table
+from keyflow.sources.logs import LOG_COLUMNS, follow_table, read_table
 from keyflow.sources.replay import LogReplay, aligned
-from keyflow.sources.store import VersionedStore
-from keyflow.streaming.sinks import ChangelogSink, FanOutSink, ThroughLog, current_rows, read_changelog
+from keyflow.streaming.keyed import ENRICHED, GroupChanges, LiveProfiles, RunningTotals, WaitingPurchases, durable_state, with_state
+from keyflow.streaming.sinks import ChangelogSink, current_rows, read_changelog
 
 # The streaming jobs of this module that take (spark, folder).
 JOBS = (
@@ -43,19 +45,25 @@ JOBS = (
     "account_balance_changelog_stream",
     "overdraft_alerts_stream",
     "transaction_count_by_name_stream",
+    "drop_redelivered_transactions_stream",
     "favourite_colour_counts_stream",
     "favourite_colour_changelog_stream",
+    "colour_choices_through_log_stream",
     "latest_colour_by_user_stream",
     "latest_profiles_stream",
     "enrich_purchases_stream",
     "enrich_purchases_refreshing_table",
+    "hold_purchases_until_known_stream",
 )
 
+RECORD = "seq long, key string, value string"
+
 
 def run_to_end(writer: DataStreamWriter) -> None:
     """Run a query until it has processed everything available."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with durable_state(SparkSession.active()):
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def _by_slice(replays: list[LogReplay], legs: list[Callable[[], DataStreamWriter]]) -> None:
@@ -72,12 +80,12 @@ def _update_sink(df: DataFrame, checkpoint: str, path: str) -> DataStreamWriter:
             .foreachBatch(ChangelogSink(path)))
 
 
-def _append_files(df: DataFrame, checkpoint: str, path: str) -> DataStreamWriter:
-    return (df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-            .option("path", path))
+def _append_files(df: DataFrame, checkpoint: str, path: str, *by: str) -> DataStreamWriter:
+    writer = df.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint).option("path", path)
+    return writer.partitionBy(*by) if by else writer
 
 
-# ---- query builders: streaming records in, a writer to start out ----------------------------
+# ---- words ------------------------------------------------------------------------------------
 
 def word_count_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
     """Word counts of a stream of ``(seq, value)`` lines, published as a changelog under ``out``."""
@@ -85,263 +93,170 @@ def word_count_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamW
 
 
 def word_count_changelog_query(lines: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """One ``(seq, pos, word, count)`` row per token, published under ``out/rows``."""
-    said = words.tokens(distinct_records(lines)).withColumn("one", F.lit(1).cast("long"))
-    return _running_totals(said, checkpoint, out, "word", ["seq", "pos"], {"count": ("sum", "one")},
-                           lambda run: run.select("seq", "pos", "word", F.col("count").cast("long")))
+    """One ``(seq, pos, word, count)`` row per token, in files under ``out``."""
+    said = words.tokens(distinct_records(lines)).select("seq", "pos", "word", F.lit(1).cast("long").alias("one"))
+    counted = RunningTotals(["seq", "pos"], {"count": ("sum", "one")}, ["seq", "pos", "word", "count"])
+    return _append_files(with_state(said, "word", counted, "seq long, pos int, word string, count long"), checkpoint, out)
 
 
-def balance_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Account balances of a stream of ``(seq, key, value)`` transactions, as a changelog."""
-    valid = balances.parse_transactions(distinct_records(txns)).where(F.col("reason").isNull())
-    agg = (valid.groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
-                                    F.max("time_ms").alias("time_ms"))
-           .select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time")))
-    return _update_sink(agg, checkpoint, out)
+def word_count_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Word counts of ``text_lines`` kept current as a stream; published as a changelog."""
+    work = output_dir(spark, "word_count_stream", out)
+    run_to_end(word_count_query(follow_table(spark, sf_dir, "text_lines", "seq long, value string"), f"{work}/checkpoint", f"{work}/changelog"))
+    return current_rows(read_changelog(spark, f"{work}/changelog"), "word", ["count"])
 
 
-def transaction_rejects_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Rejected transactions with their reason, appended as Parquet files under ``out``."""
-    parsed = balances.parse_transactions(distinct_records(txns))
-    bad = parsed.where(F.col("reason").isNotNull()).select("seq", "key", "value", "reason")
-    return _append_files(bad, checkpoint, out)
+def _replay(spark: SparkSession, sf_dir: str, name: str, work: str, slices: int | None) -> LogReplay:
+    return LogReplay(read_table(spark, sf_dir, name, ["seq", "key", "value"]), f"{work}/source", slices)
 
 
-def _valid_amounts(txns: DataFrame) -> DataFrame:
-    return (balances.parse_transactions(distinct_records(txns)).where(F.col("reason").isNull())
-            .select("seq", "key", "amount", "time_ms", F.lit(1).cast("long").alias("one")))
+def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                                out: str | None = None) -> DataFrame:
+    """One running count per token of ``text_lines``, emitted as a stream."""
+    work = output_dir(spark, "word_count_changelog_stream", out)
+    replay = _replay(spark, sf_dir, "text_lines", work, slices)
+    _by_slice([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
 
 
-def balance_changelog_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """One balance row per valid transaction, published under ``out/rows``."""
-    return _running_totals(
-        _valid_amounts(txns), checkpoint, out, "key", ["seq"],
-        {"count": ("sum", "one"), "balance": ("sum", "amount"), "max_ms": ("max", "time_ms")},
-        lambda run: run.select("key", "seq", F.col("count").cast("long"), F.col("balance").cast("long"),
-                               millis_to_iso(epoch_floor("max_ms")).alias("time")))
+# ---- transactions -----------------------------------------------------------------------------
 
+PARSED = "seq long, key string, amount long, time_ms long, value string, reason string, usable boolean"
 
-def overdraft_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """One ``(seq, key, amount, balance)`` alert each time a balance falls below zero, published under ``out/rows``."""
-    fell = (F.col("balance") < 0) & (F.col("balance") - F.col("amount") >= 0)
-    return _running_totals(
-        _valid_amounts(txns), checkpoint, out, "key", ["seq"], {"balance": ("sum", "amount")},
-        lambda run: run.where(fell).select("seq", "key", "amount", F.col("balance").cast("long")))
 
+def parsed_transactions_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Parse a stream of ``(seq, key, value)`` transactions once, into files under ``out``.
 
-def name_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Per-name counts of a stream of unkeyed ``(seq, value)`` transactions, as a changelog."""
-    named = balances.names_of(distinct_records(records))
-    return _update_sink(named.groupBy("name").agg(F.count(F.lit(1)).alias("count")), checkpoint, out)
-
-
-class RunningTotalsSink:
-    """``foreachBatch`` writer of each row with its group's totals right after it (or right before it).
-
-    ``totals`` maps an output name to ``("sum", column)`` or ``("max", column)``;
-    the maximum of a struct that begins with the arrival order is the latest
-    value.  ``shape`` turns the rows with their totals into what is published.
-    Within a micro-batch the running totals are a segmented scan (built-in
-    window functions, so a busy group spreads over tasks); each group's totals
-    from earlier batches come from a stored table.  The rows are published first,
-    exactly once, then the new totals are committed under the batch id; a batch
-    replayed after a crash finds its rows published and commits the totals it
-    still lacks from the same earlier version.
+    Rows with ``usable = false`` are rejects, with their raw value and the reason.
     """
+    parsed = balances.parse_transactions(distinct_records(txns))
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return _append_files(parsed.select("seq", "key", "amount", "time_ms", value, "reason", F.col("reason").isNull().alias("usable")),
+                         checkpoint, out, "usable")
 
-    def __init__(self, store: VersionedStore, out: ChangelogSink | FanOutSink | ThroughLog, group: str, order: list[str],
-                 totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame], inclusive: bool = True):
-        self.store = store
-        self.out = out
-        self.group = group
-        self.order = order
-        self.totals = totals
-        self.shape = shape
-        self.inclusive = inclusive
 
-    def _running(self, batch: DataFrame, before: DataFrame | None) -> DataFrame:
-        aggs = {n: (kind, F.col(c)) for n, (kind, c) in self.totals.items()}
-        return running_aggregates(batch, [self.group], self.order, aggs, segments=plan_segments(batch, self.order[0]),
-                                  before=before, inclusive=self.inclusive)
+def balance_query(parsed: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Account balances of a stream of parsed transactions, as a changelog."""
+    agg = (parsed.where("usable").groupBy("key").agg(F.count(F.lit(1)).alias("count"), F.sum("amount").alias("balance"),
+                                                     F.max("time_ms").alias("time_ms"))
+           .select("key", "count", "balance", millis_to_iso(epoch_floor("time_ms")).alias("time")))
+    return _update_sink(agg, checkpoint, out)
 
-    def committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return self.store.committed(f"batch-{batch_id}")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.committed(batch.sparkSession, batch_id):
-            return
-        before = self.store.read("totals")
-        batch = batch.persist()
-        try:
-            if not self.out.committed(batch.sparkSession, batch_id):
-                self.out(self.shape(self._running(batch, before)), batch_id)
-            merge = {"sum": lambda c: F.sum(c).cast("long"), "max": F.max}
-            change = batch.groupBy(self.group).agg(*[merge[kind](c).alias(n) for n, (kind, c) in self.totals.items()])
-            if before is not None:
-                change = before.unionByName(change).groupBy(self.group).agg(
-                    *[merge[kind](n).alias(n) for n, (kind, _) in self.totals.items()])
-            self.store.commit(f"batch-{batch_id}", {"totals": change})
-        finally:
-            batch.unpersist()
+def _after_each(txns: DataFrame, totals: dict[str, tuple[str, str]]) -> DataFrame:
+    """Valid transactions of a stream with their account's totals right after each."""
+    valid = (balances.parse_transactions(distinct_records(txns)).where(F.col("reason").isNull())
+             .select("seq", "key", "amount", "time_ms", F.lit(1).cast("long").alias("one")))
+    columns = ["seq", "key", "amount", *totals]
+    return with_state(valid, "key", RunningTotals(["seq"], totals, columns),
+                      "seq long, key string, amount long, " + ", ".join(f"`{name}` long" for name in totals))
 
 
-def _each_batch(rows: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    return rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+def balance_changelog_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """One balance row per valid transaction, in files under ``out``."""
+    run = _after_each(txns, {"count": ("sum", "one"), "balance": ("sum", "amount"), "max_ms": ("max", "time_ms")})
+    return _append_files(run.select("key", "seq", "count", "balance", millis_to_iso(epoch_floor("max_ms")).alias("time")), checkpoint, out)
 
 
-def _running_totals(rows: DataFrame, checkpoint: str, out: str, group: str, order: list[str],
-                    totals: dict[str, tuple[str, str]], shape: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Publish rows with their running totals under ``out/rows``; the totals are kept in ``out/totals``."""
-    return _each_batch(rows, checkpoint, RunningTotalsSink(
-        VersionedStore(rows.sparkSession, f"{out}/totals"), ChangelogSink(f"{out}/rows"), group, order, totals, shape))
+def overdraft_query(txns: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """One ``(seq, key, amount, balance)`` alert each time a balance falls below zero, in files under ``out``."""
+    fell = (F.col("balance") < 0) & (F.col("balance") - F.col("amount") >= 0)
+    return _append_files(_after_each(txns, {"balance": ("sum", "amount")}).where(fell), checkpoint, out)
 
 
-def choice_changes(choices: DataFrame) -> DataFrame:
-    """Count changes of choices that come with their user's latest earlier one, ``held``; a choice older than that changes nothing."""
-    newer = choices.where(F.col("held").isNull() | (F.col("seq") > F.col("held.seq")))
-    return group_changes(newer.withColumn("old", F.col("held.colour")), "old", "colour")
+def name_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Per-name counts of a stream of unkeyed ``(seq, value)`` transactions, as a changelog."""
+    named = balances.names_of(distinct_records(records))
+    return _update_sink(named.groupBy("name").agg(F.count(F.lit(1)).alias("count")), checkpoint, out)
 
 
-def _colour_totals(records: DataFrame, checkpoint: str, out: str, shape: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Follow valid choices to the users of each colour.
+def account_balance_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Balances of ``bank_txns`` kept current as a stream.
 
-    Each micro-batch goes through a log of choices keyed by user
-    (``out/choices``) and a log of count changes (``out/changes``).  Each user's
-    choice is kept in ``out/users`` and each colour's count in ``out/totals``.
+    One query parses the log, once, and sets rejects aside; a second follows
+    what the first has written.
     """
-    spark = records.sparkSession
-    counts = RunningTotalsSink(VersionedStore(spark, f"{out}/totals"), ChangelogSink(f"{out}/rows"), "colour", ["seq", "step"],
-                               {"count": ("sum", "delta")}, shape)
-    users = RunningTotalsSink(VersionedStore(spark, f"{out}/users"), ThroughLog(ChangelogSink(f"{out}/changes"), counts), "user", ["seq"],
-                              {"held": ("max", "choice")}, choice_changes, inclusive=False)
-    choices = colours.valid_choices(distinct_records(records)).withColumn("choice", F.struct("seq", "colour"))
-    return _each_batch(choices, checkpoint, ThroughLog(ChangelogSink(f"{out}/choices", key="user"), users))
+    work = output_dir(spark, "account_balance_stream", out)
+    run_to_end(parsed_transactions_query(follow_table(spark, sf_dir, "bank_txns", RECORD), f"{work}/checkpoint-parsed", f"{work}/parsed"))
+    parsed = spark.readStream.schema(PARSED).parquet(f"{work}/parsed")
+    run_to_end(balance_query(parsed, f"{work}/checkpoint", f"{work}/changelog"))
+    return current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["count", "balance", "time"])
 
 
-def colour_count_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Users per colour, as a changelog under ``out/rows``; counts may fall to 0."""
-    return _colour_totals(records, checkpoint, out, lambda run: run.groupBy("colour").agg(
-        F.max_by("count", F.struct("seq", "step")).cast("long").alias("count")))
+def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                                     out: str | None = None) -> DataFrame:
+    """One balance row per valid transaction of ``bank_txns``, emitted as a stream."""
+    work = output_dir(spark, "account_balance_changelog_stream", out)
+    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
+    _by_slice([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
 
 
-def colour_changelog_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """``(seq, step, colour, count)`` for each change of a colour's count, under ``out/rows``."""
-    return _colour_totals(records, checkpoint, out,
-                          lambda run: run.select("seq", "step", "colour", F.col("count").cast("long")))
+def overdraft_alerts_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                            out: str | None = None) -> DataFrame:
+    """An alert for each transaction of ``bank_txns`` that takes its account from zero or more to below zero."""
+    work = output_dir(spark, "overdraft_alerts_stream", out)
+    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
+    _by_slice([replay], [lambda: overdraft_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
 
 
-def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Each user's latest upper-cased colour, as a changelog."""
-    choices = colours.upper_choices(records)  # a copy can't change a latest value
-    table = (choices.groupBy("user").agg(F.max(F.struct("seq", "colour")).alias("l"))
-             .select("user", F.col("l.colour").alias("colour"), F.col("l.seq").alias("seq")))
-    return _update_sink(table, checkpoint, out)
+def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Per-name counts of ``unkeyed_txns`` kept current as a stream."""
+    work = output_dir(spark, "transaction_count_by_name_stream", out)
+    run_to_end(name_count_query(follow_table(spark, sf_dir, "unkeyed_txns", "seq long, value string"), f"{work}/checkpoint", f"{work}/changelog"))
+    return current_rows(read_changelog(spark, f"{work}/changelog"), "name", ["count"])
 
 
-def latest_profiles_table(updates: DataFrame) -> DataFrame:
-    """The latest record per key of a profile stream (a null value is a delete)."""
-    live = updates.where(F.col("key").isNotNull())  # a copy can't change a latest value
-    return (live.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("l"))
-            .select("key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq")))
+def drop_redelivered_transactions_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                                         out: str | None = None) -> DataFrame:
+    """``bank_txns`` without producer retries, as a stream that forgets sends after a while."""
+    work = output_dir(spark, "drop_redelivered_transactions_stream", out)
+    replay = LogReplay(read_table(spark, sf_dir, "bank_txns", LOG_COLUMNS), f"{work}/source", slices)
+    _by_slice([replay], [lambda: _append_files(drop_redelivered(replay.stream(spark)), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
 
 
-def latest_profiles_query(updates: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """The current user table as a changelog; deletes are published as null values."""
-    return _update_sink(latest_profiles_table(updates), checkpoint, out)
+# ---- colours ----------------------------------------------------------------------------------
 
+CHOICE = "seq long, user string, colour string"
+CHANGE = "seq long, step int, colour string, delta long"
 
-def live_profiles(rows: DataFrame) -> DataFrame:
-    """Purchases with the profile ``live`` at each; both profile columns are null before the first version and after a delete."""
-    return rows.where("kind = 1").select(
-        "seq", "key", F.col("value").alias("purchase"), F.col("live.value").alias("profile"),
-        F.when(F.col("live.value").isNotNull(), F.col("live.seq")).alias("profile_seq"))
 
+def choices_log_query(records: DataFrame, checkpoint: str, out: str, buckets: int = 16) -> DataStreamWriter:
+    """Append each valid choice of a stream of ``(seq, value)`` records to a log, laid out by user in ``buckets`` folders."""
+    choices = colours.valid_choices(distinct_records(records)).select("seq", "user", "colour")
+    return _append_files(choices.withColumn("bucket", F.pmod(F.xxhash64("user"), F.lit(buckets)).cast("int")), checkpoint, out, "bucket")
 
-def _enriched(batch: DataFrame, left_style: bool) -> DataFrame:
-    rows = batch if left_style else batch.where(F.col("profile_seq").isNotNull())
-    text = enriched_text(F.col("purchase"), F.col("profile"), F.col("profile_seq").isNotNull(), left_style)
-    return rows.select("seq", "key", text.alias("value"))
 
+def choices_log(spark: SparkSession, path: str) -> DataFrame:
+    """The log of choices as a stream, from its start."""
+    return spark.readStream.schema(f"{CHOICE}, bucket int").parquet(path).drop("bucket")
 
-def enrichment_query(updates: DataFrame, purchases: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
-    """Purchases matched with the profile version applied before them; ``inner`` and ``left`` outputs.
 
-    Both streams hold ``(seq, key, value)`` records; both outputs are written
-    from the same micro-batch, each exactly once, under ``out/inner`` and
-    ``out/left``.
-    """
-    p = (distinct_records(updates).where(F.col("key").isNotNull())
-         .select("key", "seq", F.lit(0).alias("kind"), "value", F.struct("seq", "value").alias("version")))
-    u = (distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-         .select("key", "seq", F.lit(1).alias("kind"), "value"))
-    outputs = FanOutSink(out, {"inner": lambda b: _enriched(b, False), "left": lambda b: _enriched(b, True)})
-    return _each_batch(p.unionByName(u, allowMissingColumns=True), checkpoint, RunningTotalsSink(
-        VersionedStore(updates.sparkSession, f"{out}/profiles"), outputs, "key", ["seq", "kind"], {"live": ("max", "version")}, live_profiles))
+def colour_count_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Users per colour of a stream of choices, as a changelog; counts may fall to 0."""
+    changes = with_state(choices, "user", GroupChanges("colour"), CHANGE)
+    return _update_sink(changes.groupBy("colour").agg(F.sum("delta").alias("count")), checkpoint, out)
 
 
-# ---- jobs over stored logs: replay, stop, restart, read back ---------------------------------
+def colour_changes_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Append the count changes that each valid choice of a stream of records causes to a log."""
+    choices = colours.valid_choices(distinct_records(records)).select("seq", "user", "colour")
+    return _append_files(with_state(choices, "user", GroupChanges("colour"), CHANGE), checkpoint, out)
 
-def _replay(spark: SparkSession, sf_dir: str, name: str, work: str, slices: int | None) -> LogReplay:
-    return LogReplay(read_table(spark, sf_dir, name, ["seq", "key", "value"]), f"{work}/source", slices)
 
-
-def word_count_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                      out: str | None = None) -> DataFrame:
-    """Word counts of ``text_lines`` kept current as a stream; published as a changelog."""
-    work = output_dir(spark, "word_count_stream", out)
-    replay = _replay(spark, sf_dir, "text_lines", work, slices)
-    _by_slice([replay], [lambda: word_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
-    return current_rows(read_changelog(spark, f"{work}/changelog"), "word", ["count"])
+def colour_changelog_query(changes: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """``(seq, step, colour, count)`` for each change of a colour's count, in files under ``out``."""
+    counted = RunningTotals(["seq", "step"], {"count": ("sum", "delta")}, ["seq", "step", "colour", "count"])
+    return _append_files(with_state(changes, "colour", counted, "seq long, step int, colour string, count long"), checkpoint, out)
 
 
-def word_count_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                                out: str | None = None) -> DataFrame:
-    """One running count per token of ``text_lines``, emitted as a stream."""
-    work = output_dir(spark, "word_count_changelog_stream", out)
-    replay = _replay(spark, sf_dir, "text_lines", work, slices)
-    _by_slice([replay], [lambda: word_count_changelog_query(replay.stream(spark), f"{work}/checkpoint",
-                                                            f"{work}/output")])
-    return read_changelog(spark, f"{work}/output/rows").select("seq", "pos", "word", "count")
-
-
-def account_balance_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                           out: str | None = None) -> DataFrame:
-    """Balances of ``bank_txns`` kept current as a stream; rejects go to a separate output."""
-    work = output_dir(spark, "account_balance_stream", out)
-    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
-    _by_slice([replay], [
-        lambda: balance_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog"),
-        lambda: transaction_rejects_query(replay.stream(spark), f"{work}/checkpoint-rejects", f"{work}/rejects"),
-    ])
-    return current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["count", "balance", "time"])
-
-
-def account_balance_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                                     out: str | None = None) -> DataFrame:
-    """One balance row per valid transaction of ``bank_txns``, emitted as a stream."""
-    work = output_dir(spark, "account_balance_changelog_stream", out)
-    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
-    _by_slice([replay], [lambda: balance_changelog_query(replay.stream(spark), f"{work}/checkpoint",
-                                                         f"{work}/output")])
-    return read_changelog(spark, f"{work}/output/rows").select("key", "seq", "count", "balance", "time")
-
-
-def overdraft_alerts_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                            out: str | None = None) -> DataFrame:
-    """An alert for each transaction of ``bank_txns`` that takes its account from zero or more to below zero."""
-    work = output_dir(spark, "overdraft_alerts_stream", out)
-    replay = _replay(spark, sf_dir, "bank_txns", work, slices)
-    _by_slice([replay], [lambda: overdraft_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
-    return read_changelog(spark, f"{work}/output/rows").select("seq", "key", "amount", "balance")
-
-
-def transaction_count_by_name_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                                     out: str | None = None) -> DataFrame:
-    """Per-name counts of ``unkeyed_txns`` kept current as a stream."""
-    work = output_dir(spark, "transaction_count_by_name_stream", out)
-    replay = _replay(spark, sf_dir, "unkeyed_txns", work, slices)
-    _by_slice([replay], [lambda: name_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/changelog")])
-    return current_rows(read_changelog(spark, f"{work}/changelog"), "name", ["count"])
+def latest_choice_query(choices: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Each user's latest choice of a stream of choices, as a changelog."""
+    table = (choices.groupBy("user").agg(F.max(F.struct("seq", "colour")).alias("l"))
+             .select("user", F.col("l.colour").alias("colour"), F.col("l.seq").alias("seq")))
+    return _update_sink(table, checkpoint, out)
 
 
 def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
@@ -349,8 +264,9 @@ def favourite_colour_counts_stream(spark: SparkSession, sf_dir: str, slices: int
     """Per-colour user counts of ``colour_inputs`` kept current as a stream; counts can fall to 0."""
     work = output_dir(spark, "favourite_colour_counts_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _by_slice([replay], [lambda: colour_count_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
-    return current_rows(read_changelog(spark, f"{work}/output/rows"), "colour", ["count"])
+    _by_slice([replay], [lambda: choices_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"),
+                         lambda: colour_count_query(choices_log(spark, f"{work}/choices"), f"{work}/checkpoint", f"{work}/changelog")])
+    return current_rows(read_changelog(spark, f"{work}/changelog"), "colour", ["count"])
 
 
 def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
@@ -358,116 +274,146 @@ def favourite_colour_changelog_stream(spark: SparkSession, sf_dir: str, slices:
     """Every colour count change of ``colour_inputs`` (falls included), emitted as a stream."""
     work = output_dir(spark, "favourite_colour_changelog_stream", out)
     replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _by_slice([replay], [lambda: colour_changelog_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/output")])
-    return read_changelog(spark, f"{work}/output/rows").select("seq", "step", "colour", "count")
+    changes = lambda: spark.readStream.schema(CHANGE).parquet(f"{work}/changes")
+    _by_slice([replay], [lambda: colour_changes_query(replay.stream(spark), f"{work}/checkpoint-changes", f"{work}/changes"),
+                         lambda: colour_changelog_query(changes(), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
+
 
+def colour_choices_through_log_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                                      out: str | None = None) -> DataFrame:
+    """Each user's latest valid choice, by two streams with a log between them.
 
-def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                                 out: str | None = None) -> DataFrame:
+    The first goes on while the second rests, which then catches up.
+    """
+    work = output_dir(spark, "colour_choices_through_log_stream", out)
+    replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
+    for i in range(replay.slices):
+        replay.append(i, i + 1)
+        run_to_end(choices_log_query(replay.stream(spark), f"{work}/checkpoint-choices", f"{work}/choices"))
+        if i % 2 or i + 1 == replay.slices:
+            run_to_end(latest_choice_query(choices_log(spark, f"{work}/choices"), f"{work}/checkpoint", f"{work}/changelog"))
+    return current_rows(read_changelog(spark, f"{work}/changelog"), "user", ["colour", "seq"])
+
+
+def latest_colour_query(records: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Each user's latest upper-cased colour, as a changelog."""
+    return latest_choice_query(colours.upper_choices(records), checkpoint, out)  # a copy can't change a latest value
+
+
+def latest_colour_by_user_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Each user's latest upper-cased colour kept current as a stream."""
     work = output_dir(spark, "latest_colour_by_user_stream", out)
-    replay = _replay(spark, sf_dir, "colour_inputs", work, slices)
-    _by_slice([replay], [lambda: latest_colour_query(replay.stream(spark), f"{work}/checkpoint",
-                                                     f"{work}/changelog")])
+    run_to_end(latest_colour_query(follow_table(spark, sf_dir, "colour_inputs", "seq long, value string"), f"{work}/checkpoint", f"{work}/changelog"))
     return current_rows(read_changelog(spark, f"{work}/changelog"), "user", ["colour"])
 
 
-def latest_profiles_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
-                           out: str | None = None) -> DataFrame:
+# ---- profiles and purchases -------------------------------------------------------------------
+
+def latest_profiles_query(updates: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """The current user table as a changelog; deletes are published as null values."""
+    live = updates.where(F.col("key").isNotNull())  # a copy can't change a latest value
+    table = (live.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("l"))
+             .select("key", F.col("l.value").alias("value"), F.col("l.seq").alias("seq")))
+    return _update_sink(table, checkpoint, out)
+
+
+def latest_profiles_stream(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """The current user table kept as a stream; deletes are published as null values."""
     work = output_dir(spark, "latest_profiles_stream", out)
-    replay = _replay(spark, sf_dir, "user_profiles", work, slices)
-    _by_slice([replay], [lambda: latest_profiles_query(replay.stream(spark), f"{work}/checkpoint",
-                                                       f"{work}/changelog")])
+    run_to_end(latest_profiles_query(follow_table(spark, sf_dir, "user_profiles", RECORD), f"{work}/checkpoint", f"{work}/changelog"))
     rows = current_rows(read_changelog(spark, f"{work}/changelog"), "key", ["value", "seq"])
     return rows.where(F.col("value").isNotNull())
 
 
+def _usable(purchases: DataFrame) -> DataFrame:
+    return distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+
+
+def _merged(updates: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Profile records (kind 0) and purchases (kind 1) as one stream."""
+    profiles = distinct_records(updates).where(F.col("key").isNotNull())
+    return profiles.select("key", "seq", F.lit(0).alias("kind"), "value").union(_usable(purchases).select("key", "seq", F.lit(1).alias("kind"), "value"))
+
+
+def enrichment_query(updates: DataFrame, purchases: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Purchases matched with the profile version applied before them: ``(output, seq, key, value)`` in files under ``out``.
+
+    Both streams hold ``(seq, key, value)`` records.  Matches are written to
+    ``output=inner`` and all purchases to ``output=left``, in one write.
+    """
+    known = F.col("profile_seq").isNotNull()
+    text = lambda left: enriched_text(F.col("purchase"), F.col("profile"), known, left)
+    outputs = F.array(F.when(known, F.struct(F.lit("inner").alias("output"), text(False).alias("value"))),
+                      F.struct(F.lit("left").alias("output"), text(True).alias("value")))
+    matched = with_state(_merged(updates, purchases), "key", LiveProfiles(), ENRICHED)
+    return _append_files(matched.select("seq", "key", F.explode(F.array_compact(outputs)).alias("o")).select("o.output", "seq", "key", "o.value"),
+                         checkpoint, out, "output")
+
+
+def waiting_purchases_query(updates: DataFrame, purchases: DataFrame, checkpoint: str, out: str) -> DataStreamWriter:
+    """Purchases matched with their user's live profile or else the next one, in files under ``out``."""
+    return _append_files(with_state(_merged(updates, purchases), "key", WaitingPurchases(), ENRICHED), checkpoint, out)
+
+
+def _replayed_together(spark: SparkSession, sf_dir: str, work: str, slices: int | None) -> tuple[LogReplay, LogReplay]:
+    """Profile records and purchases, cut at the same places."""
+    logs = [read_table(spark, sf_dir, n, ["seq", "key", "value"]) for n in ("user_profiles", "user_purchases")]
+    cut = aligned(logs, slices)
+    return LogReplay(logs[0], f"{work}/profiles", slices, cut), LogReplay(logs[1], f"{work}/purchases", slices, cut)
+
+
 def enrich_purchases_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
                             out: str | None = None) -> DataFrame:
     """Purchases matched with the profile version applied before them; inner and left outputs from one read."""
     work = output_dir(spark, "enrich_purchases_stream", out)
-    profiles = read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"])
-    buys = read_table(spark, sf_dir, "user_purchases", ["seq", "key", "value"])
-    cut = aligned([profiles, buys], slices)
-    p_replay = LogReplay(profiles, f"{work}/profiles", slices, cut)
-    u_replay = LogReplay(buys, f"{work}/purchases", slices, cut)
-    _by_slice([p_replay, u_replay], [lambda: enrichment_query(p_replay.stream(spark), u_replay.stream(spark),
-                                                              f"{work}/checkpoint", f"{work}/outputs")])
-    parts = [read_changelog(spark, f"{work}/outputs/{n}").select(F.lit(n).alias("output"), "seq", "key", "value")
-             for n in ("inner", "left")]
-    return parts[0].unionByName(parts[1])
-
-
-class ProfileTableSink:
-    """``foreachBatch`` writer keeping a stored current profile table up to date.
-
-    Each batch's updated keys replace their rows (deletes remove them) in a new
-    committed version of the table; a replayed batch id is skipped.
-    """
+    profiles, purchases = _replayed_together(spark, sf_dir, work, slices)
+    _by_slice([profiles, purchases], [lambda: enrichment_query(profiles.stream(spark), purchases.stream(spark), f"{work}/checkpoint", f"{work}/outputs")])
+    return spark.read.parquet(f"{work}/outputs").select("output", "seq", "key", "value")
 
-    def __init__(self, store: VersionedStore):
-        self.store = store
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        old = self.store.read("users")
-        rows = batch.select("key", "value", "seq")
-        latest = latest_by_key(rows if old is None else old.unionByName(rows), "key", ["value"])
-        self.store.commit(f"batch-{batch_id}", {"users": latest.where(F.col("value").isNotNull()).select("key", "value", "seq")})
+def hold_purchases_until_known_stream(spark: SparkSession, sf_dir: str, slices: int | None = None,
+                                      out: str | None = None) -> DataFrame:
+    """Purchases with their user's profile; those of unknown users are held until a profile arrives."""
+    work = output_dir(spark, "hold_purchases_until_known_stream", out)
+    profiles, purchases = _replayed_together(spark, sf_dir, work, slices)
+    _by_slice([profiles, purchases], [lambda: waiting_purchases_query(profiles.stream(spark), purchases.stream(spark), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
 
 
-class RefreshingLookupSink:
-    """``foreachBatch`` writer joining purchases to the latest committed profile table."""
+class RefreshingLookup:
+    """``foreachBatch`` writer joining purchases to a user table that another query publishes, as it is by then."""
 
-    def __init__(self, store: VersionedStore, out: ChangelogSink):
-        self.store = store
+    def __init__(self, table: str, out: ChangelogSink):
+        self.table = table
         self.out = out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.store.read("users")
-        if table is None:
-            joined = batch.select("seq", "key", "purchase", F.lit(None).cast("string").alias("profile"))
-        else:
-            joined = batch.join(table.select("key", F.col("value").alias("profile")), "key", "left") \
-                .select("seq", "key", "purchase", "profile")
-        self.out(joined, batch_id)
-
-
-def profile_table_query(updates: DataFrame, checkpoint: str, store: VersionedStore) -> DataStreamWriter:
-    """Keep a stored current profile table (``store``, table ``users``) up to date from a profile stream."""
-    return (latest_profiles_table(updates).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(ProfileTableSink(store)))
+        try:
+            users = current_rows(read_changelog(batch.sparkSession, self.table), "key", ["value"])
+        except AnalysisException:  # nothing is published yet
+            users = batch.sparkSession.createDataFrame([], "key string, value string")
+        self.out(batch.join(users.withColumnRenamed("value", "profile"), "key", "left").select("seq", "key", "purchase", "profile"), batch_id)
 
 
-def refreshing_lookup_query(purchases: DataFrame, store: VersionedStore, checkpoint: str,
-                            out: str) -> DataStreamWriter:
-    """Join each micro-batch of purchases to the latest committed profile table in ``store``."""
-    u = (distinct_records(purchases).where(F.col("key").isNotNull() & F.col("value").isNotNull())
-         .select("seq", "key", F.col("value").alias("purchase")))
-    return (u.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .foreachBatch(RefreshingLookupSink(store, ChangelogSink(out))))
+def refreshing_lookup_query(purchases: DataFrame, table: str, checkpoint: str, out: str) -> DataStreamWriter:
+    """Join each micro-batch of purchases to the user table published under ``table``."""
+    used = _usable(purchases).select("seq", "key", F.col("value").alias("purchase"))
+    return (used.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+            .foreachBatch(RefreshingLookup(table, ChangelogSink(out))))
 
 
 def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices: int | None = None,
                                       out: str | None = None) -> DataFrame:
     """Purchases enriched against a profile table that a separate query keeps current.
 
-    One query maintains the stored user table from ``user_profiles``; another
-    follows ``user_purchases`` and joins each micro-batch to the latest
-    committed version of that table.  A purchase sees the table as refreshed up
-    to its slice.
+    One query publishes the user table from ``user_profiles``; another follows
+    ``user_purchases`` and joins each micro-batch to the table as published by
+    then.  A purchase sees the table as refreshed up to its slice.
     """
     work = output_dir(spark, "enrich_refreshing", out)
-    profiles = read_table(spark, sf_dir, "user_profiles", ["seq", "key", "value"])
-    buys = read_table(spark, sf_dir, "user_purchases", ["seq", "key", "value"])
-    cut = aligned([profiles, buys], slices)
-    p_replay = LogReplay(profiles, f"{work}/profiles", slices, cut)
-    u_replay = LogReplay(buys, f"{work}/purchases", slices, cut)
-    store = VersionedStore(spark, f"{work}/table")
-    for i in range(cut.count):
-        p_replay.append(i, i + 1)
-        u_replay.append(i, i + 1)
-        run_to_end(profile_table_query(p_replay.stream(spark), f"{work}/checkpoint-table", store))
-        run_to_end(refreshing_lookup_query(u_replay.stream(spark), store, f"{work}/checkpoint-enrich",
-                                           f"{work}/enriched"))
+    profiles, purchases = _replayed_together(spark, sf_dir, work, slices)
+    _by_slice([profiles, purchases], [
+        lambda: latest_profiles_query(profiles.stream(spark), f"{work}/checkpoint-table", f"{work}/table"),
+        lambda: refreshing_lookup_query(purchases.stream(spark), f"{work}/table", f"{work}/checkpoint-enrich", f"{work}/enriched")])
     return read_changelog(spark, f"{work}/enriched").select("seq", "key", "purchase", "profile")

@@ -53,6 +53,47 @@ def test_declined_withdrawals(spark, odd_dir, txns, segments):
     assert got == declines(txns)
 
 
+def paid(txns):
+    """Payments by queues: the oldest deposit goes first."""
+    balance, queues, out = Counter(), defaultdict(list), {}
+    for seq, key, amount, *_ in txns:
+        if amount >= 0 or balance[key] + amount >= 0:
+            balance[key] += amount
+            if amount > 0:
+                queues[key].append([seq, amount])
+            while amount < 0:
+                deposit = queues[key][0]
+                part = min(deposit[1], -amount)
+                out[seq, deposit[0]] = (key, part)
+                amount, deposit[1] = amount + part, deposit[1] - part
+                if not deposit[1]:
+                    queues[key].pop(0)
+    return out
+
+
+@pytest.mark.parametrize("segments", [None, 7])
+def test_withdrawals_are_traced_to_the_oldest_deposits(spark, odd_dir, txns, segments):
+    got = accounts.trace_withdrawals_to_deposits(spark, odd_dir, segments).collect()
+    assert {(r.withdrawal_seq, r.deposit_seq): (r.key, r.amount) for r in got} == paid(txns) and len(got) == len(paid(txns))
+
+
+def test_payments_of_one_busy_account(spark):
+    # Made-up amounts, zeros among them, that often empty the account.
+    rows = [(i, "busy" if i % 9 else "other", (i * 7919) % 41 - 20) for i in range(600)]
+    got = accounts.payments(spark.createDataFrame(rows, "seq long, key string, amount long"))
+    assert {(r.withdrawal_seq, r.deposit_seq): (r.key, r.amount) for r in got.collect()} == paid(rows)
+
+
+def test_reminders_come_once_a_day_at_most(spark, odd_dir, txns):
+    exp = {}
+    for _, key, amount, ms in txns:
+        balance, sent = exp.get(key, (0, []))
+        due = balance + amount < 0 and (not sent or ms - sent[-1] >= 86_400_000)
+        exp[key] = (balance + amount, sent + [ms] if due else sent)
+    got = {r.key: (r.balance, r.reminders, r.last_reminder) for r in accounts.overdraft_reminders(spark, odd_dir).collect()}
+    assert got == {key: (balance, len(sent), brute.iso(sent[-1]) if sent else None) for key, (balance, sent) in exp.items()}
+
+
 def test_declines_of_one_busy_account(spark):
     # Made-up amounts that keep the balance near zero, so most segments start from a balance nobody supposed.
     rows = [(i, "busy", (i * 7919) % 41 - 21) for i in range(400)]

@@ -33,3 +33,23 @@ def test_fold_applies_rows_in_order(spark):
     out = fold_by_key(df, "key", ["seq"], ("",), lambda s, r: (s[0] + r.v,), lambda a, b: (a[0] + b[0],),
                       "text string", seg)
     assert {r.key: r.text for r in out.collect()} == {"k": "abcd", "j": "z"}
+
+
+def test_a_fold_without_combine_reads_a_long_key_in_batches(spark):
+    # Made-up rows: one key takes most of them.
+    rows = [(i, "long" if i % 10 else f"k{i}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "seq long, key string, v long").repartition(5)
+    # The last row that changed the state decides about the next one, so halves can't be joined.
+    step = lambda state, row: (row.v, state[1] + 1) if row.v - state[0] >= 7 else state
+    expected = {}
+    for seq, key, v in rows:
+        last, n = expected.get(key, (-100, 0))
+        expected[key] = (v, n + 1) if v - last >= 7 else (last, n)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
+    try:
+        got = fold_by_key(df, "key", ["seq"], (-100, 0), step, None, "last long, n long").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert {r.key: (r.last, r.n) for r in got} == expected and len(got) == len(expected)
+    assert fold_by_key(df.limit(0), "key", ["seq"], (0, 0), step, None, "last long, n long").collect() == []

@@ -1,45 +1,67 @@
-"""Micro-batches whose rows depend on the latest earlier value of their key, kept between batches."""
+"""Streams whose rows depend on what their key's earlier micro-batches left in the state store."""
 
 import pytest
 
-from keyflow.sources.store import VersionedStore
-from keyflow.streaming.jobs import RunningTotalsSink, choice_changes, live_profiles
-from keyflow.streaming.sinks import ChangelogSink, ThroughLog, read_changelog
-
-
-def test_choices_lower_the_old_colour_then_raise_the_new_and_ignore_stale_rows(spark, work):
-    # Made-up choices of one user; the one numbered 2 comes a batch late.
-    batches = [[(3, "ann", "red"), (1, "ann", "blue")], [(2, "ann", "green"), (7, "ann", "red")], []]
-    sink = RunningTotalsSink(VersionedStore(spark, work + "/users"), ChangelogSink(work + "/changes"), "user", ["seq"],
-                             {"held": ("max", "choice")}, choice_changes, inclusive=False)
-    for i, rows in enumerate(batches):
-        sink(spark.createDataFrame(rows, "seq long, user string, colour string").selectExpr("*", "struct(seq, colour) as choice"), i)
-    got = {(r.seq, r.step, r.colour, r.delta) for r in read_changelog(spark, work + "/changes").collect()}
-    assert got == {(1, 1, "blue", 1), (3, 0, "blue", -1), (3, 1, "red", 1), (7, 0, "red", -1), (7, 1, "red", 1)}
-    assert [tuple(r.held) for r in VersionedStore(spark, work + "/users").read("totals").collect()] == [(7, "red")]
-
-
-def test_purchases_follow_profile_updates_and_deletes(spark, work):
-    # Made-up profile updates (kind 0) and purchases (kind 1) of one user; "stale" comes a batch late.
-    batches = [[(1, 0, "v1"), (2, 1, "p1"), (4, 0, None), (5, 1, "p2")], [(3, 0, "stale"), (6, 1, "p3"), (7, 0, "v2")], [(8, 1, "p4")]]
-    sink = RunningTotalsSink(VersionedStore(spark, work + "/profiles"), ChangelogSink(work + "/out"), "key", ["seq", "kind"],
-                             {"live": ("max", "version")}, live_profiles)
-    for i, rows in enumerate(batches):
-        frame = spark.createDataFrame([("u", *r) for r in rows], "key string, seq long, kind int, value string")
-        sink(frame.selectExpr("*", "if(kind = 0, struct(seq, value), null) as version"), i)
-    got = {(r.purchase, r.profile, r.profile_seq) for r in read_changelog(spark, work + "/out").collect()}
-    assert got == {("p1", "v1", 1), ("p2", None, None), ("p3", None, None), ("p4", "v2", 7)}
-
-
-def test_a_batch_through_a_log_goes_on_from_what_the_log_holds(spark, work):
-    class Dies(ChangelogSink):
-        def __call__(self, batch, batch_id):
-            raise RuntimeError("simulated crash after the log was written")
-
-    batch = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, n long")
-    log = ChangelogSink(work + "/log", key="k")
-    with pytest.raises(RuntimeError):
-        ThroughLog(log, Dies(work + "/out"))(batch, 0)
-    ThroughLog(log, ChangelogSink(work + "/out"))(batch, 0)
-    assert sorted((r.k, r.n) for r in read_changelog(spark, work + "/out").collect()) == [("a", 1), ("a", 2), ("b", 3)]
-    assert read_changelog(spark, work + "/log").count() == 3
+from keyflow.streaming import jobs
+from keyflow.streaming.sinks import current_rows, read_changelog
+
+
+@pytest.fixture
+def feed(spark, work):
+    """Appends rows to a folder, each time as one more micro-batch, and returns the folder as a stream."""
+    def put(name, schema, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{work}/{name}")
+        return spark.readStream.schema(schema).parquet(f"{work}/{name}")
+
+    return put
+
+
+def test_counts_follow_users_who_move_and_a_late_choice_changes_none(spark, feed, work):
+    # Made-up choices: ann leaves red for blue and returns; her choice of green, numbered 2, comes a batch late.
+    batches = [[(1, "ann", "blue"), (3, "ann", "red"), (4, "bob", "red")], [(2, "ann", "green"), (7, "bob", "blue")], [(9, "bob", "blue")]]
+    expected = [{"blue": 0, "red": 2}, {"blue": 1, "red": 1, "green": 0}, {"blue": 1, "red": 1, "green": 0}]
+    for rows, counts in zip(batches, expected):
+        choices = feed("choices", jobs.CHOICE, rows)
+        jobs.run_to_end(jobs.colour_count_query(choices, work + "/checkpoint", work + "/out"))
+        assert {r.colour: r["count"] for r in current_rows(read_changelog(spark, work + "/out"), "colour", ["count"]).collect()} == counts
+
+
+def test_purchases_follow_profile_updates_and_deletes_or_wait(spark, feed, work):
+    # Made-up records of one user; the profile "stale" comes a batch late, after its user was deleted.
+    profiles = [[(1, "u", "v1"), (4, "u", None)], [(3, "u", "stale"), (7, "u", "v2")], [(10, "u", None), (11, "w", "")]]
+    purchases = [[(2, "u", "p1"), (5, "u", "p2"), (5, "u", "p2"), (0, "w", "q1")], [(6, "u", "p3"), (8, "u", "p4"), (9, None, "x")], [(12, "u", "p5"), (13, "w", None)]]
+    for i in range(3):
+        streams = feed("profiles", jobs.RECORD, profiles[i]), feed("purchases", jobs.RECORD, purchases[i])
+        jobs.run_to_end(jobs.enrichment_query(*streams, work + "/checkpoint", work + "/out"))
+        jobs.run_to_end(jobs.waiting_purchases_query(*streams, work + "/checkpoint-waiting", work + "/waiting"))
+    outputs = spark.read.parquet(work + "/out").collect()
+    assert sorted(r.seq for r in outputs if r.output == "inner") == [2, 8]
+    assert sorted(r.seq for r in outputs if r.output == "left") == [0, 2, 5, 6, 8, 12]
+    waited = {(r.purchase, r.profile, r.profile_seq) for r in spark.read.parquet(work + "/waiting").collect()}
+    assert waited == {("p1", "v1", 1), ("p2", "v2", 7), ("p3", "v2", 7), ("p4", "v2", 7), ("q1", "", 11)}
+
+
+def test_totals_go_on_from_earlier_batches(spark, feed, work):
+    # Made-up transactions, out of order within a batch; one has no amount.
+    txn = lambda amount, day: f'{{"amount": {amount}, "time": "2026-03-{day:02d}T00:00:00Z"}}'
+    for rows in [[(2, "a", txn(-7, 1)), (1, "a", txn(5, 3)), (3, "b", "{}")], [(5, "a", txn(1, 2)), (4, "a", txn(2, 9)), (4, "a", txn(2, 9))]]:
+        txns = feed("txns", jobs.RECORD, rows)
+        jobs.run_to_end(jobs.balance_changelog_query(txns, work + "/checkpoint", work + "/out"))
+    got = sorted((r.seq, r["count"], r.balance, r.time[:10]) for r in spark.read.parquet(work + "/out").collect())
+    assert got == [(1, 1, 5, "2026-03-03"), (2, 2, -2, "2026-03-03"), (4, 3, 0, "2026-03-09"), (5, 4, 1, "2026-03-09")]
+
+
+def test_retries_are_dropped_within_and_across_batches_until_a_send_is_forgotten(spark, feed, work):
+    from datetime import datetime
+
+    from keyflow.operators.records import drop_redelivered
+
+    schema = "seq long, ts timestamp, producer_id long, producer_seq long, value string"
+    day = lambda month, d: datetime(2026, month, d)
+    # Made-up sends: 1 is retried in its batch and in the next, 2 is late, 3 moves the clock far on, 4 is older than what is remembered.
+    batches = [[(12, day(1, 1), 1, 1, "a"), (10, day(1, 1), 1, 1, "a"), (11, day(1, 1), 2, 1, "a")], [(13, day(1, 1), 1, 1, "a"), (14, day(1, 1), 1, 2, "b")],
+               [(15, day(8, 1), 1, 3, "c")], [(16, day(1, 1), 1, 1, "a"), (17, day(1, 2), 1, 4, "d"), (18, day(7, 1), 1, 5, "e")]]
+    for rows in batches:
+        sends = feed("sends", schema, rows)
+        jobs.run_to_end(jobs._append_files(drop_redelivered(sends), work + "/checkpoint", work + "/out"))
+    assert sorted(r.seq for r in spark.read.parquet(work + "/out").collect()) == [10, 11, 14, 15, 18]

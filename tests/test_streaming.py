@@ -30,8 +30,8 @@ def test_balance_streams(spark, odd_dir, logs, work):
     bt = logs["bank_txns"]
     assert {r["key"]: (r["count"], r["balance"], r["time"]) for r in
             rows(jobs.account_balance_stream(spark, odd_dir, out=work + "/a"))} == brute.balances(bt)
-    rejects = spark.read.parquet(work + "/a/rejects")
-    assert rejects.count() == sum(1 for r in bt if brute.parse_txn(r["key"], r["value"])[3] is not None)
+    rejects = spark.read.parquet(work + "/a/parsed").where("not usable")
+    assert rejects.where("reason is not null and amount is null").count() == sum(1 for r in bt if brute.parse_txn(r["key"], r["value"])[3] is not None)
     assert {r["seq"]: (r["key"], r["count"], r["balance"], r["time"]) for r in
             rows(jobs.account_balance_changelog_stream(spark, odd_dir, out=work + "/b"))} == brute.balance_changelog(bt)
 
@@ -147,33 +147,30 @@ def test_a_marker_whose_write_died_does_not_count(spark, work):
     assert [(r.k, r.n) for r in read_changelog(spark, work + "/out").collect()] == [("a", 1)]
 
 
-def test_running_count_sink_recovers_between_rows_and_totals(spark, work):
-    from keyflow.sources.store import VersionedStore
-    from keyflow.streaming.jobs import RunningTotalsSink
-
-    schema = "seq long, step int, colour string, delta long"
-    # Made-up count changes: user moves between colours.
-    batches = [
-        spark.createDataFrame([(1, 1, "red", 1), (2, 1, "red", 1), (3, 1, "blue", 1)], schema),
-        spark.createDataFrame([(4, 0, "red", -1), (4, 1, "blue", 1)], schema),
-        spark.createDataFrame([(5, 1, "red", 1)], schema),
-    ]
-
-    class DiesBeforeTotals(VersionedStore):
-        def commit(self, run_id, tables):
-            if run_id == "batch-1":
-                raise RuntimeError("simulated crash after the rows were published")
-            return super().commit(run_id, tables)
-
-    def sink(store_cls):
-        return RunningTotalsSink(store_cls(spark, work + "/totals"), ChangelogSink(work + "/rows"), "colour", ["seq", "step"],
-                                 {"count": ("sum", "delta")}, lambda run: run.drop("delta"))
-
-    sink(VersionedStore)(batches[0], 0)
-    with pytest.raises(RuntimeError):
-        sink(DiesBeforeTotals)(batches[1], 1)
-    sink(VersionedStore)(batches[1], 1)
-    sink(VersionedStore)(batches[2], 2)
-    rows = sorted((r.seq, r.step, r.colour, r["count"]) for r in read_changelog(spark, work + "/rows").collect())
-    assert rows == [(1, 1, "red", 1), (2, 1, "red", 2), (3, 1, "blue", 1), (4, 0, "red", 1), (4, 1, "blue", 2),
-                    (5, 1, "red", 2)]
+def test_streams_with_a_log_between_them_and_waiting_purchases(spark, odd_dir, logs, work):
+    expected = {}
+    for r in sorted(brute.valid_choices(logs["colour_inputs"])):
+        expected[r[1]] = (r[2], r[0])
+    got = jobs.colour_choices_through_log_stream(spark, odd_dir, slices=3, out=work + "/a")
+    assert {r["user"]: (r["colour"], r["seq"]) for r in rows(got)} == expected
+    log = spark.read.parquet(work + "/a/choices")
+    assert sorted((r.seq, r.user, r.colour) for r in log.collect()) == sorted(brute.valid_choices(logs["colour_inputs"]))
+
+    matched = {r["seq"]: r for r in rows(jobs.hold_purchases_until_known_stream(spark, odd_dir, slices=2, out=work + "/b"))}
+    for seq, (key, purchase, profile, profile_seq, *_) in brute.asof(logs["user_profiles"], logs["user_purchases"]).items():
+        if profile_seq is None:
+            later = [(r["seq"], r["value"]) for r in logs["user_profiles"] if r["key"] == key and r["seq"] > seq and r["value"] is not None]
+            profile_seq, profile = min(later, default=(None, None))
+        found = matched.pop(seq, None)
+        assert (found and (found["key"], found["purchase"], found["profile"], found["profile_seq"])) == (
+            None if profile_seq is None else (key, purchase, profile, profile_seq))
+    assert not matched
+
+
+def test_redelivered_transactions_are_dropped_as_in_the_whole_log(spark, odd_dir, work):
+    from keyflow.plans.balances import drop_redelivered_transactions
+
+    got = jobs.drop_redelivered_transactions_stream(spark, odd_dir, slices=2, out=work)
+    expected = drop_redelivered_transactions(spark, odd_dir)
+    assert got.dtypes == expected.dtypes
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
