@@ -82,14 +82,15 @@ def sent_ranks(docs: DataFrame, folder: str | None):
 
 
 def encode_texts(docs: DataFrame, folder: str | None = None, *, text: str = "text", to: str = "token_ids") -> DataFrame:
-    """Add each text's token ids (null: no ids) as an array column."""
+    """Add each text's token ids (null: no ids) as an array column, in place of one of that name."""
     ranks = sent_ranks(docs, folder)
 
     def start():
         encode = byte_pairs(ranks.value).encode
         return lambda texts: {"ids": [encode(t or "") for t in texts.to_pylist()]}
 
-    return restored(map_texts(docs, start, "ids array<int>", text=text), docs.columns, text, {to: F.col("result.ids")})
+    kept = [c for c in docs.columns if c.lower() != to.lower()]
+    return restored(map_texts(docs, start, "ids array<int>", text=text, keep=kept), kept, text, {to: F.col("result.ids")})
 
 
 def decode_ids(rows: DataFrame, folder: str | None = None, *, ids: str = "token_ids", to: str = "decoded") -> DataFrame:

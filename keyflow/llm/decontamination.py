@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.fmindex import FMIndex
-from keyflow.llm.texts import map_texts, restored
+from keyflow.llm.graphs import stored
+from keyflow.llm.texts import map_texts, restored, unused
 from keyflow.llm.wordscan import fingerprints, scan, utf8
 
 #: Benchmark text sent to the tasks in one pass, in bytes.
@@ -123,18 +124,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, ke
     passes = max(1, math.ceil(size / pass_bytes))
     columns, out, found = keep or docs.columns, docs, []
     text_too = [*columns] if "text" in columns else [*columns, "text"]
+    name_of = [unused(docs, f"found {k}") for k in range(passes)]
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         sent = spark.sparkContext.broadcast((phrases_of([r.text for r in part], window), [r.item_id for r in part]))
         last = k == passes - 1
-        names = [f"found {i}" for i in range(k)]
+        names = name_of[:k]
         held = [*(columns if last else text_too), *names]
         mapped = map_texts(out, lambda sent=sent: lambda texts: search_texts(texts, *sent.value), _FOUND, keep=held, max_bytes=shard_bytes)
         if last:
             found = [F.col(f"row.c{held.index(n)}") for n in names] + [F.col("result")]
             out = mapped
         else:
-            out = restored(mapped, held, also={f"found {k}": F.col("result")})
+            # Stored, so that no task runs several passes at once.
+            out = stored(restored(mapped, held, also={name_of[k]: F.col("result")}), "passages")
     spans = merged(F.concat(*[f["spans"] for f in found]) if len(found) > 1 else found[0]["spans"])
     items_found = F.array_distinct(F.concat(*[f["items"] for f in found])) if len(found) > 1 else found[0]["items"]
     return (out.withColumns({"n_words": F.col("result.n_words"), "spans": spans, "items": items_found}).drop("result")

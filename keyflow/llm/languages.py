@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflow.llm.texts import map_texts, restored
+from keyflow.llm.texts import map_texts, restored, unused
 from keyflow.llm.wordscan import fingerprints, scan
 
 UNDETERMINED = "und"
@@ -127,8 +127,9 @@ def _classified(docs: DataFrame, model: Model, keep: list[str]) -> tuple[DataFra
     """The kept columns and ``result``, and whether a text can have a language at all."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    mapped = map_texts(docs.withColumn("has letters", letters), lambda: lambda texts: classify(texts, sent.value),
-                       "lang string, score double, familiar double", keep=[*keep, "has letters"])
+    name = unused(docs, "has letters")
+    mapped = map_texts(docs.withColumn(name, letters), lambda: lambda texts: classify(texts, sent.value),
+                       "lang string, score double, familiar double", keep=[*keep, name])
     return mapped, F.col(f"row.c{len(keep)}")
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 #: Text handed to a function at once, in bytes; a longer single text comes alone.
 CHUNK_BYTES = 4 << 20
+#: Rows handed to Python at once, in bytes.
+BATCH_BYTES = 8 << 20
 
 
 def column(name: str) -> Column:
@@ -24,6 +26,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """The name for a helper column, lengthened until the rows have no column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches whose column ``text`` holds at most max_bytes, or one row."""
     for batch in batches:
@@ -39,6 +49,17 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) ->
             first = after
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; from now on, the session hands rows to Python in batches of BATCH_BYTES at most, unless it has a setting of its own.
+
+    A task holds several copies of a batch, on either side.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if name not in conf.getAll:
+        conf.set(name, str(BATCH_BYTES))
+    return docs
+
+
 def map_texts(docs: DataFrame, function: Callable[[], Callable[[pa.Array], dict]], fields: str, *,
               text: str = "text", keep: list[str] | None = None, max_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Apply a function to every text and add its results as one struct, ``result``.
@@ -49,6 +70,7 @@ def map_texts(docs: DataFrame, function: Callable[[], Callable[[pa.Array], dict]
     if it is kept, and ``result``; see `restored`.
     """
     keep = docs.columns if keep is None else keep
+    docs = small_batches(docs)
     others = [column(c).alias(f"c{i}") for i, c in enumerate(keep) if c != text]
     rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), column(text).cast("string").alias("text"))
     result = T._parse_datatype_string(fields)
