@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Text handed to a function at once, in bytes; a longer single text comes alone.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: Rows handed to Python at once, in bytes.
 BATCH_BYTES = 8 << 20
 
