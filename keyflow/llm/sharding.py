@@ -1,9 +1,11 @@
 """Place rows in shards by weighted hash draws down a tree of regions, racks and shards.
 
-At each branch every child draws a number from the row's key and the child's
-name, scaled by the child's weight, and the smallest wins.  A draw depends on
-nothing else, so when a weight changes, rows move only into or out of that
-child, and only branches above it see a change.
+Every shard draws a number from the row's key and its own name, scaled by its
+weight, and the smallest wins.  A rack's draw is the smallest of its shards', a
+region's the smallest of its racks', which is distributed like a draw scaled by
+the branch's whole weight.  So a row descends to the region, the rack and the
+shard with the smallest draw, and when a weight changes, or a shard is added,
+rows move only into or out of that shard, from any number of shards to the next.
 """
 
 from __future__ import annotations
@@ -37,29 +39,19 @@ def tree(shards: int, per_rack: int = 4, racks: int = 2, weights: dict[int, floa
                                        for g in range(-(-len(all_racks) // racks))))
 
 
-def grown(root: Node, shard: int, weight: float = 1.0) -> Node:
-    """The tree with one more shard in a region of its own, which takes rows from everywhere and moves no others."""
-    leaf = Node(f"shard {shard}", weight, shard)
-    region = Node(f"region of {leaf.name}", children=(Node(f"rack of {leaf.name}", children=(leaf,)),))
-    return Node(root.name, children=(*root.children, region))
-
-
 def shard_of(key: Column, node: Node) -> Column:
     """The number of the shard that a key descends to; a null key is a key like any other."""
-    if node.shard is not None:
-        return F.lit(node.shard)
-    live = [c for c in node.children if c.weight > 0]
-    if len(live) == 1:
-        return shard_of(key, live[0])
-    draws = []
-    for i, child in enumerate(live):
-        bits = F.shiftrightunsigned(F.xxhash64(F.coalesce(key.cast("string"), F.lit("\0")), F.lit(child.name)), 11)
-        uniform = (bits + 0.5) / float(1 << 53)
-        draws.append(F.struct((-F.log(uniform) / child.weight).alias("draw"), F.lit(i).alias("child")))
-    chosen = F.least(*draws)["child"]
-    # One array element for each child: the draw is made once, and only the chosen child goes on.
-    descend = lambda i: F.coalesce(*[F.when(i == k, shard_of(key, child)) for k, child in enumerate(live)])
-    return F.element_at(F.transform(F.array(chosen), descend), 1)
+    text = F.coalesce(key.cast("string"), F.lit("\0"))
+
+    def drawn(branch: Node) -> Column:
+        if branch.shard is not None:
+            bits = F.shiftrightunsigned(F.xxhash64(text, F.lit(branch.name)), 11)
+            uniform = (bits + 0.5) / float(1 << 53)
+            return F.struct((-F.log(uniform) / branch.weight).alias("draw"), F.lit(branch.shard).alias("shard"))
+        draws = [drawn(c) for c in branch.children if c.weight > 0]
+        return F.least(*draws) if len(draws) > 1 else draws[0]
+
+    return drawn(node)["shard"]
 
 
 def with_slots(rows: DataFrame, shard: str, key: str, *, rows_per_block: int = 500_000, to: str = "slot") -> DataFrame:
@@ -85,10 +77,9 @@ def placement(docs: DataFrame, shards: int = 24) -> DataFrame:
     Only doc_id and the tree decide.  A null text has no bytes; repeated rows
     go to the same shard and take a slot each.
     """
-    root = tree(shards)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"), shard_of(F.col("doc_id"), root).alias("shard"),
-        shard_of(F.col("doc_id"), grown(root, shards)).alias("grown_shard"))
+        F.lit("key").alias("law"), shard_of(F.col("doc_id"), tree(shards)).alias("shard"),
+        shard_of(F.col("doc_id"), tree(shards + 1)).alias("grown_shard"))
     return with_slots(rows, "shard", "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

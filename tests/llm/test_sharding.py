@@ -31,8 +31,23 @@ def test_weights_decide_shares_and_confine_movement(spark):
     rows = keys.select(shard_of(F.col("id"), tree(16)).alias("a"), shard_of(F.col("id"), tree(16, weights=heavier)).alias("b")).collect()
     shares = Counter(r.b for r in rows)
     assert abs(shares[5] / 40_000 - 3 / 18) < 0.01 and abs(shares[0] / 40_000 - 1 / 18) < 0.01
-    # Shard 5 stands in the first region: no row leaves that region, and none changes places outside it.
-    assert all(r.a == r.b or r.b < 8 for r in rows)
+    assert all(r.a == r.b or r.b == 5 for r in rows)
+
+
+def test_one_more_shard_takes_rows_only_into_itself(spark):
+    """From any number of shards to the next, whether a rack or a region is begun or filled."""
+    counts = [1, 2, 3, 4, 5, 8, 9, 16, 17, 24, 25, 26]
+    rows = spark.range(5000).select(*[shard_of(F.col("id"), tree(n)).alias(f"s{n}") for n in sorted({*counts, *(n + 1 for n in counts)})]).collect()
+    for n in counts:
+        moved = [r for r in rows if r[f"s{n}"] != r[f"s{n + 1}"]]
+        assert all(r[f"s{n + 1}"] == n for r in moved) and abs(len(moved) / 5000 - 1 / (n + 1)) < 0.03
+
+
+def test_the_planned_shard_is_the_next_placement(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "'text' as text")
+    for n in (23, 24, 25):
+        planned = {r.doc_id: r.grown_shard for r in placement(docs, n).collect()}
+        assert planned == {r.doc_id: r.shard for r in placement(docs, n + 1).collect()}
 
 
 def test_blocks_do_not_show_in_slots(spark):
