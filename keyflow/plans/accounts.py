@@ -9,15 +9,16 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.fold import fold_by_key
 from keyflow.operators.scans import SEGMENT, in_segments, running_aggregates
 from keyflow.operators.segments import Segments
-from keyflow.plans.balances import parsed_log
+from keyflow.plans.balances import compact_parsed, parse_transactions, parsed_log
 from keyflow.plans.common import log_segments, output_dir
+from keyflow.sources.logs import read_table, spread_small_input
 from keyflow.sources.sinks import write_table
 
 # The grouped functions built here run inside Python workers; ship them by value.
@@ -26,6 +27,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The jobs of this module that take (spark, folder).
 JOBS = (
     "daily_account_statement",
+    "restated_day_closings",
     "account_balance_with_declines",
     "unusual_transactions",
     "longest_withdrawal_run",
@@ -42,13 +44,18 @@ def valid_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return parsed_log(spark, sf_dir).where(F.col("reason").isNull()).select("seq", "key", "amount", "time_ms")
 
 
+def day_number(millis: Column) -> Column:
+    """The UTC day of a time, counted from 1970-01-01."""
+    return ((millis - F.pmod(millis, F.lit(DAY_MS))) / DAY_MS).cast("int")
+
+
 def daily_account_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per account and UTC day of the transactions' own times: opening balance, money in and out, closing balance.
 
     Late transactions are booked on the day they were made.  Days are summed
     before anything is ordered, so only an account's days meet in one window.
     """
-    day = F.date_from_unix_date(((F.col("time_ms") - F.pmod("time_ms", F.lit(DAY_MS))) / DAY_MS).cast("int"))
+    day = F.date_from_unix_date(day_number(F.col("time_ms")))
     amount = F.col("amount")
     days = valid_transactions(spark, sf_dir).groupBy("key", day.alias("day")).agg(
         F.sum(F.greatest(amount, F.lit(0))).alias("money_in"), F.sum(F.least(amount, F.lit(0))).alias("money_out"),
@@ -59,6 +66,38 @@ def daily_account_statement(spark: SparkSession, sf_dir: str) -> DataFrame:
         "key", "day", (F.col("closing") - change).alias("opening"), "money_in", "money_out", "transactions", "closing")
 
 
+def restated_closings(parsed: DataFrame, segments: Segments | None = None) -> DataFrame:
+    """``(key, day, reported, closing, late)`` where late transactions changed a closing balance.
+
+    ``parsed`` are parsed transactions with their record's ``ts``.  A day's books
+    close with the first record of a later day, usable or not.  So a transaction
+    is in the books from its own day on or, if it came later, from the latest
+    day that any record up to it had: a running maximum over the log.  Amounts
+    are summed by these two days before a key's days are put in order.
+    """
+    rows = parsed.select("seq", "key", "amount", "time_ms", "reason", day_number(F.unix_millis("ts")).alias("arrival"), F.lit(0).alias("log"))
+    dated = running_aggregates(rows, ["log"], ["seq"], {"open_day": ("max", F.col("arrival"))}, segments)
+    own, last = day_number(F.col("time_ms")), Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    sums = dated.where("reason is null").groupBy("key", own.alias("own"), F.greatest(own, "open_day").alias("booked")).agg(
+        F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
+    entry = lambda day, reported, closing, late, listed: F.struct(
+        F.col(day).alias("day"), reported.alias("reported"), closing.alias("closing"), late.alias("late"), F.lit(listed).alias("listed"))
+    none, amount, n = F.lit(0).cast("long"), F.col("amount"), F.col("n")
+    entries = sums.select("key", F.inline(F.array(entry("own", none, amount, n, True), entry("booked", amount, none, -n, False))))
+    days = entries.groupBy("key", "day").agg(*[F.sum(c).alias(c) for c in ("reported", "closing", "late")], F.max("listed").alias("listed"))
+    totals = days.select("key", "day", "listed", *[F.sum(c).over(last).alias(c) for c in ("reported", "closing", "late")])
+    newest = dated.agg(F.max("arrival")).first()[0]
+    changed = totals.where(F.col("listed") & (F.col("day") < F.lit(newest)) & (F.col("reported") != F.col("closing")))
+    return changed.select("key", F.date_from_unix_date("day").alias("day"), "reported", "closing", "late")
+
+
+def restated_day_closings(spark: SparkSession, sf_dir: str, segments: int | None = None) -> DataFrame:
+    """Closing balances that changed after their day's books were closed, because transactions arrived late."""
+    raw = spread_small_input(read_table(spark, sf_dir, "bank_txns", ["seq", "key", "value", "ts"]))
+    parsed = compact_parsed(parse_transactions(raw, ("ts",)), ("ts",))
+    return restated_closings(parsed, log_segments(spark, sf_dir, ["bank_txns"], segments))
+
+
 # ---- declined withdrawals ---------------------------------------------------------------------
 
 _OUTCOME = "key string, _segment int, low long, high long, change long, accepted long, declined long"

@@ -42,8 +42,10 @@ JOBS = (
 )
 
 
-def parse_transactions(records: DataFrame) -> DataFrame:
-    """``(seq, key, value, name, amount, time_ms, reason)`` for every record.
+def parse_transactions(records: DataFrame, keep: tuple[str, ...] = (), name: str = "name") -> DataFrame:
+    """``(seq, key, value, name, amount, time_ms, reason)`` for every record, and the columns to ``keep``.
+
+    ``name`` is the JSON field that holds the name.
 
     ``reason`` is the first that applies of ``null_key``, ``null_value``,
     ``bad_json``, ``missing_amount``, ``missing_time``, ``bad_time``; amount and
@@ -51,14 +53,14 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     must be ISO-8601 UTC text naming a real instant and are cut to milliseconds.
     """
     # Each stage computes a member or its type once; later stages refer to it by name.
-    parsed = records.select("seq", "key", "value", json_object(F.col("value")).alias("_obj"))
-    members = parsed.select("seq", "key", "value", F.col("_obj").isNull().alias("_bad"),
+    parsed = records.select("seq", "key", "value", *keep, json_object(F.col("value")).alias("_obj"))
+    members = parsed.select("seq", "key", "value", *keep, F.col("_obj").isNull().alias("_bad"),
                             member(F.col("_obj"), "amount").alias("_a"), member(F.col("_obj"), "time").alias("_t"),
-                            member(F.col("_obj"), "name").alias("_n"))
-    typed = members.select("seq", "key", "value", "_bad", "_a", "_t", "_n",
+                            member(F.col("_obj"), name).alias("_n"))
+    typed = members.select("seq", "key", "value", *keep, "_bad", "_a", "_t", "_n",
                            json_type(F.col("_a")).alias("_at"), json_type(F.col("_t")).alias("_tt"),
                            json_type(F.col("_n")).alias("_nt"))
-    fields = typed.select("seq", "key", "value", F.col("_bad"),
+    fields = typed.select("seq", "key", "value", *keep, F.col("_bad"),
                           string_member(F.col("_n"), F.col("_nt")).alias("name"),
                           F.col("_a").isNull().alias("_no_amount"),
                           lenient_int(F.col("_a"), F.col("_at")).alias("_amount"),
@@ -73,7 +75,7 @@ def parse_transactions(records: DataFrame) -> DataFrame:
     row = F.struct("seq", "key", "value", "name",
                    F.when(reason.isNull(), F.col("_amount")).alias("amount"),
                    F.when(reason.isNull(), F.col("_ms")).alias("time_ms"),
-                   reason.alias("reason"))
+                   reason.alias("reason"), *keep)
     # As a generated row, a record is parsed once: later filters can't be merged with the parse.
     return fields.select(F.inline(F.array(row)))
 

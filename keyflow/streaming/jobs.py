@@ -54,6 +54,7 @@ JOBS = (
     "enrich_purchases_stream",
     "enrich_purchases_refreshing_table",
     "hold_purchases_until_known_stream",
+    "shopping_sessions_stream",
 )
 
 RECORD = "seq long, key string, value string"
@@ -417,3 +418,25 @@ def enrich_purchases_refreshing_table(spark: SparkSession, sf_dir: str, slices:
         lambda: latest_profiles_query(profiles.stream(spark), f"{work}/checkpoint-table", f"{work}/table"),
         lambda: refreshing_lookup_query(purchases.stream(spark), f"{work}/table", f"{work}/checkpoint-enrich", f"{work}/enriched")])
     return read_changelog(spark, f"{work}/enriched").select("seq", "key", "purchase", "profile")
+
+
+def sessions_query(purchases: DataFrame, checkpoint: str, out: str, *, pause: str = "30 minutes", late: str = "3 days 1 millisecond") -> DataStreamWriter:
+    """``(key, started, ended, purchases)`` of each shopping session of a stream of ``(seq, ts, key, value)``, once it is complete.
+
+    A purchase more than ``pause`` after the buyer's one before starts a new
+    session.  A session is published, and its state dropped, when no purchase
+    that is up to ``late`` behind the newest can join it; later ones are left
+    out.  Copies of a record are remembered for as long.
+    """
+    used = purchases.where("key is not null and value is not null").withWatermark("ts", late).dropDuplicatesWithinWatermark(["seq"])
+    sessions = used.groupBy("key", F.session_window("ts", pause)).agg(
+        F.min("ts").alias("started"), F.max("ts").alias("ended"), F.count(F.lit(1)).alias("purchases"))
+    return _append_files(sessions.select("key", "started", "ended", "purchases"), checkpoint, out)
+
+
+def shopping_sessions_stream(spark: SparkSession, sf_dir: str, slices: int | None = None, out: str | None = None) -> DataFrame:
+    """Each buyer's shopping sessions in ``user_purchases``, published once they are complete."""
+    work = output_dir(spark, "shopping_sessions_stream", out)
+    replay = LogReplay(read_table(spark, sf_dir, "user_purchases", ["seq", "ts", "key", "value"]), f"{work}/source", slices)
+    _by_slice([replay], [lambda: sessions_query(replay.stream(spark), f"{work}/checkpoint", f"{work}/rows")])
+    return spark.read.parquet(f"{work}/rows")
