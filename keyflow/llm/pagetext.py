@@ -21,8 +21,10 @@ from keyflow.llm.texts import map_texts
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup and never shown.
 RAW = set("script style".split())
-#: Elements that show nothing.
-UNSEEN = set("head title template noscript noframes iframe video audio canvas datalist annotation annotation-xml".split())
+#: Elements whose content is text without markup.
+PLAIN = set("title textarea".split())
+#: Elements that show nothing, or show something else than their text.
+UNSEEN = set("head title template noscript noframes iframe video audio canvas datalist annotation annotation-xml rp progress meter".split())
 #: Elements of drawings that show nothing where they stand.
 UNDRAWN = set("desc defs metadata symbol clippath mask pattern marker".split())
 #: Elements of drawings whose own text is not drawn.
@@ -37,7 +39,7 @@ LINES = set("html body div header footer nav main aside address form li dt dd fi
 ENDS = ({tag: ({"p"}, {"table", "td", "th", "li", "div", "body"}) for tag in (APART | LINES) - {"body", "html", "li", "dt", "dd", "tr", "caption"}}
         | {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
-           "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"})})
+           "thead": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot", "tr"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot", "tr"}, {"table"})})
 #: A cell wider than this doesn't widen its column.
 WIDEST = 40
 
@@ -46,6 +48,8 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+)))?+""")
 _MAY_HIDE = re.compile("hidden|style", re.IGNORECASE)
 _UNSHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
+_SPAN = re.compile(r"""\b(col|row)span\s*=\s*["']?\s*(\d{1,9})""", re.IGNORECASE)
+_VALUE = re.compile(r"""\bvalue\s*=\s*["']?\s*(\d{1,9})""", re.IGNORECASE)
 _START = re.compile(r"""\bstart\s*=\s*["']?(\d{1,9})""", re.IGNORECASE)
 
 
@@ -107,17 +111,49 @@ class Element:
     indent: str = ""
     number: int = 0
     marked: bool = False
-    rows: list[list[str]] = field(default_factory=list)
-
-
-def aligned(rows: list[list[str]]) -> str:
-    """Table rows with cells padded to the width of their column."""
+    rows: list = field(default_factory=list)
+    #: How many columns and rows a cell takes.
+    columns: int = 1
+    deep: int = 1
+    #: In a table: the next column, and where cells from above stand, as first column: (column behind, last row).
+    at: int = 0
+    held: dict[int, tuple[int, int]] = field(default_factory=dict)
+
+    def place(self, text: str, cell: "Element") -> None:
+        """Put a cell into the current row, right of its last cell and of those that reach down from above."""
+        if not self.rows:
+            self.rows.append({})
+        now = len(self.rows) - 1
+        while (above := self.held.get(self.at)) and above[1] >= now:
+            self.at = above[0]
+        self.rows[-1][self.at] = text, cell.columns
+        if cell.deep > 1:
+            self.held[self.at] = self.at + cell.columns, now + cell.deep - 1
+        self.at += cell.columns
+
+
+def told(rows: list[dict[int, tuple[str, int]]]) -> list[dict[int, tuple[str, int]]]:
+    """The rows that have any text."""
+    return [row for row in rows if any(text for text, _ in row.values())]
+
+
+def aligned(rows: list[dict[int, tuple[str, int]]]) -> str:
+    """Table rows, as column: (text, columns taken), with each cell at the start of its column."""
     widths: dict[int, int] = {}
     for row in rows:
-        for i, cell in enumerate(row):
-            if len(cell) <= WIDEST:
-                widths[i] = max(widths.get(i, 0), len(cell))
-    return "\n".join("  ".join(c.ljust(widths.get(i, 0)) for i, c in enumerate(row)).rstrip() for row in rows)
+        for i, (cell, columns) in row.items():
+            widths[i] = max(widths.get(i, 0), len(cell) if columns == 1 and len(cell) <= WIDEST else 0)
+    starts, start = {}, 0
+    for i in sorted(widths):
+        starts[i], start = start, start + widths[i] + 2
+    lines = []
+    for row in rows:
+        parts, behind = [], None
+        for i, (cell, _) in row.items():
+            parts += [" " * (starts[i] if behind is None else max(2, starts[i] - behind)), cell]
+            behind = starts[i] + len(cell)
+        lines.append("".join(parts).rstrip())
+    return "\n".join(lines)
 
 
 class Page:
@@ -139,6 +175,7 @@ class Page:
         above = self.open[-1]
         drawn, chosen = bool(self.count.get("svg")), tag == "option" and bool(self.count.get("select"))
         hidden = above.hidden or tag in UNSEEN or (drawn and tag in UNDRAWN) or (len(attributes) > 6 and hides(attributes))
+        hidden = hidden or (tag == "dialog" and not has(attributes, "open")) or (above.tag == "details" and above.marked and tag != "summary")
         if not hidden:
             if tag == "br":
                 above.to.apart(min(2, above.to.gap + 1))
@@ -157,15 +194,26 @@ class Page:
             mark = "- "
             around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol")), None) if self.count.get("ol") else None
             if around and around.tag == "ol":
-                around.number += 1
+                around.number = int(given[1]) if (given := _VALUE.search(attributes)) else around.number + 1
                 mark = f"{around.number}. "
             new.to.add(mark, kept=True)
             new.to.indent += " " * len(mark)
         elif not hidden and tag == "tr":
-            self._table().rows.append([])
+            table = self._table()
+            table.rows.append({})
+            table.at = 0
+        elif tag in ("thead", "tbody", "tfoot"):
+            self._table().held.clear()
+        elif tag == "details":
+            new.marked = not has(attributes, "open")
         elif not hidden and (tag in ("td", "th", "select") or chosen):
             new.to = Lines()
             new.marked = tag in ("select", "option") and has(attributes, "multiple" if tag == "select" else "selected")
+            for way, n in _SPAN.findall(attributes) if tag in ("td", "th") else ():
+                if way.lower() == "col":
+                    new.columns = min(max(1, int(n)), 1000)
+                else:
+                    new.deep = int(n) or 65_534  # 0: all rows below
         self.open.append(new)
         self.count[tag] = self.count.get(tag, 0) + 1
 
@@ -191,10 +239,7 @@ class Page:
             if old.hidden:
                 continue
             if old.tag in ("td", "th"):
-                table = self._table()
-                if not table.rows:
-                    table.rows.append([])
-                table.rows[-1].append(" ".join(old.to.text().split()))
+                self._table().place(" ".join(old.to.text().split()), old)
                 continue
             if old.tag == "option" and (choice := next((e for e in reversed(self.open) if e.tag == "select"), None)):
                 text = " ".join(old.to.text().split())
@@ -207,15 +252,15 @@ class Page:
                     self.open[-1].to.add(text)
                 continue
             old.to.indent = old.indent
-            if old.tag == "table" and any(any(row) for row in old.rows):
+            if old.tag == "table" and (rows := told(old.rows)):
                 old.to.apart(2)
-                old.to.add(aligned([row for row in old.rows if any(row)]), kept=True)
+                old.to.add(aligned(rows), kept=True)
             if old.tag in APART or old.tag in LINES:
                 old.to.apart(1 if old.tag in LINES or (old.tag in ("ul", "ol") and self.count.get("li")) else 2)
 
     def say(self, text: str) -> None:
         top = self.open[-1]
-        if text and not top.hidden and top.tag not in SHAPES:
+        if text and not top.hidden and top.tag not in SHAPES and not (top.tag == "details" and top.marked):
             if top.tag in ("table", "tr", "tbody", "thead", "tfoot") and text.isspace():
                 return
             top.to.add(unescape(text) if "&" in text else text, kept=bool(self.count.get("pre")) and not text.isspace())
@@ -237,12 +282,17 @@ def visible_text(html: str) -> str:
             at = end.start() if end else len(html)
         else:
             page.start(name, tag[3])
+            if name in PLAIN and not page.count.get("svg"):
+                end = re.compile(f"</{name}", re.IGNORECASE).search(html, at)
+                stop = end.start() if end else len(html)
+                page.say(html[at:stop])
+                at = stop
     page.say(html[at:])
     page.close(1)
     root = page.open[0]
-    if any(any(row) for row in root.rows):  # cells outside any table
+    if rows := told(root.rows):  # cells outside any table
         root.to.apart(1)
-        root.to.add(aligned(root.rows), kept=True)
+        root.to.add(aligned(rows), kept=True)
     return root.to.text()
 
 

@@ -24,6 +24,13 @@ CASES = [
     ("<div>a</div><div>b</div></div></p>c <3 d", "a\nb\n\nc <3 d"),
     ("", ""), ("   ", ""), ("&lt;p&gt;", "<p>"), ("<p title='never closed>text", "text"),
     ("<table><tr><td><table><tr><td>in<td>side</table><td>out</table>", "in side  out"),
+    ("<table><tr><th rowspan=2>Town<th colspan=2>People<tr><td>1900<td>2000<tr><td>Ulm<td>42<td>117</table>",
+     "Town  People\n      1900  2000\nUlm   42    117"),
+    ("<table><tr><td>a<td rowspan=0>b<tr><td>c<td>d<tbody><tr><td>e<td>f</table>", "a  b\nc     d\ne  f"),
+    ("<details><summary>More</summary>no<p>no</p></details><details open><summary>Less</summary>yes</details>", "More\nLess\nyes"),
+    ("<dialog>no</dialog><dialog open>yes</dialog> <ruby>k<rp>(</rp><rt>r</rt><rp>)</rp></ruby><progress>no</progress>", "yes kr"),
+    ("<title>The <table> tag</title><p>shown<textarea><b>as typed</b></textarea>", "shown<b>as typed</b>"),
+    ("<ol><li>a<li value=7>b<li>c</ol>", "1. a\n7. b\n8. c"),
 ]
 
 
@@ -35,6 +42,7 @@ def test_layout(html, text):
 def test_depth_and_length_are_no_trouble():
     assert visible_text("<div>" * 50_000 + "deep" + "</div>" * 50_000) == "deep"
     assert visible_text("<b title=\"" * 3000 + "x") == ""
+    assert visible_text("<table><tr>" + "<td colspan=1000 rowspan=9>x" * 20_000).count("x") == 20_000
     assert visible_text("<p>word</p>" * 20_000).count("word") == 20_000
 
 
