@@ -4,9 +4,10 @@
 ``zero``.  With ``combine(a, b)``, which returns the state of folding the rows
 behind ``a`` followed by those behind ``b``, a key's rows are cut into
 consecutive segments that are folded side by side, so a busy key takes many
-tasks.  A fold that can't be cut so needs no such function: its rows come
-sorted and are read as a stream, so that a key of any length takes little
-memory, but a busy key takes one task as long as it does.  Built-in aggregates
+tasks.  A fold that can't be cut so needs no such function, but a busy key
+takes one task as long as it does.  Either way rows come sorted and are read as
+a stream, so a key of any length takes little memory, and many short keys cost
+no more than their rows.  Built-in aggregates
 cover the common folds (count, sum, greatest time).
 """
 
@@ -14,58 +15,41 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from keyflow.operators.scans import SEGMENT as _SEG
-from keyflow.operators.scans import in_segments
+from keyflow.operators.scans import by_key, range_count
 from keyflow.operators.segments import Segments
 
 # The grouped functions built here run inside Python workers; ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _segment_folder(key: str, order: list[str], zero: tuple, step: Callable, names: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        state = tuple(zero)
-        for row in pdf.itertuples(index=False):
-            state = tuple(step(state, row))
-        out = {key: [pdf[key].iloc[0]], _SEG: [int(pdf[_SEG].iloc[0])]}
-        out.update({n: [v] for n, v in zip(names, state)})
-        return pd.DataFrame(out)
-    return run
-
-
-def _segment_combiner(key: str, combine: Callable, names: list[str]):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(_SEG)
-        states = [tuple(r) for r in pdf[names].itertuples(index=False)]
-        state = reduce(lambda a, b: tuple(combine(a, b)), states)
-        out = {key: [pdf[key].iloc[0]]}
-        out.update({n: [v] for n, v in zip(names, state)})
-        return pd.DataFrame(out)
-    return run
-
+def _sorted_folder(key: str, names: list[str], first: Callable, step: Callable, tagged: bool = False):
+    """Folds rows sorted by key and order, batch after batch; only the state of one key is held.
 
-def _sorted_folder(key: str, zero: tuple, step: Callable, names: list[str]):
-    """Folds rows sorted by key and order, batch after batch; only the state of one key is held."""
+    ``first`` makes a state of a key's first row.  If ``tagged``, results carry
+    the number of their partition.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tag = (TaskContext.get().partitionId(),) if tagged else ()
+        columns = [key, *([_SEG] if tagged else []), *names]
         folding: list = []  # the key and its state
         for pdf in batches:
             done = []
             for own, row in zip(pdf[key].tolist(), pdf.itertuples(index=False)):
-                if not folding or folding[0] != own:
-                    done += [(folding[0], *folding[1])] if folding else []
-                    folding = [own, tuple(zero)]
-                folding[1] = tuple(step(folding[1], row))
-            yield pd.DataFrame(done, columns=[key, *names])
+                if folding and folding[0] == own:
+                    folding[1] = tuple(step(folding[1], row))
+                else:
+                    done += [(folding[0], *tag, *folding[1])] if folding else []
+                    folding = [own, tuple(first(row))]
+            yield pd.DataFrame(done, columns=columns)
         if folding:
-            yield pd.DataFrame([(folding[0], *folding[1])], columns=[key, *names])
+            yield pd.DataFrame([(folding[0], *tag, *folding[1])], columns=columns)
     return run
 
 
@@ -80,11 +64,13 @@ def fold_by_key(df: DataFrame, key: str, order: Sequence[str], zero: tuple, step
     state = T.StructType.fromDDL(state_schema)
     names = [f.name for f in state.fields]
     key_type = df.schema[key].dataType.simpleString()
+    result, begin = f"{key} {key_type}, {state_schema}", lambda row: step(zero, row)
     if combine is None:
-        rows = df.repartition(key).sortWithinPartitions(key, *order)
-        return rows.mapInPandas(_sorted_folder(key, zero, step, names), f"{key} {key_type}, {state_schema}")
-    d = in_segments(df, order[0], segments)
-    partial_schema = f"{key} {key_type}, {_SEG} int, {state_schema}"
-    partials = d.groupBy(key, _SEG).applyInPandas(_segment_folder(key, order, zero, step, names), partial_schema)
-    return partials.groupBy(key).applyInPandas(_segment_combiner(key, combine, names),
-                                               f"{key} {key_type}, {state_schema}")
+        rows = by_key(df, key, segments).sortWithinPartitions(key, *order)
+        return rows.mapInPandas(_sorted_folder(key, names, begin, step), result)
+    # Each partition is a range of the order, so a key's partial states follow each other as the partitions do.
+    rows = df.repartitionByRange(range_count(df, segments), order[0]).sortWithinPartitions(key, *order)
+    partials = rows.mapInPandas(_sorted_folder(key, names, begin, step, tagged=True), f"{key} {key_type}, {_SEG} int, {state_schema}")
+    state_of = lambda row: tuple(row)[2:]
+    return partials.repartition(key).sortWithinPartitions(key, _SEG).mapInPandas(
+        _sorted_folder(key, names, state_of, lambda state, row: combine(state, state_of(row))), result)

@@ -53,3 +53,11 @@ def test_a_fold_without_combine_reads_a_long_key_in_batches(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert {r.key: (r.last, r.n) for r in got} == expected and len(got) == len(expected)
     assert fold_by_key(df.limit(0), "key", ["seq"], (0, 0), step, None, "last long, n long").collect() == []
+
+
+def test_a_fold_with_combine_takes_many_short_keys_as_sorted_rows(spark):
+    # Made-up rows: each of 3,000 keys has one row in each of several ranges of the order.
+    df = spark.range(12_000).selectExpr("id as seq", "concat('k', id % 3000) as key", "id div 3000 as v")
+    folded = fold_by_key(df, "key", ["seq"], ("",), lambda s, r: (s[0] + str(r.v),), lambda a, b: (a[0] + b[0],), "text string")
+    assert [tuple(r) for r in folded.groupBy("text").count().collect()] == [("0123", 3000)]
+    assert "FlatMapGroupsInPandas" not in folded._jdf.queryExecution().toString()  # a call for each key and range would cost more than the rows
