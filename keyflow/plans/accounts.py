@@ -166,11 +166,22 @@ def _settled(rows: DataFrame) -> DataFrame:
         outcomes = outcomes.unionByName(decide(rows.join(open_ones, ["key", SEGMENT])))
 
 
+def _judge(state: tuple, row) -> tuple:
+    """Accepted and declined transactions of an account and its balance after one more."""
+    accepted, declined, balance = state
+    if row.amount < 0 and balance + row.amount < 0:
+        return accepted, declined + 1, balance
+    return accepted + 1, declined, balance + row.amount
+
+
 def balances_with_declines(txns: DataFrame, segments: Segments | None = None) -> DataFrame:
-    """``(key, accepted, declined, balance)`` of txns(seq, key, amount), declining what an account can't cover."""
-    chained = _settled(in_segments(txns.select("seq", "key", "amount"), "seq", segments))
-    return chained.groupBy("key").agg(F.sum("accepted").alias("accepted"), F.sum("declined").alias("declined"),
-                                      F.max_by("balance", SEGMENT).alias("balance"))
+    """``(key, accepted, declined, balance)`` of txns(seq, key, amount), declining what an account can't cover.
+
+    Each decision depends on the ones before it, so an account's transactions
+    are folded one after the other.
+    """
+    return fold_by_key(txns.select("seq", "key", "amount"), "key", ["seq"], (0, 0, 0), _judge, None,
+                       "accepted long, declined long, balance long", segments)
 
 
 def payments(txns: DataFrame, segments: Segments | None = None) -> DataFrame:

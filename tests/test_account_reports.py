@@ -102,6 +102,22 @@ def test_declines_of_one_busy_account(spark):
     assert {r[0]: tuple(r[1:]) for r in got} == declines(rows)
 
 
+@pytest.mark.parametrize("report", [accounts.balances_with_declines])
+def test_decisions_take_no_more_jobs_for_more_declines(spark, report):
+    def jobs(amount):
+        # Made-up transactions; the segments of "busy" start from ever other balances.
+        df = spark.range(400).selectExpr("id as seq", "'busy' as key", f"{amount} as amount")
+        group = f"{report.__name__} {amount}"
+        spark.sparkContext.setJobGroup(group, group)
+        report(df, plan_segments(df, count=9)).collect()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    try:
+        assert jobs("(id * 7919) % 41 - 21") <= jobs("id % 2 + 1")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("segments", [None, 5])
 def test_longest_withdrawal_run(spark, odd_dir, txns, segments):
     exp, now = {}, Counter()
