@@ -6,6 +6,7 @@ All jobs start from the valid transactions of ``bank_txns``, one row per record.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyflow.functions.instants import millis_to_iso
 from keyflow.operators.fold import fold_by_key
-from keyflow.operators.scans import SEGMENT, in_segments, running_aggregates
+from keyflow.operators.scans import by_key, running_aggregates
 from keyflow.operators.segments import Segments
 from keyflow.plans.balances import compact_parsed, parse_transactions, parsed_log
 from keyflow.plans.common import log_segments, output_dir
@@ -36,7 +37,6 @@ JOBS = (
 )
 
 DAY_MS = 86_400_000
-LARGEST = 2**63 - 1
 
 
 def valid_transactions(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,73 +100,7 @@ def restated_day_closings(spark: SparkSession, sf_dir: str, segments: int | None
 
 # ---- declined withdrawals ---------------------------------------------------------------------
 
-_OUTCOME = "key string, _segment int, low long, high long, change long, accepted long, declined long"
-_CHAINED = "key string, _segment int, start long, known boolean, accepted long, declined long, balance long"
-
-
-def _decide(rows: pd.DataFrame) -> pd.DataFrame:
-    """Decide a segment's transactions from one starting balance.
-
-    ``low`` to ``high`` are the starting balances from which every decision
-    would be the same, so the outcome holds for all of them.
-    """
-    rows = rows.sort_values("seq")
-    start = balance = int(rows["start"].iloc[0])
-    spare, short, declined = LARGEST, LARGEST, 0
-    for amount in rows["amount"].tolist():
-        after = balance + amount
-        if amount >= 0:
-            balance = after
-        elif after >= 0:
-            balance, spare = after, min(spare, after)
-        else:
-            declined, short = declined + 1, min(short, -after)
-    return pd.DataFrame({"key": [rows["key"].iloc[0]], "_segment": [rows["_segment"].iloc[0]], "low": [max(0, start - spare)],
-                         "high": [min(LARGEST, start + short - 1)], "change": [balance - start],
-                         "accepted": [len(rows) - declined], "declined": [declined]})
-
-
-def _chain(outcomes: pd.DataFrame) -> pd.DataFrame:
-    """Carry one account's balance through its segments; where no outcome fits it, say from which balance to decide anew."""
-    balance, out = 0, []
-    for segment, tried in outcomes.sort_values("_segment", kind="stable").groupby("_segment"):
-        start = balance
-        fits = tried[(tried["low"] <= start) & (start <= tried["high"])]
-        used = (fits if len(fits) else tried).iloc[-1]
-        balance = max(0, start + int(used["change"]))
-        out.append((used["key"], segment, start, len(fits) > 0, used["accepted"], used["declined"], balance))
-    return pd.DataFrame(out, columns=["key", "_segment", "start", "known", "accepted", "declined", "balance"])
-
-
-def _accept(rows: pd.DataFrame) -> pd.DataFrame:
-    """The transactions of a segment that its starting balance lets through."""
-    rows = rows.sort_values("seq")
-    balance, accepted = int(rows["start"].iloc[0]), []
-    for amount in rows["amount"].tolist():
-        accepted.append(amount >= 0 or balance + amount >= 0)
-        balance += amount * accepted[-1]
-    return rows.loc[accepted, ["seq", "key", "amount"]]
-
-
-def _settled(rows: DataFrame) -> DataFrame:
-    """The true starting balance and outcome of each account's segments.
-
-    Each decision depends on the ones before it.  Still, a busy account is
-    split: its segments are decided side by side from supposed balances, and
-    only those whose true starting balance would change a decision are decided
-    again.  Each pass settles at least the first such segment of every account.
-    """
-    decide = lambda started: started.groupBy("key", SEGMENT).applyInPandas(_decide, _OUTCOME).checkpoint()
-    outcomes = decide(rows.withColumn("start", F.lit(0).cast("long")))
-    while True:
-        chained = outcomes.groupBy("key").applyInPandas(_chain, _CHAINED).checkpoint()
-        open_ones = chained.where("not known").select("key", SEGMENT, "start")
-        if open_ones.isEmpty():
-            return chained
-        outcomes = outcomes.unionByName(decide(rows.join(open_ones, ["key", SEGMENT])))
-
-
-def _judge(state: tuple, row) -> tuple:
+def _decide(state: tuple, row) -> tuple:
     """Accepted and declined transactions of an account and its balance after one more."""
     accepted, declined, balance = state
     if row.amount < 0 and balance + row.amount < 0:
@@ -180,24 +114,43 @@ def balances_with_declines(txns: DataFrame, segments: Segments | None = None) ->
     Each decision depends on the ones before it, so an account's transactions
     are folded one after the other.
     """
-    return fold_by_key(txns.select("seq", "key", "amount"), "key", ["seq"], (0, 0, 0), _judge, None,
+    return fold_by_key(txns.select("seq", "key", "amount"), "key", ["seq"], (0, 0, 0), _decide, None,
                        "accepted long, declined long, balance long", segments)
 
 
+def _place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Where each accepted amount lies among its account's deposits or withdrawals laid end to end; rows come sorted by key and seq."""
+    key, paid_in, paid_out = None, 0, 0
+    for rows in batches:
+        kept, begin, end = [], [], []
+        for i, (own, amount) in enumerate(zip(rows["key"].tolist(), rows["amount"].tolist())):
+            if own != key:
+                key, paid_in, paid_out = own, 0, 0
+            if amount > 0:
+                begin.append(paid_in)
+                paid_in += amount
+                end.append(paid_in)
+                kept.append(i)
+            elif amount < 0 and paid_out - amount <= paid_in:
+                begin.append(paid_out)
+                paid_out -= amount
+                end.append(paid_out)
+                kept.append(i)
+        placed = rows.iloc[kept]
+        yield pd.DataFrame({"seq": placed["seq"].array, "key": placed["key"].array, "out": placed["amount"].array < 0, "at": begin, "end": end})
+
+
 def payments(txns: DataFrame, segments: Segments | None = None) -> DataFrame:
     """``(withdrawal_seq, deposit_seq, key, amount)``: which deposits of txns(seq, key, amount) paid for each withdrawal, oldest money first.
 
     Laid end to end, an account's deposits fill a line, and its accepted
     withdrawals fill it again from the start.  A deposit pays what a withdrawal
     shares with it, so wherever either begins, the two in force there are a
-    pair.  Running sums and maxima find these; no deposit meets all withdrawals.
+    pair.  Running maxima find these; no deposit meets all withdrawals.
     """
-    rows = in_segments(txns.select("seq", "key", "amount"), "seq", segments)
-    started = rows.join(_settled(rows).select("key", SEGMENT, "start"), ["key", SEGMENT])
-    accepted = started.groupBy("key", SEGMENT).applyInPandas(_accept, "seq long, key string, amount long").where("amount != 0")
-    moves = accepted.select("seq", "key", (F.col("amount") < 0).alias("out"), F.abs("amount").alias("size"))
-    placed = running_aggregates(moves, ["key", "out"], ["seq"], {"end": ("sum", F.col("size"))}, segments=segments)
-    begun = placed.select("key", "out", (F.col("end") - F.col("size")).alias("at"), F.struct("end", "seq").alias("move"))
+    rows = by_key(txns.select("seq", "key", "amount"), "key", segments).sortWithinPartitions("key", "seq")
+    placed = rows.mapInPandas(_place, "seq long, key string, out boolean, at long, end long")
+    begun = placed.select("key", "out", "at", F.struct("end", "seq").alias("move"))
     both = running_aggregates(begun, ["key"], ["at", "out"], {"deposit": ("max", F.when(~F.col("out"), F.col("move"))),
                                                               "withdrawal": ("max", F.when(F.col("out"), F.col("move")))}, segments=segments)
     paid = F.when(F.col("deposit").isNotNull() & F.col("withdrawal").isNotNull(), F.least("deposit.end", "withdrawal.end") - F.col("at"))

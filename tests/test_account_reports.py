@@ -102,7 +102,7 @@ def test_declines_of_one_busy_account(spark):
     assert {r[0]: tuple(r[1:]) for r in got} == declines(rows)
 
 
-@pytest.mark.parametrize("report", [accounts.balances_with_declines])
+@pytest.mark.parametrize("report", [accounts.balances_with_declines, accounts.payments])
 def test_decisions_take_no_more_jobs_for_more_declines(spark, report):
     def jobs(amount):
         # Made-up transactions; the segments of "busy" start from ever other balances.
