@@ -65,3 +65,16 @@ def test_retries_are_dropped_within_and_across_batches_until_a_send_is_forgotten
         sends = feed("sends", schema, rows)
         jobs.run_to_end(jobs._append_files(drop_redelivered(sends), work + "/checkpoint", work + "/out"))
     assert sorted(r.seq for r in spark.read.parquet(work + "/out").collect()) == [10, 11, 14, 15, 18]
+
+
+def test_many_accounts_take_few_calls(spark, feed, work):
+    from keyflow.streaming.keyed import BUCKETS, durable_state
+
+    # Made-up transactions of 3,000 accounts.
+    rows = [(i, f"k{i}", f'{{"amount": {-i}, "time": "2026-03-01T00:00:00Z"}}') for i in range(3000)]
+    with durable_state(spark):
+        query = jobs.overdraft_query(feed("many", jobs.RECORD, rows), work + "/checkpoint", work + "/out").trigger(availableNow=True).start()
+        query.awaitTermination()
+    stored = {o["operatorName"]: o["numRowsTotal"] for o in query.recentProgress[0]["stateOperators"]}
+    assert 0 < stored["applyInPandasWithState"] <= BUCKETS
+    assert spark.read.parquet(work + "/out").count() == 2999
