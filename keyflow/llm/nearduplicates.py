@@ -34,8 +34,10 @@ CENTRES = 3
 SMALL = 8
 #: A bucket is split by each of so many next bands; pairs with similarity 0.75 share 11 of the 36 bands on average.
 NEXT = 8
-#: Counters for how common shingles are, and about how many sets are counted.
-COUNTERS, COUNTED = 1 << 22, 100_000
+#: Counters for how common shingles are.
+COUNTERS = 1 << 22
+#: Numbers that a worker packs together for the driver.
+BLOCK = 1 << 16
 _ROW_BITS = 12
 _SET_MASK = np.uint64((1 << (64 - _ROW_BITS)) - 1)
 
@@ -96,6 +98,21 @@ def _sign(width: int):
     return lambda: work
 
 
+def gathered(values: DataFrame, size: int, kind: type) -> np.ndarray:
+    """values(at, value) as an array; the workers put its blocks together, so the driver receives no more than the array's own bytes."""
+    def pack(rows: pa.Table) -> pa.Table:
+        at, block = rows["at"].to_numpy(), np.zeros(min(size, BLOCK), kind)
+        block[at % BLOCK] = rows["value"].to_numpy()
+        return pa.table({"block": [int(at[0]) // BLOCK], "content": pa.array([block.tobytes()], pa.binary())})
+
+    out = np.zeros(size, kind)
+    blocks = values.groupBy(F.expr(f"at div {BLOCK}")).applyInArrow(pack, "block long, content binary").toArrow()
+    for k, content in zip(blocks["block"].to_pylist(), blocks["content"]):
+        own = np.frombuffer(content.as_buffer(), kind)
+        out[k * BLOCK : k * BLOCK + len(own)] = own
+    return out
+
+
 class Members:
     """A set of ids as bits under a hash, of bounded size; it may take an id for a member, but never misses one."""
 
@@ -105,9 +122,8 @@ class Members:
         count = ids.count()
         self.size = min(self.LARGEST, 1 << max(10, (16 * count).bit_length()))
         at = F.pmod(F.xxhash64("id"), F.lit(self.size))
-        words = ids.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int"))).alias("bits")).toArrow()
-        self.words = np.zeros(self.size >> 6, np.int64)
-        self.words[words["word"].to_numpy()] = words["bits"].to_numpy()
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (at % 64).cast("int")))
+        self.words = gathered(ids.groupBy(F.shiftright(at, 6).alias("at")).agg(bits.alias("value")), self.size >> 6, np.int64)
 
     def has(self, at: np.ndarray) -> np.ndarray:
         return (self.words[at >> 6] >> (at & 63)) & 1 != 0
@@ -187,23 +203,21 @@ def split_by_bands(members: DataFrame, signed: DataFrame) -> DataFrame:
 def by_rarest(docs: DataFrame, ids: DataFrame, width: int, percent: int) -> DataFrame:
     """The sets of ids(id) with so many of their rarest shingles that two near sets share one: id, n, bands.
 
-    That holds for any order of shingles; rarity, counted on some of the sets,
-    only keeps buckets small.
+    That holds for any order of shingles; rarity, counted on all these sets,
+    keeps buckets small.
     """
-    share = COUNTED / max(1, ids.count())
-    some = ids.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < share * (1 << 30))
-
     def count(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, np.int32)
         for _, sets in found:
             for own in sets:
                 np.add.at(seen, (mix(own) % np.uint64(COUNTERS)).astype(np.int64), 1)
-        at = np.flatnonzero(seen > 1)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at], pa.int64())], ["at", "seen"])
+        for first in range(0, COUNTERS, BLOCK):
+            at = np.flatnonzero(seen[first : first + BLOCK]) + first
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at], pa.int64())], ["at", "seen"])
 
-    counts = sets_of(docs, some, width, count, "at long, seen long").groupBy("at").agg(F.sum("seen").alias("seen")).toArrow()
-    common = np.zeros(COUNTERS, np.uint32)
-    common[counts["at"].to_numpy()] = counts["seen"].to_numpy()
+    counts = sets_of(docs, ids, width, count, "at long, seen long").groupBy("at").agg(F.sum("seen").alias("seen"))
+    # Eight steps to a doubling tell rare from common, and fit in a byte.
+    common = gathered(counts.select("at", F.least(F.lit(255), F.floor(8 * F.log2("seen"))).cast("short").alias("value")), COUNTERS, np.uint8)
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
     def rarest(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:

@@ -113,3 +113,14 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(130, 129), (7, 7)]
     got = {r.node: r.to for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 131)}
+
+
+def test_rarity_counts_every_text_wherever_it_lies(spark):
+    from keyflow.llm.nearduplicates import by_rarest
+
+    # Made-up texts, each in a partition of its own, that share their first 20 words.
+    start = " ".join(f"common{j}" for j in range(20))
+    texts = [(i, f"{start} " + " ".join(f"w{i}x{j}" for j in range(12))) for i in range(6)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 6), "doc_id long, text string")
+    rare = [b for r in by_rarest(docs, docs.selectExpr("doc_id as id"), 5, 75).collect() for b in r.bands]
+    assert len(rare) == len(set(rare)) == 6 * 8
