@@ -20,7 +20,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: nodes hand the smallest node
     they know to their larger neighbours, then to their smaller ones.  Each
-    step is one pre-aggregated minimum and one join.
+    step is one pre-aggregated minimum and one merge join, which sends nothing
+    through the driver.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to")).distinct()
     before = None
@@ -32,7 +33,7 @@ def components(links: DataFrame) -> DataFrame:
         before = now
         both = edges.union(edges.select("to", "node"))
         lowest = both.groupBy("node").agg(F.min("to").alias("lowest"))
-        larger = both.where("to > node").join(lowest, "node").select(F.col("to").alias("node"), F.least("node", "lowest").alias("to")).distinct()
+        larger = both.where("to > node").join(lowest.hint("merge"), "node").select(F.col("to").alias("node"), F.least("node", "lowest").alias("to")).distinct()
         lowest = larger.groupBy("node").agg(F.min("to").alias("lowest"))
-        smaller = larger.join(lowest, "node").where("to != lowest").select(F.col("to").alias("node"), F.col("lowest").alias("to"))
+        smaller = larger.join(lowest.hint("merge"), "node").where("to != lowest").select(F.col("to").alias("node"), F.col("lowest").alias("to"))
         edges = smaller.union(lowest).distinct()

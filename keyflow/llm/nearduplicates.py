@@ -11,6 +11,9 @@ their centres, but may be near each other.  A large bucket is done once all its
 members are in one group.  Others are split by further bands, since near sets
 share many of them.  What is still undecided then is put in buckets by its
 rarest shingles, of which near sets always have one in common.
+
+All these tables grow with the documents, so joins merge them; none is
+broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -155,7 +158,7 @@ def sets_of(docs: DataFrame, ids: DataFrame, width: int, work: Callable = _as_me
 def in_buckets(rows: DataFrame) -> DataFrame:
     """The rows(bucket, band, id, n, group) whose bucket holds members of several groups, with its size."""
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    return stored(rows.join(shared.select("bucket", "size"), "bucket"), "buckets")
+    return stored(rows.join(shared.select("bucket", "size").hint("merge"), "bucket"), "buckets")
 
 
 def candidates(members: DataFrame) -> DataFrame:
@@ -166,12 +169,12 @@ def candidates(members: DataFrame) -> DataFrame:
     members = members.where(f"size > {SMALL}")
     # What lies in the largest buckets is nearest to what the others have in common.
     central = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    ranked = members.join(central, "id").withColumns({
+    ranked = members.join(central.hint("merge"), "id").withColumns({
         "order": F.col("weight") * (1 << 20) + F.pmod(F.xxhash64("id"), F.lit(1 << 20)),
         "share": F.pmod(F.xxhash64("bucket", "id"), F.lit(CENTRES))})
     pick = lambda what, k: F.max_by(F.when(F.col("share") == k, F.col(what)), F.when(F.col("share") == k, F.col("order")))
     centres = ranked.groupBy("bucket").agg(*[pick(c, k).alias(f"{c}{k}") for k in range(CENTRES) for c in ("id", "n", "group")])
-    stars = members.join(centres, "bucket").select(F.struct("id", "n", "group").alias("x"), F.explode(F.array(
+    stars = members.join(centres.hint("merge"), "bucket").select(F.struct("id", "n", "group").alias("x"), F.explode(F.array(
         *[F.struct(*[F.col(f"{c}{k}").alias(c) for c in ("id", "n", "group")]) for k in range(CENTRES)])).alias("y"))
     return _pairs(every.union(stars))
 
@@ -183,20 +186,20 @@ def _pairs(found: DataFrame) -> DataFrame:
 
 def regrouped(rows: DataFrame, groups: DataFrame) -> DataFrame:
     """The rows with the group of their id in groups(node, to); an id that is missing is a group of its own."""
-    return rows.drop("group").join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("to", "id")).drop("node", "to")
+    return rows.drop("group").join(groups.hint("merge"), F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("to", "id")).drop("node", "to")
 
 
 def undecided(rows: DataFrame) -> DataFrame:
     """The rows(bucket, band, id, n, group) of large buckets whose members lie in several groups."""
     several = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high"))
-    return rows.join(several.where(f"size > {SMALL} and low < high").select("bucket"), "bucket").select("bucket", "band", "id", "n", "group")
+    return rows.join(several.where(f"size > {SMALL} and low < high").select("bucket").hint("merge"), "bucket").select("bucket", "band", "id", "n", "group")
 
 
 def split_by_bands(members: DataFrame, signed: DataFrame) -> DataFrame:
     """Each bucket's members by the bucket and each of their next bands."""
     band = F.explode(F.sequence(F.col("band") + 1, F.col("band") + NEXT)).alias("next")
     of_band = F.get("bands", F.col("next") % BANDS)
-    return members.select("*", band).join(signed.select("id", "bands"), "id").select(
+    return members.select("*", band).join(signed.select("id", "bands").hint("merge"), "id").select(
         F.xxhash64("bucket", F.col("next") % BANDS, of_band).alias("bucket"), F.col("next").alias("band"), "id", "n", "group")
 
 
@@ -229,13 +232,13 @@ def by_rarest(docs: DataFrame, ids: DataFrame, width: int, percent: int) -> Data
                 out.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(out, pa.list_(pa.int64()))], ["id", "n", "bands"])
 
-    return sets_of(docs, ids, width, rarest, "id long, n long, bands array<long>").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    return sets_of(docs, ids, width, rarest, "id long, n long, bands array<long>").join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets(id, members) have at least that similarity."""
-    with_sets = pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("members").alias("y")), "b").select("a", "b", "x", "y")
+    with_sets = pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("x")).hint("merge"), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("members").alias("y")).hint("merge"), "b").select("a", "b", "x", "y")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -261,7 +264,7 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 75)
     signed = map_texts(docs, _sign(width), "n long, a long, b long, bands array<long>", keep=["doc_id"])
     signed = stored(signed.select(F.col("row.c0").cast("long").alias("id"), "result.*"), "signatures")
     classes = stored(signed.where("n > 0 and id is not null").groupBy("n", "a", "b").agg(F.min("id").alias("first")), "classes")
-    firsts = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
+    firsts = signed.join(classes.select(F.col("first").alias("id")).hint("merge"), "id", "left_semi").dropDuplicates(["id"])
 
     def linked(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
         """The groups joined by what the pairs link."""
@@ -279,12 +282,12 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 75)
         groups = linked(candidates(members), groups)
         left = stored(undecided(regrouped(members, groups)).select("id", "group").distinct(), "undecided")
         if not left.isEmpty():
-            rare = by_rarest(docs, left.select("id"), width, percent).join(left, "id")
+            rare = by_rarest(docs, left.select("id"), width, percent).join(left.hint("merge"), "id")
             groups = linked(candidates(in_buckets(by_band(rare))), groups)
     reached = groups.select(F.col("node").alias("first"), F.col("to").alias("lowest"))
-    grouped = classes.join(reached, "first", "left").select("n", "a", "b", F.coalesce("lowest", "first").alias("group"))
+    grouped = classes.join(reached.hint("merge"), "first", "left").select("n", "a", "b", F.coalesce("lowest", "first").alias("group"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("group", "id"))
-    return signed.drop("bands").join(grouped, ["n", "a", "b"], "left").select(
+    return signed.drop("bands").join(grouped.hint("merge"), ["n", "a", "b"], "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), component.alias("component_id"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
