@@ -17,17 +17,26 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.fmindex import FMIndex
 from keyflow.llm.graphs import stored
-from keyflow.llm.texts import map_texts, restored, unused
+from keyflow.llm.texts import CHUNK_BYTES, map_texts, restored, unused
 from keyflow.llm.wordscan import fingerprints, scan, utf8
 
 #: Benchmark text sent to the tasks in one pass, in bytes.
 PASS_BYTES = 16 << 20
-#: Training text in one index, in bytes.
+#: Training text in one index, in bytes, at most.
 SHARD_BYTES = 8 << 20
 
 _FOUND = "n_words long, spans array<struct<first:int,last:int,start:int,end:int>>, items array<string>"
 
 
+def index_bytes(searched: int, most: int = SHARD_BYTES) -> int:
+    """Training text for one index, in bytes, when so much benchmark text is searched in it.
+
+    A search costs as much in a small index as in a large one, so a large
+    benchmark takes large indexes; for a small one they would only take memory.
+    """
+    return min(most, max(CHUNK_BYTES, searched))
+
+
 def phrases_of(texts: list[str], window: int) -> dict:
     """Windows of consecutive words (a shorter text is one window), as rows of word symbols."""
     words = scan(pa.array(texts, pa.large_string()))
@@ -131,7 +140,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *, window: int = 13, ke
         last = k == passes - 1
         names = name_of[:k]
         held = [*(columns if last else text_too), *names]
-        mapped = map_texts(out, lambda sent=sent: lambda texts: search_texts(texts, *sent.value), _FOUND, keep=held, max_bytes=shard_bytes)
+        mapped = map_texts(out, lambda sent=sent: lambda texts: search_texts(texts, *sent.value), _FOUND, keep=held,
+                           max_bytes=index_bytes(size // passes, shard_bytes))
         if last:
             found = [F.col(f"row.c{held.index(n)}") for n in names] + [F.col("result")]
             out = mapped

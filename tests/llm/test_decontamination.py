@@ -94,3 +94,22 @@ def test_empty_tables(spark):
     assert contamination_report(d, b).count() == 0
     one = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     assert contamination_report(one, b).first().n_hit == 0
+
+
+def test_a_small_benchmark_takes_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from keyflow.llm.decontamination import index_bytes, phrases_of, search_texts
+    from keyflow.llm.texts import bounded
+
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{n}" for n in rng.integers(0, 500, 2000)) for _ in range(800)]
+    phrases, batch = phrases_of(texts[:2], 13), pa.record_batch({"text": texts})
+    tracemalloc.start()
+    found = [n for part in bounded([batch], index_bytes(20_000)) for n in search_texts(part.column("text"), phrases, ["1", "2"])["items"]]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [i for i, items in enumerate(found) if items] == [0, 1] and peak < 60 << 20
+    assert index_bytes(16 << 20) == 8 << 20
