@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,19 +84,21 @@ def fit(labelled: DataFrame, *, sample: int = SAMPLE, words: int = WORDS, runs:
     grams = pieces.where("g.gram != ' '").groupBy("lang", "g.size", "g.gram").agg(F.sum("n").alias("n"))
     every = words_of.select("lang", "size", "gram", "n").unionByName(grams.select("lang", "size", "gram", "n"))
     best = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "gram"))
-    rows = every.withColumn("place", best).where(f"place <= if(size = 0, {words}, {runs})").select("lang", "size", "gram", "n").collect()
+    rows = every.withColumn("place", best).where(f"place <= if(size = 0, {words}, {runs})").select("lang", "size", "gram", "n").toArrow()
     words_of.unpersist()
     return _model(sorted(sizes), rows)
 
 
-def _model(languages: list[str], rows: list) -> Model:
-    number = {lang: i for i, lang in enumerate(languages)}
-    tables: list[dict[str, int]] = [{} for _ in range(LONGEST_RUN + 1)]
-    for r in rows:
-        tables[r["size"]].setdefault(r.gram, len(tables[r["size"]]))
-    counts = [np.full((len(t), len(languages)), 0.5) for t in tables]
-    for r in rows:
-        counts[r["size"]][tables[r["size"]][r.gram], number[r.lang]] += r.n
+def _model(languages: list[str], rows: pa.Table) -> Model:
+    number = pc.index_in(rows["lang"], pa.array(languages, rows["lang"].type))
+    tables, counts = [], []
+    for size in range(LONGEST_RUN + 1):
+        own = pc.equal(rows["size"], size)
+        grams = pc.unique(rows["gram"].filter(own))
+        count = np.full((len(grams), len(languages)), 0.5)
+        count[pc.index_in(rows["gram"].filter(own), grams).to_numpy(), number.filter(own).to_numpy()] += rows["n"].filter(own).to_numpy()
+        tables.append({gram: i for i, gram in enumerate(grams.to_pylist())})
+        counts.append(count)
     used = counts[0] > 0.5
     scores = [np.log(c / c.sum(axis=0)) if len(c) else c for c in counts]
     prints = fingerprints(scan(pa.array(list(tables[0]), pa.string())))

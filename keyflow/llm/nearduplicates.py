@@ -19,9 +19,11 @@ broadcast through the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,16 @@ def gathered(values: DataFrame, size: int, kind: type) -> np.ndarray:
     return out
 
 
+@contextmanager
+def sent(docs: DataFrame, value: object) -> Iterator[Broadcast]:
+    """The value for all tasks.  Driver and executors drop it afterwards, so rows that need it have to be stored within."""
+    shared = docs.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 class Members:
     """A set of ids as bits under a hash, of bounded size; it may take an id for a member, but never misses one."""
 
@@ -137,22 +149,20 @@ def _as_members(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array([x.tobytes() for x in sets], pa.binary())], ["id", "members"])
 
 
-def sets_of(docs: DataFrame, ids: DataFrame, width: int, work: Callable = _as_members, schema: str = "id long, members binary") -> DataFrame:
-    """The shingle sets of documents with one of ids(id), and of few others; `work` gets them as they are made, in the same Python worker.
+def sets_of(docs: DataFrame, wanted: Broadcast, width: int, work: Callable = _as_members, schema: str = "id long, members binary") -> DataFrame:
+    """The shingle sets of documents whose id is one of the `Members` wanted, and of few others; `work` gets them as they are made, in the same Python worker.
 
     The ids go to the texts as bits, so no text is shuffled.
     """
-    wanted = Members(ids)
-    sent = docs.sparkSession.sparkContext.broadcast(wanted)
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in bounded(batches):
-            batch = batch.filter(pa.array(sent.value.has(batch.column("at").to_numpy())))
+            batch = batch.filter(pa.array(wanted.value.has(batch.column("at").to_numpy())))
             sets, begin = shingle_sets(batch.column("text"), width)
             yield batch.column("id"), [sets[i:j] for i, j in zip(begin[:-1], begin[1:])]
 
-    return rows.withColumn("at", F.pmod(F.xxhash64("id"), F.lit(wanted.size))).mapInArrow(lambda batches: work(found(batches)), schema)
+    return rows.withColumn("at", F.pmod(F.xxhash64("id"), F.lit(wanted.value.size))).mapInArrow(lambda batches: work(found(batches)), schema)
 
 
 def in_buckets(rows: DataFrame) -> DataFrame:
@@ -218,21 +228,22 @@ def by_rarest(docs: DataFrame, ids: DataFrame, width: int, percent: int) -> Data
             at = np.flatnonzero(seen[first : first + BLOCK]) + first
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at], pa.int64())], ["at", "seen"])
 
-    counts = sets_of(docs, ids, width, count, "at long, seen long").groupBy("at").agg(F.sum("seen").alias("seen"))
-    # Eight steps to a doubling tell rare from common, and fit in a byte.
-    common = gathered(counts.select("at", F.least(F.lit(255), F.floor(8 * F.log2("seen"))).cast("short").alias("value")), COUNTERS, np.uint8)
-    sent = docs.sparkSession.sparkContext.broadcast(common)
-
     def rarest(found: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
         for ids, sets in found:
             out = []
             for own in sets:
                 hashed = mix(own)
-                order = np.lexsort((hashed, sent.value[(hashed % np.uint64(COUNTERS)).astype(np.int64)]))
+                order = np.lexsort((hashed, common.value[(hashed % np.uint64(COUNTERS)).astype(np.int64)]))
                 out.append(own[order[: len(own) - -(-percent * len(own) // 100) + 1]].view(np.int64))
             yield pa.RecordBatch.from_arrays([ids, pa.array(map(len, sets), pa.int64()), pa.array(out, pa.list_(pa.int64()))], ["id", "n", "bands"])
 
-    return sets_of(docs, ids, width, rarest, "id long, n long, bands array<long>").join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"])
+    with sent(docs, Members(ids)) as wanted:
+        counts = sets_of(docs, wanted, width, count, "at long, seen long").groupBy("at").agg(F.sum("seen").alias("seen"))
+        # Eight steps to a doubling tell rare from common, and fit in a byte.
+        steps = counts.select("at", F.least(F.lit(255), F.floor(8 * F.log2("seen"))).cast("short").alias("value"))
+        with sent(docs, gathered(steps, COUNTERS, np.uint8)) as common:
+            found = sets_of(docs, wanted, width, rarest, "id long, n long, bands array<long>")
+            return stored(found.join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "rarest")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -269,8 +280,8 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 75)
     def linked(pairs: DataFrame, groups: DataFrame | None) -> DataFrame:
         """The groups joined by what the pairs link."""
         pairs = stored(pairs, "candidates")
-        sets = sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), width)
-        links = stored(confirmed(pairs, sets, percent), "links")
+        with sent(docs, Members(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())) as wanted:
+            links = stored(confirmed(pairs, sets_of(docs, wanted, width), percent), "links")
         return components(links if groups is None else links.union(groups))
 
     by_band = lambda rows: rows.select(F.posexplode("bands").alias("band", "bucket"), "id", "n", "group")

@@ -124,3 +124,17 @@ def test_rarity_counts_every_text_wherever_it_lies(spark):
     docs = spark.createDataFrame(spark.sparkContext.parallelize(texts, 6), "doc_id long, text string")
     rare = [b for r in by_rarest(docs, docs.selectExpr("doc_id as id"), 5, 75).collect() for b in r.bands]
     assert len(rare) == len(set(rare)) == 6 * 8
+
+
+def test_nothing_stays_with_the_driver_once_groups_are_found(spark, monkeypatch):
+    import os
+
+    made, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: made.append(broadcast(self, value)) or made[-1])
+    # Made-up texts that share a passage, so that every step has something to do.
+    rng = random.Random(13)
+    shared = [f"w{rng.random()}" for _ in range(300)]
+    docs = [(i, " ".join(shared + [f"w{rng.random()}" for _ in range(80)])) for i in range(60)]
+    groups = near_duplicate_groups(spark.createDataFrame([*docs, (99, docs[0][1])], "doc_id long, text string"))
+    assert made and not any(os.path.exists(b._path) for b in made)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {i: 0 if i == 99 else i for i in [*range(60), 99]}
