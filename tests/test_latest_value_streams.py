@@ -78,3 +78,22 @@ def test_many_accounts_take_few_calls(spark, feed, work):
     stored = {o["operatorName"]: o["numRowsTotal"] for o in query.recentProgress[0]["stateOperators"]}
     assert 0 < stored["applyInPandasWithState"] <= BUCKETS
     assert spark.read.parquet(work + "/out").count() == 2999
+
+
+@pytest.mark.parametrize("job", [jobs.overdraft_alerts_stream])
+def test_sliced_logs_keep_their_state_in_few_partitions(spark, work, job):
+    import os
+
+    # Made-up records: the text is a transaction, a profile or a purchase, as the job takes it.
+    rows = [(i, f"k{i % 3}", '{"amount": -1, "time": "2026-03-01T00:00:00Z"}') for i in range(30)]
+    for name in ("bank_txns", "user_profiles", "user_purchases"):
+        spark.createDataFrame(rows, jobs.RECORD).write.parquet(f"{work}/{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        assert job(spark, work, slices=2, out=f"{work}/out").count() >= 3
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [p for p in os.listdir(f"{work}/out/checkpoint/state/0") if p.isdigit()]
+    assert 1 <= len(partitions) <= 2 * spark.sparkContext.defaultParallelism
