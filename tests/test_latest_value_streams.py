@@ -80,7 +80,7 @@ def test_many_accounts_take_few_calls(spark, feed, work):
     assert spark.read.parquet(work + "/out").count() == 2999
 
 
-@pytest.mark.parametrize("job", [jobs.overdraft_alerts_stream, jobs.hold_purchases_until_known_stream])
+@pytest.mark.parametrize("job", [jobs.overdraft_alerts_stream, jobs.hold_purchases_until_known_stream, jobs.enrich_purchases_stream])
 def test_sliced_logs_keep_their_state_in_few_partitions(spark, work, job):
     import os
 
