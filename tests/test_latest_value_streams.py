@@ -97,3 +97,28 @@ def test_sliced_logs_keep_their_state_in_few_partitions(spark, work, job):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     partitions = [p for p in os.listdir(f"{work}/out/checkpoint/state/0") if p.isdigit()]
     assert 1 <= len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_streams_after_one_with_foreach_batch_keep_their_settings(spark, work):
+    import os
+
+    def state_files():
+        folder = f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/fd"
+        return {os.readlink(f"{folder}/{n}") for n in os.listdir(folder) if os.path.lexists(f"{folder}/{n}")}
+
+    # Made-up choices of colours, which also serve as lines of text.
+    rows = [(i, None, f"u{i % 5}:{('red', 'blue')[i % 2]}") for i in range(30)]
+    for name in ("text_lines", "colour_inputs"):
+        spark.createDataFrame(rows, jobs.RECORD).write.parquet(f"{work}/{name}.parquet")
+    before, opened = spark.conf.get("spark.sql.shuffle.partitions"), state_files()
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        assert jobs.word_count_stream(spark, work, out=f"{work}/words").count() > 0
+        assert jobs.favourite_colour_changelog_stream(spark, work, slices=2, out=f"{work}/colours").count() == 55
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for state in ("checkpoint/state/0", "checkpoint-changes/state/0", "checkpoint-changes/state/1"):
+        partitions = [p for p in os.listdir(f"{work}/colours/{state}") if p.isdigit()]
+        assert 1 <= len(partitions) <= 2 * spark.sparkContext.defaultParallelism
+        assert any(f.endswith(".zip") for _, _, files in os.walk(f"{work}/colours/{state}") for f in files)  # RocksDB's form
+    assert not [f for f in state_files() - opened if "StateStoreId" in f]
