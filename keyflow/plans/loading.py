load_clean_logs: count and quarantine records in one pass

Symptom: The loader read its stored first sends three times and kept every record in them twice, as raw and as typed columns.
Evidence: For 2,468,488 input rows (0.09 GB) it read 12,235,503 rows and used 0.30 GB of disk beside its output.
Fix: Raw columns are stored for rejected records only, and one grouping counts each day's loaded records and keeps the rejected ones for the quarantine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 948 s, shuffle 1.89 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.50 GB, longest task 35 -> 30 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 3989 -> 3756 s, shuffle 11.37 -> 11.49 GB, spill 0.00 -> 0.00 GB, read 23.36 -> 15.39 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 1005 -> 958 s, shuffle 1.90 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.48 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -28,7 +28,9 @@ OTHERS = tuple(c for c in LOG_COLUMNS if c not in ("seq", "key", "value"))
 
 
 def _typed(records: DataFrame, reason: Column, **columns: Column) -> DataFrame:
-    return records.select(*LOG_COLUMNS, reason.alias("reason"), F.struct(*[c.alias(n) for n, c in columns.items()]).alias("clean"))
+    """``(seq, ts, reason, clean, rejected)``: the typed columns, and the whole record where there is a reason to reject it."""
+    typed = records.select(*LOG_COLUMNS, reason.alias("reason"), F.struct(*[c.alias(n) for n, c in columns.items()]).alias("clean"))
+    return typed.select("seq", "ts", "reason", "clean", F.when(F.col("reason").isNotNull(), F.struct(*LOG_COLUMNS)).alias("rejected"))
 
 
 def _transactions(records: DataFrame) -> DataFrame:
@@ -80,19 +82,21 @@ def load_clean_logs(spark: SparkSession, sf_dir: str, out: str | None = None) ->
     """
     folder = output_dir(spark, "load_clean_logs", out)
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).alias("day")
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    rejected, counts = [], []
+    n, one, none = F.col("n"), F.lit(1).cast("long"), F.lit(0).cast("long")
+    seen, kept = [], []
     for name, read in LOGS.items():
+        log = F.lit(name).alias("log")
         raw = read_table(spark, sf_dir, name, LOG_COLUMNS)
         firsts = write_table(read(drop_redelivered(raw)), f"{folder}/first_sends/{name}")
         write_table(firsts.where("reason is null").select("seq", "ts", "clean.*"), table_path(folder, name))
-        rejected.append(firsts.where("reason is not null").select(F.lit(name).alias("log"), "reason", *LOG_COLUMNS))
+        # One pass counts the loaded records of each day and keeps every rejected one.
+        kept.append(firsts.groupBy(log, day, "reason", "rejected").agg(F.count(F.lit(1)).alias("n")))
         copies = raw.groupBy("seq", day).agg(F.count(F.lit(1)).alias("n"))
-        bad = F.col("reason").isNotNull().cast("long")
         # Every record counts as a retry until it turns up among the first sends.
-        seen = copies.select("day", (F.col("n") - 1).alias("replays"), one.alias("retries"), none.alias("rejected"), none.alias("loaded"))
-        kept = firsts.select(day, none.alias("replays"), (-one).alias("retries"), bad.alias("rejected"), (one - bad).alias("loaded"))
-        sums = [F.sum(c).alias(c) for c in ("replays", "retries", "rejected", "loaded")]
-        counts.append(seen.unionByName(kept).groupBy("day").agg(*sums).select(F.lit(name).alias("log"), "*"))
-    write_table(reduce(DataFrame.unionByName, rejected), f"{folder}/rejected")
-    return reduce(DataFrame.unionByName, counts)
+        seen.append(copies.select(log, "day", (n - 1).alias("replays"), one.alias("retries"), none.alias("rejected"), none.alias("loaded")))
+    outcomes = write_table(reduce(DataFrame.unionByName, kept), f"{folder}/outcomes")
+    write_table(outcomes.where("reason is not null").select("log", "reason", "rejected.*"), f"{folder}/rejected")
+    ends = {"replays": none, "retries": -n, "rejected": F.when(F.col("reason").isNotNull(), n).otherwise(none),
+            "loaded": F.when(F.col("reason").isNull(), n).otherwise(none)}
+    kept = outcomes.select("log", "day", *[c.alias(k) for k, c in ends.items()])
+    return reduce(DataFrame.unionByName, seen, kept).groupBy("log", "day").agg(*[F.sum(k).alias(k) for k in ends])

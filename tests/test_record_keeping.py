@@ -94,6 +94,25 @@ def test_every_record_is_loaded_or_accounted_for(spark, folder, tmp_path):
     assert rejected.count() == sum(v[2] for v in expected.values()) and rejected.where("reason is null").count() == 0
 
 
+def test_loading_counts_and_rejects_in_one_pass(spark, tmp_path):
+    """Made-up records: one twice, one without a value that comes again with one, one sent again a day later, one without a key or value."""
+    rows = [(1, 0, 1, START, 1, 1, "a", "x:red"), (2, 0, 2, START, 1, 2, "a", None), (3, 0, 3, START, 1, 2, "a", "y:red"),
+            (4, 0, 4, START + timedelta(days=1), 1, 1, "a", "x:red"), (5, 0, 5, START, 1, 3, None, None)]
+    for log in loading.LOGS:
+        write_log(spark, tmp_path / "in", log, [*rows, rows[0]] if log != "text_lines" else [])
+    report = loading.load_clean_logs(spark, str(tmp_path / "in"), out=f"{tmp_path}/out")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(loading.LOGS) + 1 and "first_sends" not in plan
+    first, second = date(2026, 3, 1), date(2026, 3, 2)
+    bad = {"bank_txns": 3, "user_profiles": 1}
+    expected = {(log, first, 1, 1, bad.get(log, 2), 3 - bad.get(log, 2)) for log in loading.LOGS if log != "text_lines"}
+    assert {tuple(r) for r in report.collect()} == expected | {(r[0], second, 0, 1, 0, 0) for r in expected}
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected")
+    assert rejected.columns == ["log", "reason", *LOG_COLUMNS]
+    stored = {r[0]: r[4:] for r in rows}
+    assert all((r.producer_id, r.producer_seq, r.key, r.value) == stored[r.seq] for r in rejected.collect())
+
+
 def check_sessions(spark, folder, **cut):
     rows = {r[0]: r for r in arrivals(spark, folder, "user_purchases")}
     newest, by_key = max(r[1] for r in rows.values()), defaultdict(list)
