@@ -26,11 +26,11 @@ FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC
 def archive(records: DataFrame, folder: str) -> None:
     """Write records(log, and the columns of a log) below a new folder.
 
-    Rows are dealt by ranges of log, day and order, so a busy day has many
-    writers and each writer few folders.
+    Rows are gathered by log and day, so each writer has few folders; adaptive
+    execution deals a busy day to many writers.  The records are computed once.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")).cast("string")
-    rows = records.withColumn("date", day).repartitionByRange("log", "date", "seq")
+    rows = records.withColumn("date", day).hint("rebalance", "log", "date")
     rows.write.partitionBy("log", "date").options(**FORMAT).json(folder)
 
 

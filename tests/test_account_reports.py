@@ -1,5 +1,6 @@
 """Account statements, declines, unusual amounts, trends, profile spans and archives against row-by-row versions."""
 
+import glob
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta, timezone
 from statistics import median
@@ -219,6 +220,31 @@ def test_archive_keeps_awkward_values(spark, work):
     assert [rows[i].key for i in range(8)] == values[:8] and {r.ts for r in rows.values()} == {ts}
 
 
+def test_archive_computes_records_once_and_splits_a_busy_day(spark, work):
+    """Made-up records: all but one of the same day, in any order, some without key or value."""
+    computed = spark.sparkContext.accumulator(0)
+    ts = datetime(2026, 3, 1, 12)
+
+    def record(i):
+        computed.add(1)
+        return "log", i, 0, i, ts if i else datetime(2026, 3, 2, 12), 1, i, f"k{i}" if i % 3 else None, f"{i * 7919:030}" if i % 5 else None
+
+    rows = spark.sparkContext.parallelize(range(20_000), 8).map(record)
+    df = spark.createDataFrame(rows, "log string, " + archive.RECORD.removesuffix(", log string, date string"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        archive.archive(df, work + "/a")
+    finally:
+        spark.conf.set(size, before)
+    assert computed.value == 20_000
+    assert len(glob.glob(work + "/a/log=log/date=2026-03-01/*.json")) > 1
+    assert len(glob.glob(work + "/a/log=log/date=2026-03-02/*.json")) == 1
+    restored = archive.restore(spark, work + "/a")
+    assert restored.count() == 20_000 and restored.exceptAll(df.select(restored.columns)).isEmpty()
+
+
 def test_strict_balances_refuse_a_bad_record(spark, odd_dir, work):
     with pytest.raises(Exception, match="can't be used"):
         balances.account_balance(spark, odd_dir, work + "/bad", strict=True)
